@@ -432,4 +432,50 @@ QUERIES: dict[str, str] = {
 # The streamed versions end in the same tables as their batch counterparts.
 QUERIES["stream_rating_upsert"] = QUERIES["rating_upsert"]
 QUERIES["stream_title_ingest"] = QUERIES["clean_title"]
+QUERIES["stream_daily_rating_update_counts"] = QUERIES["daily_rating_update_counts"]
 QUERIES["stream_credit_ingest"] = CATALOG + "SELECT tbl AS credit_table, tconst, nconst FROM credit_t"
+
+# Title-document checks: one row per (_id, field, rule) broken.
+_TITLE_DOC_VIOLATIONS = """
+  tv AS (
+    SELECT _id, 'primaryTitle' AS field, 'required' AS rule FROM title_docs WHERE primaryTitle IS NULL
+    UNION ALL SELECT _id, 'titleType', 'required' FROM title_docs WHERE titleType IS NULL
+    UNION ALL SELECT _id, 'isAdult', 'required' FROM title_docs WHERE isAdult IS NULL
+    UNION ALL SELECT _id, '_id', 'required' FROM title_docs WHERE _id IS NULL
+    UNION ALL SELECT _id, f, 'not_null' FROM (
+      SELECT _id, 'originalTitle' AS f FROM title_docs WHERE originalTitle IS NULL
+      UNION ALL SELECT _id, 'genres' FROM title_docs WHERE genres IS NULL
+      UNION ALL SELECT _id, 'actors' FROM title_docs WHERE actors IS NULL
+      UNION ALL SELECT _id, 'directors' FROM title_docs WHERE directors IS NULL
+      UNION ALL SELECT _id, 'producers' FROM title_docs WHERE producers IS NULL
+      UNION ALL SELECT _id, 'writers' FROM title_docs WHERE writers IS NULL)
+    UNION ALL SELECT _id, 'primaryTitle', 'max_length' FROM title_docs WHERE length(primaryTitle) > 500
+    UNION ALL SELECT _id, 'originalTitle', 'max_length' FROM title_docs WHERE length(originalTitle) > 500
+    UNION ALL SELECT _id, 'titleType', 'max_length' FROM title_docs WHERE length(titleType) > 50
+    UNION ALL SELECT _id, 'genres', 'null_element' FROM title_docs WHERE list_contains(list_transform(genres, lambda x: x IS NULL), true)
+    UNION ALL SELECT _id, 'actors', 'null_element' FROM title_docs WHERE list_contains(list_transform(actors, lambda x: x IS NULL), true)
+    UNION ALL SELECT _id, 'directors', 'null_element' FROM title_docs WHERE list_contains(list_transform(directors, lambda x: x IS NULL), true)
+    UNION ALL SELECT _id, 'producers', 'null_element' FROM title_docs WHERE list_contains(list_transform(producers, lambda x: x IS NULL), true)
+    UNION ALL SELECT _id, 'writers', 'null_element' FROM title_docs WHERE list_contains(list_transform(writers, lambda x: x IS NULL), true)),
+  valid_docs AS (SELECT * FROM title_docs WHERE _id IS NOT NULL AND _id NOT IN (SELECT _id FROM tv WHERE _id IS NOT NULL))"""
+
+QUERIES["validate_title_documents"] = "WITH " + _TITLE_DOC_VIOLATIONS.strip() + " SELECT DISTINCT _id, field, rule FROM tv"
+QUERIES["append_title_documents"] = ("WITH " + _TITLE_DOC_VIOLATIONS.strip() + """
+  SELECT _id, primaryTitle, originalTitle, titleType, isAdult, startYear, endYear, runtimeMinutes,
+         genres, actors, directors, producers, writers FROM valid_docs""")
+QUERIES["resumable_document_load"] = ("WITH " + _TITLE_DOC_VIOLATIONS.strip()
+                                      + " SELECT _id, CAST(1 AS BIGINT) AS copies FROM valid_docs")
+QUERIES["validate_person_documents"] = """SELECT DISTINCT _id, field, rule FROM (
+    SELECT _id, '_id' AS field, 'required' AS rule FROM person_docs WHERE _id IS NULL
+    UNION ALL SELECT _id, 'primaryName', 'not_null' FROM person_docs WHERE primaryName IS NULL
+    UNION ALL SELECT _id, 'primaryName', 'max_length' FROM person_docs WHERE length(primaryName) > 255)"""
+
+_DOC_GENRE_MINING = ("WITH RECURSIVE b AS (SELECT _id AS basket, "
+                     "list_sort(list_distinct(list_filter(genres, lambda g: g IS NOT NULL))) AS items "
+                     "FROM title_docs WHERE len(genres) > 0)"
+                     + _mining_tail("0.01", "0.5"))
+_RULE_COLUMNS = "SELECT antecedents, consequents, support, confidence, lift FROM rules"
+QUERIES["genre_rules_documents"] = _DOC_GENRE_MINING + _RULE_COLUMNS
+QUERIES["director_rules_documents"] = _doc_people_mining("directors", 2) + _RULE_COLUMNS
+QUERIES["director_rules_documents_none_names"] = _doc_people_mining("directors", 2, null_name="None") + _RULE_COLUMNS
+QUERIES["producer_rules_documents"] = _doc_people_mining("producers", 1, drop_empty=True) + _RULE_COLUMNS
