@@ -8,7 +8,11 @@ the purge publishes the final catalogue.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +25,8 @@ from reelrules.operators.cleaning import (
 from reelrules.operators.integrity import table_violations
 from reelrules.sources.raw import RawCatalog
 
+T = TypeVar("T")
+
 # Parents before children.
 TABLES = ["person", "title", "genre", "rating", "has_genre", "directs", "writes", "produces",
           "acts_in"]
@@ -34,22 +40,36 @@ class ConstraintError(RuntimeError):
 
 @dataclass
 class Catalog:
-    """The nine typed tables, as DataFrames over their written Parquet files."""
+    """The nine typed tables, as DataFrames over their written Parquet folders."""
 
     tables: dict[str, DataFrame]
-    location: str | None = None
+    paths: dict[str, str]
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
+    @property
+    def location(self) -> str:
+        return self.paths["title"].rsplit("/", 1)[0]
+
     @classmethod
-    def read(cls, spark: SparkSession, location: str) -> "Catalog":
-        return cls({t: spark.read.parquet(f"{location}/{t}") for t in TABLES}, location)
+    def from_paths(cls, spark: SparkSession, paths: dict[str, str]) -> "Catalog":
+        return cls({t: spark.read.parquet(p) for t, p in paths.items()}, dict(paths))
+
+    def reread(self, spark: SparkSession) -> "Catalog":
+        return Catalog.from_paths(spark, self.paths)
 
     def counts(self) -> dict[str, int]:
         return {t: df.count() for t, df in self.tables.items()}
 
 
+def run_concurrently(tasks: dict[str, Callable[[], T]], workers: int = 4) -> dict[str, T]:
+    """Run independent Spark jobs from a few driver threads, so small jobs share the executors."""
+    with ThreadPoolExecutor(max_workers=min(workers, max(1, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -57,10 +77,10 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 def stage_rows(spark: SparkSession, raw: RawCatalog, out: str) -> dict[str, DataFrame]:
     """Write the parsed title and person rows (kept and rejected) once; later stages read them."""
-    return {
-        "title_rows": _write(title_rows(raw.title_basics), f"{out}/_stage/title_rows"),
-        "person_rows": _write(person_rows(raw.name_basics), f"{out}/_stage/person_rows"),
-    }
+    return run_concurrently({
+        "title_rows": lambda: _write(title_rows(raw.title_basics), f"{out}/_stage/title_rows"),
+        "person_rows": lambda: _write(person_rows(raw.name_basics), f"{out}/_stage/person_rows"),
+    })
 
 
 def write_quarantine(stage: dict[str, DataFrame], out: str) -> None:
@@ -75,52 +95,68 @@ def write_quarantine(stage: dict[str, DataFrame], out: str) -> None:
 
 
 def build_tables(spark: SparkSession, raw: RawCatalog, out: str, verify: bool = True) -> Catalog:
-    """Build and write the nine tables under ``out`` (before any purge), parents first."""
+    """Build and write the nine tables under ``out`` (before any purge), parents first.
+
+    Independent tables are written concurrently. With ``verify`` the written tables are
+    checked in one job (keys, required fields, ranges, lengths, foreign keys) and a
+    :class:`ConstraintError` stops the load before anything downstream reads them.
+    """
     stage = stage_rows(spark, raw, out)
-    write_quarantine(stage, out)
     kept = stage["title_rows"].where(F.size("reasons") == 0)
-    written: dict[str, DataFrame] = {}
-
-    def publish(name: str, df: DataFrame) -> None:
-        written[name] = _write(df, f"{out}/{name}")
-        if verify:
-            bad = table_violations(name, written[name], written)
-            sample = bad.limit(5).collect()
-            if sample:
-                raise ConstraintError(f"{name}: {[tuple(r) for r in sample]}")
-
-    publish("person", stage["person_rows"].where(F.size("reasons") == 0).select(PERSON_COLUMNS))
-    publish("title", kept.select(TITLE_TABLE_COLUMNS))
-    publish("genre", genre_table(spark))
-    ratings = rating_rows(raw.title_ratings, written["title"])
-    ratings.where(F.size("reasons") > 0).select(
-        F.col("raw_tconst").alias("tconst"), F.col("raw_averageRating").alias("averageRating"),
-        F.col("raw_numVotes").alias("numVotes"), F.explode("reasons").alias("reason"),
-    ).write.mode("overwrite").parquet(f"{out}/_quarantine/rating")
-    publish("rating", ratings.where(F.size("reasons") == 0).select(RATING_COLUMNS))
-    publish("has_genre", build_has_genre(kept))
+    ratings = rating_rows(raw.title_ratings, spark.read.parquet(f"{out}/_stage/title_rows")
+                          .where(F.size("reasons") == 0).select("tconst"))
+    paths = {t: f"{out}/{t}" for t in TABLES}
+
+    parents = run_concurrently({
+        "person": lambda: _write(stage["person_rows"].where(F.size("reasons") == 0)
+                                 .select(PERSON_COLUMNS), paths["person"]),
+        "title": lambda: _write(kept.select(TITLE_TABLE_COLUMNS), paths["title"]),
+        "genre": lambda: _write(genre_table(spark), paths["genre"]),
+        "_quarantine": lambda: write_quarantine(stage, out),
+    })
+    children: dict[str, Callable[[], DataFrame]] = {
+        "rating": lambda: _write(ratings.where(F.size("reasons") == 0).select(RATING_COLUMNS), paths["rating"]),
+        "has_genre": lambda: _write(build_has_genre(kept), paths["has_genre"]),
+        "_rating_quarantine": lambda: ratings.where(F.size("reasons") > 0).select(
+            F.col("raw_tconst").alias("tconst"), F.col("raw_averageRating").alias("averageRating"),
+            F.col("raw_numVotes").alias("numVotes"), F.explode("reasons").alias("reason"),
+        ).write.mode("overwrite").parquet(f"{out}/_quarantine/rating"),
+    }
     for table in CREDIT_TABLES:
-        pairs = credit_candidates(raw.title_crew, raw.title_principals, table)
-        publish(table, keep_known(pairs, written["title"], written["person"]))
-    return Catalog({t: written[t] for t in TABLES}, out)
+        children[table] = (lambda t=table: _write(
+            keep_known(credit_candidates(raw.title_crew, raw.title_principals, t),
+                       parents["title"], parents["person"]), paths[t]))
+    written = {**parents, **run_concurrently(children)}
+    catalog = Catalog({t: written[t] for t in TABLES}, paths)
+    if verify:
+        verify_catalog(catalog)
+    return catalog
+
+
+def verify_catalog(catalog: Catalog) -> None:
+    """Raise :class:`ConstraintError` if any table breaks a key or constraint (one job)."""
+    checks = [table_violations(t, catalog[t], catalog.tables) for t in TABLES]
+    sample = reduce(lambda a, b: a.unionByName(b), checks).limit(5).collect()
+    if sample:
+        raise ConstraintError(str([tuple(r) for r in sample]))
 
 
 def purge_adult_titles(catalog: Catalog, out: str) -> Catalog:
     """Delete adult titles and, following the foreign keys, their rows in the six child tables.
 
-    ``person`` and ``genre`` are untouched. The purged tables are written to ``out``; the
-    input catalogue is left as it was.
+    ``person`` and ``genre`` are untouched and keep their files. The purged title and child
+    tables are written to ``out``; the input catalogue is left as it was.
     """
     title = catalog["title"]
     adult = title.where(F.col("isAdult")).select("tconst")
-    purged = {
-        "person": catalog["person"],
-        "genre": catalog["genre"],
-        "title": title.where(~F.col("isAdult")),
-    }
+    paths = dict(catalog.paths)
+    tasks = {"title": lambda: _write(title.where(~F.col("isAdult")), f"{out}/title")}
     for child in TITLE_CHILDREN:
-        purged[child] = catalog[child].join(adult, "tconst", "left_anti")
-    return Catalog({t: _write(purged[t], f"{out}/{t}") for t in TABLES}, out)
+        tasks[child] = (lambda c=child: _write(catalog[c].join(adult, "tconst", "left_anti"), f"{out}/{c}"))
+    written = run_concurrently(tasks)
+    paths.update({t: f"{out}/{t}" for t in written})
+    tables = {t: written.get(t, catalog[t]) for t in TABLES}
+    return Catalog(tables, paths)
 
 
 def load_catalog(spark: SparkSession, raw: RawCatalog, out: str) -> tuple[Catalog, Catalog]:

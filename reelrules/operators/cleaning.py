@@ -283,7 +283,7 @@ def rating_rejects(title_ratings: DataFrame, title_keys: DataFrame) -> DataFrame
 
 def genre_table(spark) -> DataFrame:
     """The genre dimension, seeded with the 28 standard names."""
-    return spark.createDataFrame([(g,) for g in STANDARD_GENRES], "genreName string")
+    return spark.range(1).select(F.explode(F.array(*[F.lit(g) for g in STANDARD_GENRES])).alias("genreName"))
 
 
 def genre_pieces(titles_with_genres: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrules.operators import cleaning
 from reelrules.operators.catalog import TABLES
 from reelrules.plans.common import catalog, loaded_tables, purged_tables, raw_catalog
+from reelrules.sources.tables import literal_table
 
 CREDIT_TABLES = ["directs", "writes", "produces", "acts_in"]
 
@@ -53,7 +54,7 @@ def build_acts_in(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _count_rows(spark: SparkSession, counts: dict[str, int], column: str) -> DataFrame:
-    return spark.createDataFrame([(t, int(counts[t])) for t in TABLES], f"table_name string, {column} bigint")
+    return literal_table(spark, [(t, int(counts[t])) for t in TABLES], f"table_name string, {column} bigint")
 
 
 def load_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,8 +100,20 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         rows_in = rows_in.unionByName(f)
     rows_in = rows_in.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_in"))
     counts = loaded_tables(spark, source_dir).counts()
-    rows_out = spark.createDataFrame([(t, int(counts[t])) for t in TABLES if t != "genre"],
-                                     "table_name string, rows_out bigint")
+    rows_out = literal_table(spark, [(t, int(counts[t])) for t in TABLES if t != "genre"],
+                             "table_name string, rows_out bigint")
     return (rows_out.join(rows_in, "table_name", "left")
             .select("table_name", F.coalesce("rows_in", F.lit(0)).cast("long").alias("rows_in"), "rows_out")
             .withColumn("rows_dropped", F.col("rows_in") - F.col("rows_out")))
+
+
+def person_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw people rows the load rejects (bad id or year, name too long, ambiguous key), per reason."""
+    location = loaded_tables(spark, source_dir).location
+    return spark.read.parquet(f"{location}/_quarantine/person")
+
+
+def rating_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw ratings the load rejects (bad value, out of range, ambiguous key, orphan), per reason."""
+    location = loaded_tables(spark, source_dir).location
+    return spark.read.parquet(f"{location}/_quarantine/rating")

@@ -33,13 +33,13 @@ def catalog(spark: SparkSession, source_dir: str) -> tuple[Catalog, Catalog]:
     The load (build, verify, write, purge) runs once per source folder and shared folder
     in this process; later jobs read the written tables.
     """
-    key = (source_key(source_dir), shared_dir(spark))
+    key = (source_key(source_dir), shared_dir(spark), spark.sparkContext.applicationId)
     with _lock:
         if key not in _loaded:
             out = new_run_dir(spark, "catalog")
             _loaded[key] = load_catalog(spark, raw_catalog(spark, source_dir), out)
         loaded, purged = _loaded[key]
-    return Catalog.read(spark, loaded.location), Catalog.read(spark, purged.location)
+    return loaded.reread(spark), purged.reread(spark)
 
 
 def loaded_tables(spark: SparkSession, source_dir: str) -> Catalog:

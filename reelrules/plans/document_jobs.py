@@ -9,6 +9,7 @@ from reelrules.operators import nesting, validation
 from reelrules.plans.common import loaded_tables, purged_tables, table
 from reelrules.session import new_run_dir
 from reelrules.sources.documents import DocumentCollection, export_json, resumable_load
+from reelrules.sources.tables import literal_table
 
 
 class DocumentError(RuntimeError):
@@ -101,7 +102,7 @@ def load_document_store(spark: SparkSession, source_dir: str, store_dir: str | N
         if name == "titles":
             export_json(collection.read(), f"{store}/titles_json")
         sizes.append((name, stored))
-    return spark.createDataFrame(sizes, "collection string, documents bigint")
+    return literal_table(spark, sizes, "collection string, documents bigint")
 
 
 def scan_titles_with_producers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from reelrules.operators import baskets as bk
 from reelrules.operators import mining, nesting
 from reelrules.plans.common import purged_tables, table
 from reelrules.session import new_run_dir
+from reelrules.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +63,7 @@ def mine(spark: SparkSession, baskets: DataFrame, name: str, min_support: float,
     rules = mining.association_rules(itemsets, n, min_confidence)
     rules.write.parquet(f"{run}/rules")
     rules = spark.read.parquet(f"{run}/rules")
-    spark.createDataFrame(stages, "stage string, baskets bigint").write.parquet(f"{run}/report/counts")
+    literal_table(spark, stages, "stage string, baskets bigint").write.parquet(f"{run}/report/counts")
     mining.top_rules(rules).write.parquet(f"{run}/report/top_rules")
     mining.top_itemsets(itemsets).write.parquet(f"{run}/report/top_itemsets")
     log.info("%s: %s", name, stages)
@@ -133,7 +134,7 @@ def prune_director_baskets_fixpoint(spark: SparkSession, source_dir: str,
     run = new_run_dir(spark, "prune-fixpoint")
     pruned, history = bk.prune_to_fixpoint(credit_name_baskets(spark, source_dir, "directs"),
                                            "basket", min_count, run)
-    spark.createDataFrame(history, "pass int, baskets bigint").write.parquet(f"{run}/report")
+    literal_table(spark, history, "pass int, baskets bigint").write.parquet(f"{run}/report")
     return _title_baskets(pruned)
 
 
@@ -236,12 +237,16 @@ def _doc_baskets(spark: SparkSession, source_dir: str, field: str, null_name: st
             .select(F.col("_id").alias("basket"), F.col("names").alias("items")))
 
 
+def document_genre_baskets(docs: DataFrame) -> DataFrame:
+    """One basket per document with a non-empty genres array: its distinct non-null genres."""
+    return (docs.where(F.size("genres") > 0)
+            .select(F.col("_id").alias("basket"),
+                    F.array_sort(F.array_distinct(F.filter("genres", lambda g: g.isNotNull()))).alias("items")))
+
+
 def genre_rules_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Genre rules from the title documents as stored (adult titles included)."""
-    docs = table(spark, source_dir, "title_docs").where(F.size("genres") > 0)
-    baskets = docs.select(F.col("_id").alias("basket"),
-                          F.array_sort(F.array_distinct(F.filter("genres", lambda g: g.isNotNull())))
-                          .alias("items"))
+    baskets = document_genre_baskets(table(spark, source_dir, "title_docs"))
     return mine(spark, baskets, "genre-rules-docs", GENRE_SUPPORT, GENRE_CONFIDENCE).rules
 
 

@@ -30,3 +30,10 @@ def rating_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_rating_update_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct updates and titles per UTC day of the update time, late rows included."""
     return upsert.daily_update_counts(table(spark, source_dir, "rating_updates"))
+
+
+def ignored_rating_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed rows the upsert ignores: unparseable or out-of-range values, or unknown titles."""
+    cat = loaded_tables(spark, source_dir)
+    ignored = upsert.ignored_updates(table(spark, source_dir, "rating_updates"), cat["title"])
+    return ignored.select("raw_tconst", "tconst", "numVotes", "updated_at")

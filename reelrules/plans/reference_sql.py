@@ -111,8 +111,8 @@ person_t AS (SELECT nconst, primaryName, birthYear, deathYear FROM p_flags
              WHERE NOT (f_bad OR f_long OR f_repeated)),
 r_raw AS (SELECT DISTINCT tconst, averageRating, numVotes FROM title_ratings),
 r_typed AS (
-  SELECT tconst AS raw_tconst, {_tt('tconst')} AS tconst,
-         {_rating("nullif(averageRating, '\\N')")} AS rating,
+  SELECT tconst AS raw_tconst, averageRating AS raw_averageRating, numVotes AS raw_numVotes,
+         {_tt('tconst')} AS tconst, {_rating("nullif(averageRating, '\\N')")} AS rating,
          {_int("nullif(numVotes, '\\N')")} AS numVotes
   FROM r_raw),
 r_flags AS (
@@ -479,3 +479,24 @@ QUERIES["genre_rules_documents"] = _DOC_GENRE_MINING + _RULE_COLUMNS
 QUERIES["director_rules_documents"] = _doc_people_mining("directors", 2) + _RULE_COLUMNS
 QUERIES["director_rules_documents_none_names"] = _doc_people_mining("directors", 2, null_name="None") + _RULE_COLUMNS
 QUERIES["producer_rules_documents"] = _doc_people_mining("producers", 1, drop_empty=True) + _RULE_COLUMNS
+
+QUERIES["person_quarantine"] = CATALOG + """SELECT raw_nconst AS nconst, reason FROM p_flags,
+      (VALUES ('bad_type'), ('too_long'), ('repeated_key')) r(reason)
+      WHERE (reason = 'bad_type' AND f_bad) OR (reason = 'too_long' AND f_long)
+         OR (reason = 'repeated_key' AND f_repeated)"""
+QUERIES["rating_quarantine"] = CATALOG + """,
+      rq AS (SELECT raw_tconst, raw_averageRating, raw_numVotes,
+                    (tconst IS NULL OR rating IS NULL OR abs(rating) >= 100 OR numVotes IS NULL) AS f_type,
+                    coalesce(rating < 0 OR rating > 10 OR numVotes < 0, false) AS f_range, f_repeated,
+                    (tconst IS NOT NULL AND tconst NOT IN (SELECT tconst FROM title_t)) AS f_orphan
+             FROM r_flags2)
+      SELECT raw_tconst AS tconst, raw_averageRating AS averageRating, raw_numVotes AS numVotes, reason
+      FROM rq, (VALUES ('bad_type'), ('out_of_range'), ('repeated_key'), ('orphan')) v(reason)
+      WHERE (reason = 'bad_type' AND f_type) OR (reason = 'out_of_range' AND f_range)
+         OR (reason = 'repeated_key' AND f_repeated) OR (reason = 'orphan' AND f_orphan)"""
+QUERIES["ignored_rating_updates"] = CATALOG + f""",
+      u AS (SELECT tconst AS raw_tconst, {_tt('tconst')} AS tconst, {_rating("nullif(averageRating, '\\N')")} AS rating,
+                   {_int("nullif(numVotes, '\\N')")} AS numVotes, updated_at FROM rating_updates)
+      SELECT raw_tconst, tconst, numVotes, updated_at FROM u
+      WHERE NOT coalesce(tconst IS NOT NULL AND rating BETWEEN 0 AND 10 AND numVotes >= 0 AND updated_at IS NOT NULL, false)
+         OR tconst NOT IN (SELECT tconst FROM title_t)"""

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrules.sources.tables import literal_table
+
 
 class DocumentCollection:
     """A named collection of documents under ``path``."""
@@ -86,6 +88,6 @@ def resumable_load(docs: DataFrame, collection: str, progress: str, chunks: int
         wave = todo[start:start + chunks_per_step]
         (keyed.where(F.col("chunk").isin(wave)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("chunk").parquet(collection))
-        spark.createDataFrame([(c,) for c in wave], "chunk int").write.mode("append").parquet(progress)
+        literal_table(spark, [(c,) for c in wave], "chunk int").write.mode("append").parquet(progress)
         steps += 1
     return steps

@@ -44,3 +44,19 @@ class VersionedTable:
         version = (self.current() or 0) + 1
         df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
         return version
+
+
+def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table of literal rows, built inside the JVM (no Python worker is started).
+
+    ``schema`` is a DDL string such as ``"table_name string, rows bigint"``.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import _parse_datatype_string
+
+    struct = _parse_datatype_string(schema)
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+    values = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields)])
+              for row in rows]
+    return spark.range(1).select(F.inline(F.array(*values)))

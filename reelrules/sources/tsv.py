@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrules.sources.tables import literal_table
+
 HEADER = "_header"
 
 
@@ -38,7 +40,7 @@ def write_tsv(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     ok, rejected = split_writable(df)
     ok.select(F.concat_ws("\t", *ok.columns).alias("value")).write.mode("overwrite").text(path)
-    spark.createDataFrame([("\t".join(df.columns),)], "value string").coalesce(1) \
+    literal_table(spark, [("\t".join(df.columns),)], "value string").coalesce(1) \
         .write.mode("overwrite").text(f"{path}/{HEADER}")
     return rejected
 

@@ -1,7 +1,6 @@
 """The load, purge and nesting on a hand-built catalogue small enough to check by eye."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelrules.operators import nesting
 from reelrules.operators.catalog import build_tables, purge_adult_titles
@@ -108,7 +107,8 @@ def test_each_injected_violation_is_quarantined_once(spark):
 def test_rating_bounds(spark):
     from reelrules.operators.cleaning import rating_rows
     rows = [("tt0000001", "0.0", "0"), ("tt0000002", "10.0", "5"), ("tt0000003", "10.1", "5"),
-            ("tt0000004", "7.25", "-1"), ("tt0000005", "9.96", "3"), ("tt0000006", "-0.04", "3")]
+            ("tt0000004", "7.25", "-1"), ("tt0000005", "10.05", "3"), ("tt0000006", "-0.04", "3"),
+            ("tt0000007", "10.04", "3"), ("tt0000008", "9.96", "3")]
     got = {r.raw_tconst: (r.averageRating, list(r.reasons))
            for r in rating_rows(_text(spark, rows, ["tconst", "averageRating", "numVotes"]), None).collect()}
     assert got["tt0000001"][1] == [] and got["tt0000002"][1] == []
@@ -116,4 +116,5 @@ def test_rating_bounds(spark):
     assert "out_of_range" in got["tt0000004"][1]
     assert "out_of_range" in got["tt0000005"][1]
     assert got["tt0000006"][1] == [] and float(got["tt0000006"][0]) == 0.0
-    assert F is not None
+    assert got["tt0000007"][1] == [] and float(got["tt0000007"][0]) == 10.0
+    assert got["tt0000008"][1] == [] and float(got["tt0000008"][0]) == 10.0

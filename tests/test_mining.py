@@ -133,3 +133,13 @@ def test_fixpoint_pruning_matches_brute_force(spark, tmp_path):
     got = {r.basket: set(r["items"]) for r in pruned.collect()}
     assert got == _fixpoint_brute(data, 12)
     assert history and history[-1][1] == len(got)
+
+
+def test_document_genre_rules_equal_relational_rules(spark, data_root):
+    from reelrules.plans import document_jobs, mining_jobs
+    source = f"{data_root}/odd"
+    docs = document_jobs.title_document_set(spark, source)
+    from_docs = mining_jobs.mine(spark, mining_jobs.document_genre_baskets(docs), "law", 0.01, 0.5).rules
+    relational = mining_jobs.genre_rules_relational(spark, source)
+    assert from_docs.count() > 0
+    assert from_docs.exceptAll(relational).count() == 0 and relational.exceptAll(from_docs).count() == 0

@@ -25,13 +25,16 @@ def _stage(spark, src, folder, name, parts, order):
     return staging
 
 
-def _move(staging, folder, name, upto):
+def _move(staging, folder, name, upto, prefix=""):
+    """Deliver the first ``upto`` staged parts into the stream's folder (once each, unless
+    ``prefix`` names a re-delivery of the same rows under new file names)."""
     os.makedirs(f"{folder}/{name}.parquet", exist_ok=True)
     for part in sorted(os.listdir(f"{staging}/{name}.parquet"))[:upto]:
         src = f"{staging}/{name}.parquet/{part}"
         for f in os.listdir(src):
-            if f.endswith(".parquet"):
-                os.link(f"{src}/{f}", f"{folder}/{name}.parquet/{part}-{f}")
+            target = f"{folder}/{name}.parquet/{prefix}{part}-{f}"
+            if f.endswith(".parquet") and not os.path.exists(target):
+                os.link(f"{src}/{f}", target)
 
 
 def test_rating_stream_restarts_to_batch_result(spark, data_root, tmp_path):
@@ -44,7 +47,9 @@ def test_rating_stream_restarts_to_batch_result(spark, data_root, tmp_path):
     _move(staging, feed, "rating_updates", 2)
     ratings.start_rating_stream(spark, feed, base, titles_df, out, max_files_per_trigger=1)
     _move(staging, feed, "rating_updates", 4)
-    # A re-delivered file: the same rows arrive again later.
+    ratings.start_rating_stream(spark, feed, base, titles_df, out, max_files_per_trigger=1)
+    # A re-delivered file: the same rows arrive again later, after a restart.
+    _move(staging, feed, "rating_updates", 1, prefix="again-")
     ratings.start_rating_stream(spark, feed, base, titles_df, out, max_files_per_trigger=1)
     got = ratings.current_ratings(spark, base, out)
     want = upsert.upsert_ratings(base, spark.read.parquet(f"{src}/rating_updates.parquet"), titles_df)
