@@ -94,5 +94,6 @@ def prune_to_fixpoint(baskets: DataFrame, basket: str, min_count: int, checkpoin
 
 def one_hot(baskets: DataFrame, vocabulary: list, items: str = "items", out: str = "flags") -> DataFrame:
     """Membership flags over a sorted vocabulary: ``flags[i]`` is true when ``vocabulary[i]`` is held."""
-    vocab = F.array(*[F.lit(v) for v in vocabulary])
+    element = baskets.schema[items].dataType.elementType.simpleString()
+    vocab = F.array(*[F.lit(v) for v in vocabulary]).cast(f"array<{element}>")
     return baskets.withColumn(out, F.transform(vocab, lambda v: F.array_contains(items, v))).drop(items)

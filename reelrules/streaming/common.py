@@ -34,13 +34,18 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batch partitions under ``path`` (empty, with ``schema``, before the first batch)."""
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All batch partitions under ``path``; before the first non-empty batch, an empty table.
+
+    ``schema`` is a DDL string or a StructType of the batch rows (without ``batch_id``).
+    """
     try:
         return spark.read.parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], f"{schema}, batch_id long")
+            if isinstance(schema, str):
+                return spark.createDataFrame([], f"{schema}, batch_id long")
+            return spark.createDataFrame([], schema.add("batch_id", "long"))
         raise
 
 

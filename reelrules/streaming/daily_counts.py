@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrules.operators.upsert import daily_update_counts
-from reelrules.streaming.common import latest_per_key, run_available, stream_table, write_batch
+from reelrules.streaming.common import (
+    latest_per_key, read_batches, run_available, stream_table, write_batch,
+)
 
 
 def _day(df: DataFrame) -> DataFrame:
@@ -20,6 +22,8 @@ def _day(df: DataFrame) -> DataFrame:
 def start_daily_count_stream(spark: SparkSession, feed_folder: str, out: str,
                              max_files_per_trigger: int | None = None):
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         rows = batch.distinct()
         write_batch(rows, f"{out}/rows", batch_id)
         days = _day(rows).select("day").distinct()
@@ -32,4 +36,5 @@ def start_daily_count_stream(spark: SparkSession, feed_folder: str, out: str,
 
 
 def current_daily_counts(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(f"{out}/counts"), ["day"]).drop("batch_id")
+    counts = read_batches(spark, f"{out}/counts", "day date, updates bigint, titles bigint")
+    return latest_per_key(counts, ["day"]).drop("batch_id")

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from reelrules.functions.parse import parse_prefixed_id
 from reelrules.operators.cleaning import TITLE_COLUMNS, TITLE_TABLE_COLUMNS, title_rows
-from reelrules.streaming.common import latest_per_key, run_available, stream_table, write_batch
+from reelrules.streaming.common import (
+    latest_per_key, read_batches, run_available, stream_table, write_batch,
+)
 
 
 def _key(raw_tconst) -> F.Column:
@@ -24,6 +26,8 @@ def _key(raw_tconst) -> F.Column:
 def start_title_stream(spark: SparkSession, feed_folder: str, out: str,
                        max_files_per_trigger: int | None = None):
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         rows = batch.select(TITLE_COLUMNS).distinct()
         write_batch(rows, f"{out}/raw", batch_id)
         log = spark.read.parquet(f"{out}/raw").where(F.col("batch_id") <= batch_id)
@@ -36,8 +40,13 @@ def start_title_stream(spark: SparkSession, feed_folder: str, out: str,
     return run_available(stream.writeStream.foreachBatch(apply), f"{out}/checkpoint")
 
 
+def _status_schema(spark: SparkSession):
+    empty = spark.range(0).select(*[F.lit(None).cast("string").alias(c) for c in TITLE_COLUMNS])
+    return title_rows(empty).withColumn("_key", F.lit(None).cast("string")).schema
+
+
 def _latest_status(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(f"{out}/status"), ["_key"])
+    return latest_per_key(read_batches(spark, f"{out}/status", _status_schema(spark)), ["_key"])
 
 
 def current_titles(spark: SparkSession, out: str) -> DataFrame:
