@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from reelrules.functions.parse import STANDARD_GENRES, null_if_missing
 from reelrules.operators import integrity
-from reelrules.operators.cleaning import person_rows, title_rows
 from reelrules.operators.validation import validate_person_documents as _validate_persons
 from reelrules.operators.validation import validate_title_documents as _validate_titles
-from reelrules.plans.common import raw_catalog, table
+from reelrules.plans.common import loaded_tables, raw_catalog, table
 
 RAW_TABLES = ["name_basics", "title_basics", "title_ratings", "title_principals", "title_crew",
               "rating_updates", "title_docs", "person_docs"]
@@ -44,10 +43,15 @@ def type_length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ratings, genre links and credits whose parent row does not exist."""
+    """Ratings, genre links and credits whose parent row does not exist.
+
+    The parsed title rows and the person keys come from the load's staged rows, so the raw
+    title and people extracts are not parsed again.
+    """
     raw = raw_catalog(spark, source_dir)
-    people = person_rows(raw.name_basics).where(F.size("reasons") == 0).select("nconst")
-    return integrity.foreign_key_violations(title_rows(raw.title_basics), people,
+    cat = loaded_tables(spark, source_dir)
+    staged_titles = spark.read.parquet(f"{cat.location}/_stage/title_rows")
+    return integrity.foreign_key_violations(staged_titles, cat["person"].select("nconst"),
                                             raw.title_ratings, raw.title_crew, raw.title_principals)
 
 
