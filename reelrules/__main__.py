@@ -14,7 +14,7 @@ import inspect
 from reelrules.plans import (
     catalog_jobs, check_jobs, document_jobs, mining_jobs, rating_jobs, stream_jobs, tsv_jobs,
 )
-from reelrules.session import build_session
+from reelrules.session import build_session, size_shuffles
 
 MODULES = [catalog_jobs, check_jobs, document_jobs, mining_jobs, rating_jobs, stream_jobs, tsv_jobs]
 
@@ -39,8 +39,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output_dir")
     parser.add_argument("--master", default=None)
     parser.add_argument("--format", default="parquet")
+    parser.add_argument("--size-shuffles", action="store_true",
+                        help="set the shuffle partitions from the size of SOURCE_DIR")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
+    if args.size_shuffles:
+        size_shuffles(spark, args.source_dir)
     jobs()[args.job](spark, args.source_dir).write.mode("overwrite").format(args.format).save(args.output_dir)
 
 

@@ -17,8 +17,17 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Shuffle partitions are coalesced at run time towards this size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Streaming dedupe state holds every key seen; keep it off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# Bytes of shuffle per byte of compressed Parquet input, as a planning estimate.
+SHUFFLE_EXPANSION = 4
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
 
 def build_session(master: str | None = None, app_name: str = "reelrules",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -69,3 +78,26 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from the file system's content summary."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def size_shuffles(spark: SparkSession, source_dir: str, max_partitions: int = 65536) -> int:
+    """Set the number of shuffle partitions from the size of the input.
+
+    Aims at ``TARGET_PARTITION_BYTES`` per partition for the largest shuffle (estimated
+    as ``SHUFFLE_EXPANSION`` times the input), never below twice the default parallelism;
+    adaptive execution coalesces the partitions of smaller shuffles. Returns the number.
+    """
+    estimate = input_bytes(spark, source_dir) * SHUFFLE_EXPANSION
+    floor = 2 * spark.sparkContext.defaultParallelism
+    partitions = max(floor, min(max_partitions, -(-estimate // TARGET_PARTITION_BYTES)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
+    return partitions

@@ -19,20 +19,34 @@ from reelrules.streaming.common import (
 )
 
 
+# The raw log is partitioned by a hash bucket of the key, so a micro-batch re-reads only
+# the buckets of the keys it touched.
+LOG_BUCKETS = 256
+
+
 def _key(raw_tconst) -> F.Column:
     return F.coalesce(parse_prefixed_id(raw_tconst, "tt").cast("string"), raw_tconst)
 
 
+def _bucket(key) -> F.Column:
+    return F.pmod(F.xxhash64(key), F.lit(LOG_BUCKETS)).cast("int")
+
+
 def start_title_stream(spark: SparkSession, feed_folder: str, out: str,
                        max_files_per_trigger: int | None = None):
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        rows = batch.select(TITLE_COLUMNS).distinct()
-        write_batch(rows, f"{out}/raw", batch_id)
-        log = spark.read.parquet(f"{out}/raw").where(F.col("batch_id") <= batch_id)
-        touched = rows.select(_key(F.col("tconst")).alias("_key")).distinct()
-        history = log.withColumn("_key", _key(F.col("tconst"))).join(touched, "_key", "left_semi")
+        rows = (batch.select(TITLE_COLUMNS).distinct()
+                .withColumn("_key", _key(F.col("tconst"))).withColumn("bucket", _bucket(F.col("_key"))))
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_id")
+         .parquet(f"{out}/raw"))
+        touched = rows.select("_key", "bucket").distinct()
+        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
+        log = (spark.read.parquet(f"{out}/raw")
+               .where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id)))
+        history = log.join(touched, ["_key", "bucket"], "left_semi")
         status = title_rows(history.select(TITLE_COLUMNS)).withColumn("_key", _key(F.col("raw_tconst")))
         write_batch(status, f"{out}/status", batch_id)
 
