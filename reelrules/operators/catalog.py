@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from reelrules.operators.cleaning import (
     CREDIT_SOURCES, PERSON_COLUMNS, RATING_COLUMNS, TITLE_COLUMNS, TITLE_TABLE_COLUMNS,
-    build_has_genre, credit_candidates, genre_table, keep_known, person_rows, rating_rows,
-    title_rows,
+    build_has_genre, credit_candidates, genre_table, keep_known, orphan_pairs, person_rows,
+    rating_rows, title_rows,
 )
 from reelrules.operators.integrity import table_violations
 from reelrules.sources.raw import RawCatalog
@@ -122,10 +122,14 @@ def build_tables(spark: SparkSession, raw: RawCatalog, out: str, verify: bool =
             F.col("raw_numVotes").alias("numVotes"), F.explode("reasons").alias("reason"),
         ).write.mode("overwrite").parquet(f"{out}/_quarantine/rating"),
     }
+    candidates = {t: credit_candidates(raw.title_crew, raw.title_principals, t) for t in CREDIT_TABLES}
     for table in CREDIT_TABLES:
         children[table] = (lambda t=table: _write(
-            keep_known(credit_candidates(raw.title_crew, raw.title_principals, t),
-                       parents["title"], parents["person"]), paths[t]))
+            keep_known(candidates[t], parents["title"], parents["person"]), paths[t]))
+    children["_orphan_credits"] = lambda: reduce(lambda a, b: a.unionByName(b), [
+        orphan_pairs(candidates[t], parents["title"], parents["person"])
+        .select(F.lit(t).alias("credit_table"), "tconst", "nconst", "parent_table")
+        for t in CREDIT_TABLES]).write.mode("overwrite").parquet(f"{out}/_quarantine/credits")
     written = {**parents, **run_concurrently(children)}
     catalog = Catalog({t: written[t] for t in TABLES}, paths)
     if verify:

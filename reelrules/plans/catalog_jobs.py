@@ -117,3 +117,9 @@ def rating_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw ratings the load rejects (bad value, out of range, ambiguous key, orphan), per reason."""
     location = loaded_tables(spark, source_dir).location
     return spark.read.parquet(f"{location}/_quarantine/rating")
+
+
+def orphan_credits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credits the load drops because their title or person does not exist, per credit table."""
+    location = loaded_tables(spark, source_dir).location
+    return spark.read.parquet(f"{location}/_quarantine/credits")

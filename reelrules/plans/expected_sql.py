@@ -1,5 +1,5 @@
-"""Reference SQL for the jobs, written for DuckDB over the raw tables registered as views
-under their own names (``name_basics``, ``title_basics``, ...).
+"""SQL stating the expected result of each job, written for DuckDB over the raw tables
+registered as views under their own names (``name_basics``, ``title_basics``, ...).
 
 Each statement restates a job's result independently of the Spark code, so tests can run
 both and compare. ``CATALOG`` is a chain of common table expressions that builds the nine
@@ -500,3 +500,8 @@ QUERIES["ignored_rating_updates"] = CATALOG + f""",
       SELECT raw_tconst, tconst, numVotes, updated_at FROM u
       WHERE NOT coalesce(tconst IS NOT NULL AND rating BETWEEN 0 AND 10 AND numVotes >= 0 AND updated_at IS NOT NULL, false)
          OR tconst NOT IN (SELECT tconst FROM title_t)"""
+QUERIES["orphan_credits"] = CATALOG + """
+      SELECT tbl AS credit_table, tconst, nconst, 'title' AS parent_table FROM credit_parsed
+        WHERE tconst NOT IN (SELECT tconst FROM title_t)
+      UNION ALL SELECT tbl, tconst, nconst, 'person' FROM credit_parsed
+        WHERE nconst NOT IN (SELECT nconst FROM person_t)"""

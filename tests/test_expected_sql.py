@@ -1,10 +1,10 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 import pytest
 
 from compare import compare, duckdb_connection
 from reelrules.plans import (
-    catalog_jobs, check_jobs, document_jobs, mining_jobs, rating_jobs, reference_sql, stream_jobs,
+    catalog_jobs, check_jobs, document_jobs, mining_jobs, rating_jobs, expected_sql, stream_jobs,
     tsv_jobs,
 )
 
@@ -18,7 +18,7 @@ def job(name):
     raise KeyError(name)
 
 
-NAMES = sorted(reference_sql.QUERIES)
+NAMES = sorted(expected_sql.QUERIES)
 
 
 @pytest.fixture(scope="module")
@@ -32,14 +32,14 @@ def con(odd):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql_on_dirty_tables(spark, odd, con, name):
-    ok, why = compare(job(name)(spark, odd), con, reference_sql.QUERIES[name])
+def test_job_matches_expected_sql_on_dirty_tables(spark, odd, con, name):
+    ok, why = compare(job(name)(spark, odd), con, expected_sql.QUERIES[name])
     assert ok, why
 
 
 @pytest.mark.parametrize("name", ["genre_rules_relational", "clean_title", "title_documents",
                                   "foreign_key_violations"])
-def test_job_matches_reference_sql_on_smallest_scale(spark, data_root, name):
+def test_job_matches_expected_sql_on_smallest_scale(spark, data_root, name):
     source = f"{data_root}/sf0.001"
-    ok, why = compare(job(name)(spark, source), duckdb_connection(source), reference_sql.QUERIES[name])
+    ok, why = compare(job(name)(spark, source), duckdb_connection(source), expected_sql.QUERIES[name])
     assert ok, why
