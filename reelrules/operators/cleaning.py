@@ -70,7 +70,7 @@ def _fused() -> Column:
     return F.col("genres").isNull() & pt.isNotNull() & (F.size(F.split(pt, "\t", -1)) == F.lit(2))
 
 
-def _repaired_fields() -> list[Column]:
+def _repaired_fields(fused: Column) -> list[Column]:
     """The nine title fields with a fused row's titles split and later fields moved back."""
     pt = F.col("primaryTitle")
     moves = [
@@ -82,7 +82,6 @@ def _repaired_fields() -> list[Column]:
         ("runtimeMinutes", F.col("endYear")),
         ("genres", F.col("runtimeMinutes")),
     ]
-    fused = _fused()
     return [F.col("tconst"), F.col("titleType")] + [
         F.when(fused, moved).otherwise(F.col(name)).alias(name) for name, moved in moves]
 
@@ -96,9 +95,10 @@ def repair_fused_titles(titles: DataFrame) -> DataFrame:
     not have exactly one tab are left as given with ``repair = 'rejected'``; all other rows
     get a null ``repair``. All values stay text.
     """
-    status = (F.when(_fused(), F.lit("repaired"))
+    flagged = titles.withColumn("_fused", _fused())
+    status = (F.when(F.col("_fused"), F.lit("repaired"))
               .when(F.col("genres").isNull(), F.lit("rejected")).alias("repair"))
-    return titles.select(*_repaired_fields(), status)
+    return flagged.select(*_repaired_fields(F.col("_fused")), status)
 
 
 def title_rows(title_basics: DataFrame) -> DataFrame:
@@ -107,10 +107,13 @@ def title_rows(title_basics: DataFrame) -> DataFrame:
     Columns: the nine raw fields (``raw_*``, as given), the repaired typed fields,
     ``genres_text`` (repaired genres text, ``\\N`` read as null) and ``reasons``.
     """
-    raw = title_basics.select(TITLE_COLUMNS).distinct()
-    # Raw text and repaired text side by side, in one projection.
-    both = raw.select(*[F.col(c).alias(f"raw_{c}") for c in TITLE_COLUMNS], *_repaired_fields())
-    v = {c: null_if_missing(F.col(c)) for c in TITLE_COLUMNS}
+    raw = title_basics.select(TITLE_COLUMNS).distinct().withColumn("_fused", _fused())
+    # Raw text and repaired text side by side; the repaired text with \N read as null.
+    both = raw.select(*[F.col(c).alias(f"raw_{c}") for c in TITLE_COLUMNS],
+                      *_repaired_fields(F.col("_fused")))
+    both = both.select(*[f"raw_{c}" for c in TITLE_COLUMNS], "genres",
+                       *[null_if_missing(F.col(c)).alias(f"v_{c}") for c in TITLE_COLUMNS])
+    v = {c: F.col(f"v_{c}") for c in TITLE_COLUMNS}
     tconst = parse_prefixed_id(F.col("raw_tconst"), "tt")
     is_adult = flag_from_text(v["isAdult"])
     ints = {c: parse_unsigned_int(v[c]) for c in ("startYear", "endYear", "runtimeMinutes")}
