@@ -64,10 +64,20 @@ def read_tsv(spark: SparkSession, path: str, null_value: str | None = None) -> D
 
 
 def read_delimited(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
-    """An external tab-separated file with a header line, quoting off, every column text."""
-    reader = (spark.read.option("sep", "\t").option("header", "true").option("quote", "")
-              .option("escape", "").option("inferSchema", "false")
-              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+    """External tab-separated text whose first line is a header, quoting off, every column text.
+
+    Lines are split on tabs exactly, so empty text stays empty and quotes are ordinary
+    characters; a field missing from the end of a line is null. Header lines (the first
+    line of each file) are dropped. ``null_value`` names a spelling to read as null.
+    """
+    lines = spark.read.text(path).select(F.regexp_replace("value", "\r$", "").alias("value"))
+    header = lines.first()
+    if header is None:
+        raise ValueError(f"no header line in {path}")
+    columns = header[0].split("\t")
+    parts = F.split(F.col("value"), "\t", -1)
+    df = lines.where(F.col("value") != F.lit(header[0])).select(
+        [F.get(parts, i).alias(c) for i, c in enumerate(columns)])
     if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    return reader.csv(path)
+        df = df.select([F.nullif(F.col(c), F.lit(null_value)).alias(c) for c in columns])
+    return df

@@ -63,3 +63,22 @@ def test_resumable_load_restarts_without_loss_or_copies(spark, tmp_path):
     stored = spark.read.parquet(coll)
     assert stored.groupBy("_id").count().where("count > 1").count() == 0
     assert sorted(r["_id"] for r in stored.collect()) == list(range(500))
+
+
+def test_raw_tab_separated_extract_reads_exactly(spark, tmp_path):
+    # Made-up raw extract lines: empty name, the text NA, a leading quote, \N years, a CRLF
+    # line end and a line missing its last field.
+    text = ("nconst\tprimaryName\tbirthYear\tdeathYear\tprimaryProfession\tknownForTitles\n"
+            "nm0000001\t\t1950\t\\N\tactor\t\\N\n"
+            "nm0000002\tNA\t\\N\t\\N\tactor\t\\N\r\n"
+            "nm0000003\t\"Quote\t\\N\t\\N\tactor\t\\N\n"
+            "nm0000004\tShort line\t\\N\t\\N\tactor\n")
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    (folder / "name_basics.tsv").write_text(text, encoding="utf-8")
+    from reelrules.sources.raw import read_raw_table
+    rows = sorted(map(tuple, read_raw_table(spark, str(folder), "name_basics", "tsv").collect()))
+    assert rows == [("nm0000001", "", "1950", "\\N", "actor", "\\N"),
+                    ("nm0000002", "NA", "\\N", "\\N", "actor", "\\N"),
+                    ("nm0000003", '"Quote', "\\N", "\\N", "actor", "\\N"),
+                    ("nm0000004", "Short line", "\\N", "\\N", "actor", None)]
