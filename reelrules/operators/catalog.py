@@ -60,7 +60,7 @@ class Catalog:
         return Catalog.from_paths(spark, self.paths)
 
     def counts(self) -> dict[str, int]:
-        return {t: df.count() for t, df in self.tables.items()}
+        return run_concurrently({t: df.count for t, df in self.tables.items()})
 
 
 def run_concurrently(tasks: dict[str, Callable[[], T]], workers: int = 4) -> dict[str, T]:

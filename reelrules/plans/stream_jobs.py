@@ -16,7 +16,7 @@ def stream_rating_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     base = cat["rating"].withColumn("updated_at", F.lit(None).cast("timestamp"))
     out = new_run_dir(spark, "rating-stream")
     ratings.start_rating_stream(spark, source_dir, base, cat["title"], out)
-    return ratings.current_ratings(spark, base, out)
+    return ratings.compact_ratings(spark, base, out)
 
 
 def stream_credit_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,3 +34,11 @@ def current_ratings(spark: SparkSession, base: DataFrame, out: str) -> DataFrame
     """The rating table: ``base`` with every change partition under ``out`` merged in."""
     changes = read_batches(spark, f"{out}/changes", CHANGE_SCHEMA).drop("batch_id")
     return upsert.merge_ratings(base, upsert.latest_updates(changes))
+
+
+def compact_ratings(spark: SparkSession, base: DataFrame, out: str) -> DataFrame:
+    """Fold the change partitions into a new published version of the rating table."""
+    from reelrules.sources.tables import VersionedTable
+    table = VersionedTable(spark, f"{out}/rating")
+    table.publish(current_ratings(spark, base, out))
+    return table.read()
