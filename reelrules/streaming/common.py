@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,8 +16,9 @@ def stream_table(spark: SparkSession, folder: str, name: str, fmt: str = "parque
     path = f"{folder.rstrip('/')}/{name}.{fmt}"
     if schema is None:
         schema = spark.read.format(fmt).load(path).schema
-    local = path[5:] if path.startswith("file:") else path
-    is_dir = "://" not in path and os.path.isdir(local)
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    is_dir = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -65,4 +64,4 @@ def run_available(query_builder, checkpoint: str) -> StreamingQuery:
     return query
 
 
-__all__ = ["stream_table", "write_batch", "read_batches", "latest_per_key", "run_available", "Window"]
+__all__ = ["stream_table", "write_batch", "read_batches", "latest_per_key", "run_available"]
