@@ -9,6 +9,7 @@ from reelrules.session import new_run_dir
 from reelrules.sources.raw import RAW_COLUMNS, RawCatalog
 
 N = "\\N"
+# A made-up catalogue for the test: four people, four titles, ratings and credits.
 NAMES = [("nm0000001", "Ann", "1950", N), ("nm0000002", "Bob", N, N), ("nm0000003", N, N, N),
          ("nm0000004", "NA", "1970", "2020")]
 TITLES = [

@@ -11,6 +11,7 @@ import pytest
 from reelrules.operators import baskets as bk
 from reelrules.operators.mining import association_rules, frequent_itemsets, top_rules
 
+# Made-up people and credits for the test; 5 is a namesake of 1 and 6 has no name.
 PEOPLE = {1: "Ann", 2: "Bob", 3: "Cy", 4: "Dee", 5: "Ann", 6: None}
 CREDITS = {1: [1, 2, 3], 2: [1, 2, 3], 3: [1, 2], 4: [1, 5], 5: [4], 6: [4], 7: [2, 4], 8: [3, 6], 9: [1, 6]}
 

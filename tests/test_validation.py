@@ -7,6 +7,7 @@ TITLE_SCHEMA = ("_id bigint, primaryTitle string, originalTitle string, titleTyp
                 "directors array<bigint>, producers array<bigint>, writers array<bigint>")
 
 
+# Made-up title documents for the test, each breaking at most one rule.
 def _doc(i, **kw):
     base = dict(_id=i, primaryTitle="T", originalTitle="T", titleType="movie", isAdult=False, startYear=None,
                 endYear=None, runtimeMinutes=None, genres=["Drama"], actors=[1], directors=[], producers=[], writers=[])
