@@ -41,10 +41,12 @@ class MiningRun:
 
 
 def mine(spark: SparkSession, baskets: DataFrame, name: str, min_support: float,
-         min_confidence: float, min_count: int | None = None, min_size_after: int = 2) -> MiningRun:
+         min_confidence: float, min_count: int | None = None, min_size_after: int = 2,
+         num_partitions: int | None = None) -> MiningRun:
     """Prune (when ``min_count`` is given) once, then mine itemsets and rules from ``baskets``.
 
-    ``baskets`` has ``(basket, items)`` with distinct items per row.
+    ``baskets`` has ``(basket, items)`` with distinct items per row. ``num_partitions`` sets
+    the number of FP-growth item groups (default: the partitions of the baskets).
     """
     run = new_run_dir(spark, name)
     baskets.write.parquet(f"{run}/baskets_in")
@@ -57,7 +59,7 @@ def mine(spark: SparkSession, baskets: DataFrame, name: str, min_support: float,
         kept = before
     n = kept.count()
     stages.append(("baskets_mined", n))
-    itemsets = mining.frequent_itemsets(kept, min_support, n=n)
+    itemsets = mining.frequent_itemsets(kept, min_support, n=n, num_partitions=num_partitions)
     itemsets.write.parquet(f"{run}/itemsets")
     itemsets = spark.read.parquet(f"{run}/itemsets")
     rules = mining.association_rules(itemsets, n, min_confidence)
