@@ -21,7 +21,7 @@ from reelrules.streaming.common import (
 
 # The raw log is partitioned by a hash bucket of the key, so a micro-batch re-reads only
 # the buckets of the keys it touched.
-LOG_BUCKETS = 256
+LOG_BUCKETS = 32
 
 
 def _key(raw_tconst) -> F.Column:
@@ -39,7 +39,8 @@ def start_title_stream(spark: SparkSession, feed_folder: str, out: str,
             return
         rows = (batch.select(TITLE_COLUMNS).distinct()
                 .withColumn("_key", _key(F.col("tconst"))).withColumn("bucket", _bucket(F.col("_key"))))
-        (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+        (rows.repartition(LOG_BUCKETS, "bucket").withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_id")
          .parquet(f"{out}/raw"))
         touched = rows.select("_key", "bucket").distinct()
