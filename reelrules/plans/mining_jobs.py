@@ -123,11 +123,18 @@ def frequent_director_names(spark: SparkSession, source_dir: str,
                              min_count, item="name", count="baskets")
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once and read it back, so that two passes over it do not rebuild it."""
+    path = f"{new_run_dir(spark, name)}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def prune_director_baskets(spark: SparkSession, source_dir: str,
                            min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
     """One pruning pass over the director baskets."""
-    return _title_baskets(bk.prune_once(credit_name_baskets(spark, source_dir, "directs"),
-                                        "basket", min_count))
+    baskets = _written(spark, credit_name_baskets(spark, source_dir, "directs"), "director-baskets")
+    return _title_baskets(bk.prune_once(baskets, "basket", min_count))
 
 
 def prune_director_baskets_fixpoint(spark: SparkSession, source_dir: str,
