@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelrules.operators.cleaning import (
     CREDIT_SOURCES, PERSON_COLUMNS, RATING_COLUMNS, TITLE_COLUMNS, TITLE_TABLE_COLUMNS,
     build_has_genre, credit_candidates, genre_table, keep_known, orphan_pairs, person_rows,
-    rating_rows, title_rows,
+    rating_quarantine_rows, rating_rows, title_rows,
 )
 from reelrules.operators.integrity import table_violations
 from reelrules.sources.raw import RawCatalog
@@ -117,10 +117,8 @@ def build_tables(spark: SparkSession, raw: RawCatalog, out: str, verify: bool =
     children: dict[str, Callable[[], DataFrame]] = {
         "rating": lambda: _write(ratings.where(F.size("reasons") == 0).select(RATING_COLUMNS), paths["rating"]),
         "has_genre": lambda: _write(build_has_genre(kept), paths["has_genre"]),
-        "_rating_quarantine": lambda: ratings.where(F.size("reasons") > 0).select(
-            F.col("raw_tconst").alias("tconst"), F.col("raw_averageRating").alias("averageRating"),
-            F.col("raw_numVotes").alias("numVotes"), F.explode("reasons").alias("reason"),
-        ).write.mode("overwrite").parquet(f"{out}/_quarantine/rating"),
+        "_rating_quarantine": lambda: rating_quarantine_rows(ratings).write.mode("overwrite")
+        .parquet(f"{out}/_quarantine/rating"),
     }
     candidates = {t: credit_candidates(raw.title_crew, raw.title_principals, t) for t in CREDIT_TABLES}
     for table in CREDIT_TABLES:

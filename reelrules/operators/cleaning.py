@@ -275,10 +275,11 @@ def clean_rating(title_ratings: DataFrame, title_keys: DataFrame) -> DataFrame:
             .select(RATING_COLUMNS))
 
 
-def rating_rejects(title_ratings: DataFrame, title_keys: DataFrame) -> DataFrame:
-    rows = rating_rows(title_ratings, title_keys).where(F.size("reasons") > 0)
-    return rows.select(F.col("raw_tconst").alias("tconst"), F.col("raw_averageRating").alias("averageRating"),
-                       F.col("raw_numVotes").alias("numVotes"), F.explode("reasons").alias("reason"))
+def rating_quarantine_rows(rows: DataFrame) -> DataFrame:
+    """Rejected rows of :func:`rating_rows`, one row per reason, with the raw text as given."""
+    return rows.where(F.size("reasons") > 0).select(
+        F.col("raw_tconst").alias("tconst"), F.col("raw_averageRating").alias("averageRating"),
+        F.col("raw_numVotes").alias("numVotes"), F.explode("reasons").alias("reason"))
 
 
 # ---------------------------------------------------------------------------------------------

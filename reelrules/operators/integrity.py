@@ -20,7 +20,6 @@ from reelrules.operators.cleaning import (
     CREDIT_SOURCES, credit_candidates, genre_pieces, is_standard_genre, kept_titles,
     raw_credit_pairs, rating_rows, repaired_titles,
 )
-from reelrules.sources.raw import TITLE_COLUMNS
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -218,8 +217,3 @@ def table_violations(name: str, table: DataFrame, parents: dict[str, DataFrame])
         frames.append(report(table.where(F.col(column).isNotNull())
                              .join(parent_keys, column, "left_anti"), f"foreign_key:{column}"))
     return _union_all(frames)
-
-
-def title_text_rows(title_basics: DataFrame) -> DataFrame:
-    """Distinct raw title rows after the repair, as text (used by counts and vocabularies)."""
-    return repaired_titles(title_basics).select(TITLE_COLUMNS).distinct()

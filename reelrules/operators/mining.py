@@ -67,16 +67,6 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, items: str = "item
     )
 
 
-def rule_schema(item_type: T.DataType) -> T.StructType:
-    return T.StructType([
-        T.StructField("antecedents", T.ArrayType(item_type)),
-        T.StructField("consequents", T.ArrayType(item_type)),
-        T.StructField("support", T.DoubleType()),
-        T.StructField("confidence", T.DoubleType()),
-        T.StructField("lift", T.DoubleType()),
-    ])
-
-
 def association_rules(itemsets: DataFrame, n: int, min_confidence: float,
                       max_items: int = MAX_RULE_ITEMS) -> DataFrame:
     """Every split of a frequent set into non-empty antecedent and consequent.

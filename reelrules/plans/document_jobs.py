@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from reelrules.operators import nesting, validation
 from reelrules.plans.common import loaded_tables, purged_tables, table
 from reelrules.session import new_run_dir
-from reelrules.sources.documents import DocumentCollection, export_json, resumable_load
+from reelrules.sources.documents import (
+    DocumentCollection, export_json, resumable_load, scan_documents,
+)
 from reelrules.sources.tables import literal_table
 
 
@@ -107,8 +109,8 @@ def load_document_store(spark: SparkSession, source_dir: str, store_dir: str | N
 
 def scan_titles_with_producers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Title documents crediting at least one producer: id and producers as stored."""
-    return (table(spark, source_dir, "title_docs").select("_id", "producers")
-            .where(F.size("producers") > 0))
+    return scan_documents(spark, f"{source_dir.rstrip('/')}/title_docs.parquet",
+                          where=F.size("producers") > 0, fields=["_id", "producers"])
 
 
 def append_title_documents(spark: SparkSession, source_dir: str) -> DataFrame:
