@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TITLE_REQUIRED = ["_id", "primaryTitle", "titleType", "isAdult"]
@@ -22,9 +22,10 @@ PERSON_NOT_NULL = ["primaryName"]
 PERSON_MAX_LENGTH = {"primaryName": 255}
 
 
-def _violations(docs: DataFrame, required: list[str], not_null: list[str],
-                max_length: dict[str, int], arrays: list[str]) -> DataFrame:
-    present = set(docs.columns)
+def _checks(columns: list[str], required: list[str], not_null: list[str],
+            max_length: dict[str, int], arrays: list[str]) -> list[tuple[str, str, Column]]:
+    """``(field, rule, broken)`` for every rule that applies to a document with ``columns``."""
+    present = set(columns)
     checks = []
     for f in required:
         checks.append((f, "required", F.col(f).isNull() if f in present else F.lit(True)))
@@ -37,14 +38,39 @@ def _violations(docs: DataFrame, required: list[str], not_null: list[str],
     for f in arrays:
         if f in present:
             checks.append((f, "null_element", F.exists(f, lambda x: x.isNull())))
+    return checks
+
+
+def _violations(docs: DataFrame, required: list[str], not_null: list[str],
+                max_length: dict[str, int], arrays: list[str]) -> DataFrame:
     broken = F.array(*[
         F.when(F.coalesce(cond, F.lit(False)),
                F.struct(F.lit(field).alias("field"), F.lit(rule).alias("rule")))
-        for field, rule, cond in checks])
+        for field, rule, cond in _checks(docs.columns, required, not_null, max_length, arrays)])
     found = docs.select("_id", F.explode(F.filter(broken, lambda x: x.isNotNull())).alias("v"))
     return found.select("_id", "v.field", "v.rule").distinct()
 
 
+def _any_broken(columns: list[str], *rules) -> Column:
+    conds = [F.coalesce(cond, F.lit(False)) for _, _, cond in _checks(columns, *rules)]
+    return reduce(lambda a, b: a | b, conds, F.lit(False))
+
+
+def title_document_invalid(columns: list[str]) -> Column:
+    """True for a title document that breaks any rule (one expression, for single-pass checks)."""
+    return _any_broken(columns, TITLE_REQUIRED, TITLE_NOT_NULL, TITLE_MAX_LENGTH, TITLE_ARRAYS)
+
+
+def person_document_invalid(columns: list[str]) -> Column:
+    return _any_broken(columns, PERSON_REQUIRED, PERSON_NOT_NULL, PERSON_MAX_LENGTH, [])
+
+
+def rating_document_invalid() -> Column:
+    return (F.col("_id").isNull() | F.col("averageRating").isNull() | F.col("numVotes").isNull()
+            | ~F.coalesce(F.col("averageRating").between(0, 10), F.lit(False))
+            | ~F.coalesce(F.col("numVotes") >= 0, F.lit(False)))
+
+
 def validate_title_documents(docs: DataFrame) -> DataFrame:
     """Broken rules of title documents: required, not-null, maximum length, null elements."""
     return _violations(docs, TITLE_REQUIRED, TITLE_NOT_NULL, TITLE_MAX_LENGTH, TITLE_ARRAYS)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from reelrules.operators import nesting, validation
 from reelrules.plans.common import loaded_tables, purged_tables, table
 from reelrules.session import new_run_dir
+from reelrules.functions.parse import too_long
 from reelrules.sources.documents import (
-    DocumentCollection, export_json, resumable_load, scan_documents,
+    DocumentCollection, export_json, remove_collection, resumable_load, scan_documents,
+    write_checked,
 )
 from reelrules.sources.tables import literal_table
 
@@ -18,63 +20,74 @@ class DocumentError(RuntimeError):
     """Documents built from the catalogue break a collection rule."""
 
 
-def _checked(docs: DataFrame, violations: DataFrame, what: str) -> DataFrame:
-    sample = violations.limit(5).collect()
-    if sample:
-        raise DocumentError(f"{what}: {[tuple(r) for r in sample]}")
-    return docs
+def _title_invalid(docs: DataFrame):
+    # A null original title is left out of the stored document, which the rules allow.
+    cols = [c for c in docs.columns if c != "originalTitle"]
+    return validation.title_document_invalid(cols) | too_long(F.col("originalTitle"), 500)
+
+
+def _person_invalid(docs: DataFrame):
+    # A null name is left out of the stored document, which the rules allow.
+    cols = [c for c in docs.columns if c != "primaryName"]
+    return validation.person_document_invalid(cols) | too_long(F.col("primaryName"), 255)
 
 
 def person_document_set(spark: SparkSession, source_dir: str, null_name: str | None = None) -> DataFrame:
-    person = loaded_tables(spark, source_dir)["person"]
-    docs = nesting.person_documents(person, null_name)
-    if null_name is None:
-        # A null name is left out of the stored document, which the rules allow.
-        omitted = docs.withColumn("primaryName", F.coalesce("primaryName", F.lit("")))
-        _checked(docs, validation.validate_person_documents(omitted), "person documents")
-    return docs
+    return nesting.person_documents(loaded_tables(spark, source_dir)["person"], null_name)
 
 
 def title_document_set(spark: SparkSession, source_dir: str) -> DataFrame:
     cat = purged_tables(spark, source_dir)
-    docs = nesting.title_documents(cat["title"], cat["has_genre"],
+    return nesting.title_documents(cat["title"], cat["has_genre"],
                                    {t: cat[t] for t in nesting.PEOPLE_FIELDS})
-    # A null original title is left out of the stored document, which the rules allow.
-    omitted = docs.withColumn("originalTitle", F.coalesce("originalTitle", F.lit("")))
-    return _checked(docs, validation.validate_title_documents(omitted), "title documents")
 
 
 def rating_document_set(spark: SparkSession, source_dir: str) -> DataFrame:
-    docs = nesting.rating_documents(purged_tables(spark, source_dir)["rating"])
-    return _checked(docs, validation.validate_rating_documents(docs), "rating documents")
-
-
-def _write_and_compare(spark: SparkSession, docs: DataFrame, name: str, expected: int) -> DataFrame:
-    collection = DocumentCollection(spark, new_run_dir(spark, name))
-    collection.append(docs)
-    stored = collection.read()
-    got = stored.count()
-    if got != expected:
-        raise DocumentError(f"{name}: {got} documents stored, {expected} rows read")
-    return stored
+    return nesting.rating_documents(purged_tables(spark, source_dir)["rating"])
+
+
+def _store(spark: SparkSession, docs: DataFrame, invalid, name: str, expected: int,
+           path: str | None = None, mode: str = "append") -> DataFrame:
+    """Write documents to a collection, validating and counting them in the same pass.
+
+    Fails if a document breaks a rule or the number written differs from ``expected``
+    (the rows read); a collection this call created is removed first.
+    """
+    owned = path is None
+    path = path or new_run_dir(spark, name)
+    collection = DocumentCollection(spark, path)
+    got = write_checked(docs, invalid, collection, mode)
+    problem = None
+    if got["invalid"]:
+        problem = f"{name}: {got['invalid']} documents break a rule"
+    elif got["rows"] != expected:
+        problem = f"{name}: {got['rows']} documents written, {expected} rows read"
+    if problem:
+        if owned:
+            remove_collection(spark, path)
+        raise DocumentError(problem)
+    return collection.read()
 
 
 def person_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Person documents keyed by the 64-bit person id, null names left null."""
     docs = person_document_set(spark, source_dir)
-    return _write_and_compare(spark, docs, "persons", loaded_tables(spark, source_dir)["person"].count())
+    return _store(spark, docs, _person_invalid(docs), "persons",
+                  loaded_tables(spark, source_dir)["person"].count())
 
 
 def person_documents_none_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Person documents with a lost (null) name stored as the text ``None``."""
     docs = person_document_set(spark, source_dir, null_name="None")
-    return _write_and_compare(spark, docs, "persons", loaded_tables(spark, source_dir)["person"].count())
+    return _store(spark, docs, _person_invalid(docs), "persons",
+                  loaded_tables(spark, source_dir)["person"].count())
 
 
 def title_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """One nested document per published title; also exported as JSON with nulls kept."""
     docs = title_document_set(spark, source_dir)
-    stored = _write_and_compare(spark, docs, "titles", purged_tables(spark, source_dir)["title"].count())
+    stored = _store(spark, docs, _title_invalid(docs), "titles",
+                    purged_tables(spark, source_dir)["title"].count())
     export_json(stored, new_run_dir(spark, "titles-json"))
     return stored
 
@@ -82,28 +95,32 @@ def title_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def rating_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """One rating document per published rating, keyed by the title id."""
     docs = rating_document_set(spark, source_dir)
-    return _write_and_compare(spark, docs, "ratings", purged_tables(spark, source_dir)["rating"].count())
+    return _store(spark, docs, validation.rating_document_invalid(), "ratings",
+                  purged_tables(spark, source_dir)["rating"].count())
 
 
 def load_document_store(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Fill the persons, titles and ratings collections (replacing them) and report their sizes."""
+    """Fill the persons, titles and ratings collections (replacing them) and report their sizes.
+
+    Each collection is validated and counted while it is written; the stored count is then
+    compared with the rows read and the documents prepared.
+    """
     store = store_dir or new_run_dir(spark, "document-store")
-    sets = {
-        "persons": person_document_set(spark, source_dir),
-        "titles": title_document_set(spark, source_dir),
-        "ratings": rating_document_set(spark, source_dir),
+    loaded, purged = loaded_tables(spark, source_dir), purged_tables(spark, source_dir)
+    persons = person_document_set(spark, source_dir)
+    titles = title_document_set(spark, source_dir)
+    ratings = rating_document_set(spark, source_dir)
+    plans = {
+        "persons": (persons, _person_invalid(persons), loaded["person"].count()),
+        "titles": (titles, _title_invalid(titles), purged["title"].count()),
+        "ratings": (ratings, validation.rating_document_invalid(), purged["rating"].count()),
     }
     sizes = []
-    for name, docs in sets.items():
-        collection = DocumentCollection(spark, f"{store}/{name}")
-        prepared = docs.count()
-        collection.replace(docs)
-        stored = collection.count()
-        if stored != prepared:
-            raise DocumentError(f"{name}: {stored} stored, {prepared} prepared")
+    for name, (docs, invalid, expected) in plans.items():
+        stored = _store(spark, docs, invalid, name, expected, path=f"{store}/{name}", mode="replace")
         if name == "titles":
-            export_json(collection.read(), f"{store}/titles_json")
-        sizes.append((name, stored))
+            export_json(stored, f"{store}/titles_json")
+        sizes.append((name, stored.count()))
     return literal_table(spark, sizes, "collection string, documents bigint")
 
 
