@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelrules.operators.cleaning import (
     CREDIT_SOURCES, PERSON_COLUMNS, RATING_COLUMNS, TITLE_COLUMNS, TITLE_TABLE_COLUMNS,
-    build_has_genre, credit_candidates, genre_table, keep_known, orphan_pairs, person_rows,
+    all_credit_candidates, build_has_genre, genre_table, keep_known, orphan_pairs, person_rows,
     rating_quarantine_rows, rating_rows, title_rows,
 )
 from reelrules.operators.integrity import table_violations
@@ -54,7 +54,9 @@ class Catalog:
 
     @classmethod
     def from_paths(cls, spark: SparkSession, paths: dict[str, str]) -> "Catalog":
-        return cls({t: spark.read.parquet(p) for t, p in paths.items()}, dict(paths))
+        tables = {t: (read_credit_table(spark, p) if t in CREDIT_TABLES else spark.read.parquet(p))
+                  for t, p in paths.items()}
+        return cls(tables, dict(paths))
 
     def reread(self, spark: SparkSession) -> "Catalog":
         return Catalog.from_paths(spark, self.paths)
@@ -75,6 +77,27 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+CREDIT_SCHEMA = "tconst int, nconst int"
+
+
+def credit_path(root: str, table: str) -> str:
+    return f"{root}/credit_table={table}"
+
+
+def write_credits(credits: DataFrame, root: str) -> None:
+    """Write ``(credit_table, tconst, nconst)`` as one table partitioned by credit table."""
+    credits.write.mode("overwrite").partitionBy("credit_table").parquet(root)
+
+
+def read_credit_table(spark: SparkSession, path: str) -> DataFrame:
+    """One credit table's partition; a table with no rows has no folder and reads as empty."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], CREDIT_SCHEMA)
+
+
 def stage_rows(spark: SparkSession, raw: RawCatalog, out: str) -> dict[str, DataFrame]:
     """Write the parsed title and person rows (kept and rejected) once; later stages read them."""
     return run_concurrently({
@@ -105,7 +128,7 @@ def build_tables(spark: SparkSession, raw: RawCatalog, out: str, verify: bool =
     kept = stage["title_rows"].where(F.size("reasons") == 0)
     ratings = rating_rows(raw.title_ratings, spark.read.parquet(f"{out}/_stage/title_rows")
                           .where(F.size("reasons") == 0).select("tconst"))
-    paths = {t: f"{out}/{t}" for t in TABLES}
+    paths = {t: f"{out}/{t}" for t in TABLES if t not in CREDIT_TABLES}
 
     parents = run_concurrently({
         "person": lambda: _write(stage["person_rows"].where(F.size("reasons") == 0)
@@ -120,15 +143,17 @@ def build_tables(spark: SparkSession, raw: RawCatalog, out: str, verify: bool =
         "_rating_quarantine": lambda: rating_quarantine_rows(ratings).write.mode("overwrite")
         .parquet(f"{out}/_quarantine/rating"),
     }
-    candidates = {t: credit_candidates(raw.title_crew, raw.title_principals, t) for t in CREDIT_TABLES}
-    for table in CREDIT_TABLES:
-        children[table] = (lambda t=table: _write(
-            keep_known(candidates[t], parents["title"], parents["person"]), paths[t]))
-    children["_orphan_credits"] = lambda: reduce(lambda a, b: a.unionByName(b), [
-        orphan_pairs(candidates[t], parents["title"], parents["person"])
-        .select(F.lit(t).alias("credit_table"), "tconst", "nconst", "parent_table")
-        for t in CREDIT_TABLES]).write.mode("overwrite").parquet(f"{out}/_quarantine/credits")
+    # All four credit tables come from one labelled, deduplicated, key-checked pass and are
+    # written as one table partitioned by credit_table.
+    credits = all_credit_candidates(raw.title_crew, raw.title_principals)
+    children["_credits"] = lambda: write_credits(
+        keep_known(credits, parents["title"], parents["person"]), f"{out}/credits")
+    children["_orphan_credits"] = lambda: orphan_pairs(credits, parents["title"], parents["person"]) \
+        .write.mode("overwrite").parquet(f"{out}/_quarantine/credits")
     written = {**parents, **run_concurrently(children)}
+    for table in CREDIT_TABLES:
+        paths[table] = credit_path(f"{out}/credits", table)
+        written[table] = read_credit_table(spark, paths[table])
     catalog = Catalog({t: written[t] for t in TABLES}, paths)
     if verify:
         verify_catalog(catalog)
@@ -154,9 +179,17 @@ def purge_adult_titles(catalog: Catalog, out: str) -> Catalog:
     paths = dict(catalog.paths)
     tasks = {"title": lambda: _write(title.where(~F.col("isAdult")), f"{out}/title")}
     for child in TITLE_CHILDREN:
-        tasks[child] = (lambda c=child: _write(catalog[c].join(adult, "tconst", "left_anti"), f"{out}/{c}"))
+        if child not in CREDIT_TABLES:
+            tasks[child] = (lambda c=child: _write(catalog[c].join(adult, "tconst", "left_anti"),
+                                                   f"{out}/{c}"))
+    credits = reduce(lambda a, b: a.unionByName(b),
+                     [catalog[t].withColumn("credit_table", F.lit(t)) for t in CREDIT_TABLES])
+    tasks["_credits"] = lambda: write_credits(credits.join(adult, "tconst", "left_anti"), f"{out}/credits")
     written = run_concurrently(tasks)
-    paths.update({t: f"{out}/{t}" for t in written})
+    paths.update({t: f"{out}/{t}" for t in written if not t.startswith("_")})
+    for table in CREDIT_TABLES:
+        paths[table] = credit_path(f"{out}/credits", table)
+        written[table] = read_credit_table(catalog["title"].sparkSession, paths[table])
     tables = {t: written.get(t, catalog[t]) for t in TABLES}
     return Catalog(tables, paths)
 

@@ -330,17 +330,56 @@ def credit_candidates(title_crew: DataFrame, title_principals: DataFrame, table:
     return parsed.where(F.col("tconst").isNotNull() & F.col("nconst").isNotNull()).distinct()
 
 
+def labelled_principal_pairs(title_principals: DataFrame) -> DataFrame:
+    """``(credit_table, tconst, nconst)`` raw text of the principal rows of the four credit
+    tables, each category mapped to its table, in one scan."""
+    label = F.lit(None).cast("string")
+    for table, (categories, _) in reversed(list(CREDIT_SOURCES.items())):
+        label = F.when(F.col("category").isin(*categories), F.lit(table)).otherwise(label)
+    every_category = [c for categories, _ in CREDIT_SOURCES.values() for c in categories]
+    return (title_principals.where(F.col("category").isin(*every_category))
+            .select(label.alias("credit_table"), "tconst", "nconst"))
+
+
+def labelled_crew_pairs(title_crew: DataFrame) -> DataFrame:
+    """``(credit_table, tconst, nconst)`` raw text from both crew lists, in one scan."""
+    lists = [F.struct(F.lit(table).alias("credit_table"), F.col(column).alias("listed"))
+             for table, (_, column) in CREDIT_SOURCES.items() if column is not None]
+    return (title_crew.select("tconst", F.explode(F.array(*lists)).alias("l"))
+            .where(F.col("l.listed").isNotNull() & (F.col("l.listed") != F.lit(MISSING)))
+            .select(F.col("l.credit_table").alias("credit_table"), "tconst",
+                    F.explode(F.split("l.listed", ",", -1)).alias("nconst")))
+
+
+def labelled_credit_pairs(title_crew: DataFrame, title_principals: DataFrame) -> DataFrame:
+    """Raw text pairs of all four credit tables, repeats kept: one scan of each source
+    instead of one per credit table."""
+    return labelled_crew_pairs(title_crew).unionByName(labelled_principal_pairs(title_principals))
+
+
+def parse_credit_pairs(pairs: DataFrame) -> DataFrame:
+    """Labelled raw pairs with both ids parsed; pairs whose ids do not parse are dropped."""
+    parsed = pairs.select("credit_table", parse_prefixed_id("tconst", "tt").alias("tconst"),
+                          parse_prefixed_id("nconst", "nm").alias("nconst"))
+    return parsed.where(F.col("tconst").isNotNull() & F.col("nconst").isNotNull())
+
+
+def all_credit_candidates(title_crew: DataFrame, title_principals: DataFrame) -> DataFrame:
+    """Distinct parsed ``(credit_table, tconst, nconst)`` of all credit tables, before the key filter."""
+    return parse_credit_pairs(labelled_credit_pairs(title_crew, title_principals)).distinct()
+
+
 def keep_known(pairs: DataFrame, title_keys: DataFrame, person_keys: DataFrame) -> DataFrame:
-    """Pairs whose title and person both exist (two semi joins)."""
+    """Pairs whose title and person both exist (two semi joins); other columns are kept."""
     return (pairs.join(title_keys.select("tconst"), "tconst", "left_semi")
             .join(person_keys.select("nconst"), "nconst", "left_semi")
-            .select("tconst", "nconst"))
+            .select(*pairs.columns))
 
 
 def orphan_pairs(pairs: DataFrame, title_keys: DataFrame, person_keys: DataFrame) -> DataFrame:
     """Pairs whose title or person is missing, with which parent is missing."""
     no_title = pairs.join(title_keys.select("tconst"), "tconst", "left_anti").select(
-        "tconst", "nconst", F.lit("title").alias("parent_table"))
+        *pairs.columns, F.lit("title").alias("parent_table"))
     no_person = pairs.join(person_keys.select("nconst"), "nconst", "left_anti").select(
-        "tconst", "nconst", F.lit("person").alias("parent_table"))
+        *pairs.columns, F.lit("person").alias("parent_table"))
     return no_title.unionByName(no_person)

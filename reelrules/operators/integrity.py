@@ -17,8 +17,8 @@ from reelrules.functions.parse import (
     is_decimal_text, null_if_missing, parse_int, parse_rating, rating_fits,
 )
 from reelrules.operators.cleaning import (
-    CREDIT_SOURCES, credit_candidates, genre_pieces, is_standard_genre, kept_titles,
-    raw_credit_pairs, rating_rows, repaired_titles,
+    CREDIT_SOURCES, all_credit_candidates, genre_pieces, is_standard_genre, kept_titles,
+    labelled_credit_pairs, rating_rows, repaired_titles,
 )
 
 
@@ -147,27 +147,21 @@ def foreign_key_violations(title_rows_df: DataFrame, person_keys: DataFrame,
             F.lit("has_genre").alias("child_table"), "tconst", F.lit("genre").alias("parent_table"),
             F.col("genreName").alias("value")),
     ]
-    for table in CREDIT_SOURCES:
-        pairs = credit_candidates(title_crew, title_principals, table)
-        frames.append(pairs.join(title_keys, "tconst", "left_anti").select(
-            F.lit(table).alias("child_table"), "tconst", F.lit("title").alias("parent_table"),
-            F.col("tconst").cast("string").alias("value")))
-        frames.append(pairs.join(person_keys.select("nconst"), "nconst", "left_anti").select(
-            F.lit(table).alias("child_table"), "tconst", F.lit("person").alias("parent_table"),
-            F.col("nconst").cast("string").alias("value")))
+    pairs = all_credit_candidates(title_crew, title_principals)
+    frames.append(pairs.join(title_keys, "tconst", "left_anti").select(
+        F.col("credit_table").alias("child_table"), "tconst", F.lit("title").alias("parent_table"),
+        F.col("tconst").cast("string").alias("value")))
+    frames.append(pairs.join(person_keys.select("nconst"), "nconst", "left_anti").select(
+        F.col("credit_table").alias("child_table"), "tconst", F.lit("person").alias("parent_table"),
+        F.col("nconst").cast("string").alias("value")))
     return _union_all(frames).distinct()
 
 
 def duplicate_credit_pairs(title_crew: DataFrame, title_principals: DataFrame) -> DataFrame:
     """Raw ``(tconst, nconst)`` text pairs given two or more times for one credit table."""
-    frames = [
-        raw_credit_pairs(title_crew, title_principals, table)
-        .groupBy("tconst", "nconst").agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-        .select(F.lit(table).alias("credit_table"), "tconst", "nconst", "copies")
-        for table in CREDIT_SOURCES
-    ]
-    return _union_all(frames)
+    return (labelled_credit_pairs(title_crew, title_principals)
+            .groupBy("credit_table", "tconst", "nconst").agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") > 1))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -92,9 +92,8 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         raw.title_ratings.distinct().select(F.lit("rating").alias("table_name")),
         pieces.select(F.lit("has_genre").alias("table_name")),
     ]
-    for t in CREDIT_TABLES:
-        pairs = cleaning.raw_credit_pairs(raw.title_crew, raw.title_principals, t).distinct()
-        frames.append(pairs.select(F.lit(t).alias("table_name")))
+    pairs = cleaning.labelled_credit_pairs(raw.title_crew, raw.title_principals).distinct()
+    frames.append(pairs.select(F.col("credit_table").alias("table_name")))
     rows_in = frames[0]
     for f in frames[1:]:
         rows_in = rows_in.unionByName(f)

@@ -9,42 +9,24 @@ go to their own partitions.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrules.functions.parse import MISSING, parse_prefixed_id
-from reelrules.operators.cleaning import CREDIT_SOURCES
+from reelrules.operators.cleaning import (
+    labelled_crew_pairs, labelled_principal_pairs, parse_credit_pairs,
+)
 from reelrules.streaming.common import read_batches, run_available, stream_table, write_batch
 
 CREDIT_SCHEMA = "credit_table string, tconst int, nconst int"
 
 
 def label_principals(principals: DataFrame) -> DataFrame:
-    """``(credit_table, tconst, nconst)`` for principal rows of the four credit categories."""
-    table = F.lit(None).cast("string")
-    for name, (categories, _) in reversed(list(CREDIT_SOURCES.items())):
-        table = F.when(F.col("category").isin(*categories), F.lit(name)).otherwise(table)
-    return (principals.select(table.alias("credit_table"),
-                              parse_prefixed_id("tconst", "tt").alias("tconst"),
-                              parse_prefixed_id("nconst", "nm").alias("nconst"))
-            .where("credit_table IS NOT NULL AND tconst IS NOT NULL AND nconst IS NOT NULL"))
+    """``(credit_table, tconst, nconst)`` with parsed ids for principal rows of the four tables."""
+    return parse_credit_pairs(labelled_principal_pairs(principals))
 
 
 def crew_credits(crew: DataFrame) -> DataFrame:
-    frames = []
-    for name, (_, column) in CREDIT_SOURCES.items():
-        if column is None:
-            continue
-        listed = F.col(column)
-        pieces = crew.where(listed.isNotNull() & (listed != F.lit(MISSING))).select(
-            "tconst", F.explode(F.split(listed, ",", -1)).alias("person"))
-        frames.append(pieces.select(
-            F.lit(name).alias("credit_table"), parse_prefixed_id("tconst", "tt").alias("tconst"),
-            parse_prefixed_id("person", "nm").alias("nconst")))
-    return reduce(lambda a, b: a.unionByName(b), frames).where(
-        "tconst IS NOT NULL AND nconst IS NOT NULL").distinct()
+    return parse_credit_pairs(labelled_crew_pairs(crew)).distinct()
 
 
 def start_credit_stream(spark: SparkSession, feed_folder: str, crew: DataFrame, titles: DataFrame,
