@@ -76,3 +76,18 @@ def daily_update_counts(updates: DataFrame) -> DataFrame:
     rows = updates.distinct().withColumn("day", F.to_date(utc))
     return rows.groupBy("day").agg(F.count(F.lit(1)).alias("updates"),
                                    F.count_distinct("tconst").alias("titles"))
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def update_lateness(updates: DataFrame) -> DataFrame:
+    """Per UTC day of arrival: distinct rows, rows arriving over a day after ``updated_at``,
+    and the largest delay in microseconds."""
+    rows = updates.distinct()
+    delay = F.unix_micros("received_at") - F.unix_micros("updated_at")
+    day = F.to_date(F.to_utc_timestamp("received_at", F.current_timezone()))
+    return rows.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("updates"),
+        F.count(F.when(delay > F.lit(DAY_MICROS), 1)).alias("late_updates"),
+        F.max(delay).alias("max_delay_micros"))

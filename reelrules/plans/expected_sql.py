@@ -505,3 +505,8 @@ QUERIES["orphan_credits"] = CATALOG + """
         WHERE tconst NOT IN (SELECT tconst FROM title_t)
       UNION ALL SELECT tbl, tconst, nconst, 'person' FROM credit_parsed
         WHERE nconst NOT IN (SELECT nconst FROM person_t)"""
+QUERIES["rating_update_lateness"] = """
+      SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS updates,
+             count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(updated_at) > 86400000000) AS late_updates,
+             max(epoch_us(received_at) - epoch_us(updated_at)) AS max_delay_micros
+      FROM (SELECT DISTINCT * FROM rating_updates) GROUP BY 1"""

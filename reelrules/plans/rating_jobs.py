@@ -37,3 +37,9 @@ def ignored_rating_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     cat = loaded_tables(spark, source_dir)
     ignored = upsert.ignored_updates(table(spark, source_dir, "rating_updates"), cat["title"])
     return ignored.select("raw_tconst", "tconst", "numVotes", "updated_at")
+
+
+def rating_update_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late the feed runs: per arrival day, rows arriving over a day after they were
+    computed and the largest delay, to size how long a stream must accept late rows."""
+    return upsert.update_lateness(table(spark, source_dir, "rating_updates"))
