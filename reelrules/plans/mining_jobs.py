@@ -306,6 +306,7 @@ def approx_distinct_people_per_genre(spark: SparkSession, source_dir: str, rsd:
     for t in ("acts_in", "directs", "writes", "produces"):
         part = cat[t].select("tconst", "nconst")
         credits = part if credits is None else credits.unionByName(part)
-    pairs = cat["has_genre"].join(credits, "tconst")
+    # A left join keeps genres whose titles credit nobody (estimate 0).
+    pairs = cat["has_genre"].join(credits, "tconst", "left")
     return pairs.groupBy("genreName").agg(
         F.approx_count_distinct("nconst", rsd).cast("double").alias("people_estimate"))

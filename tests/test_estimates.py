@@ -7,8 +7,8 @@ from reelrules.plans import expected_sql, mining_jobs
 def test_distinct_people_per_genre_within_five_percent(spark, data_root):
     source = f"{data_root}/odd"
     exact = dict(duckdb_connection(source).sql(expected_sql.CATALOG + """,
-        people AS (SELECT DISTINCT h.genreName, c.nconst FROM has_genre_p h JOIN credit_p c USING (tconst))
-        SELECT genreName, count(*) FROM people GROUP BY genreName""").fetchall())
+        people AS (SELECT DISTINCT h.genreName, c.nconst FROM has_genre_p h LEFT JOIN credit_p c USING (tconst))
+        SELECT genreName, count(nconst) FROM people GROUP BY genreName""").fetchall())
     got = {r.genreName: r.people_estimate for r in mining_jobs.approx_distinct_people_per_genre(spark, source).collect()}
     assert got.keys() == exact.keys()
     for genre, n in exact.items():
@@ -27,3 +27,16 @@ def test_director_name_frequency_band(spark, data_root):
             assert name not in got
     for name, estimate in got.items():
         assert abs(estimate - exact[name]) <= 0.01 * exact[name]
+
+
+def test_genre_without_credited_people_is_listed_with_zero(spark, monkeypatch):
+    from reelrules.operators.catalog import Catalog
+    # Made-up catalogue for the test: one title with a credit, one genre whose only title has none.
+    has_genre = spark.createDataFrame([(1, "Drama"), (2, "News")], "tconst int, genreName string")
+    credit = spark.createDataFrame([(1, 7)], "tconst int, nconst int")
+    empty = spark.createDataFrame([], "tconst int, nconst int")
+    tables = {"has_genre": has_genre, "acts_in": credit, "directs": empty, "writes": empty, "produces": empty}
+    monkeypatch.setattr(mining_jobs, "purged_tables", lambda spark, source_dir: Catalog(tables, {}))
+    got = {r.genreName: r.people_estimate
+           for r in mining_jobs.approx_distinct_people_per_genre(spark, "unused").collect()}
+    assert got == {"Drama": 1.0, "News": 0.0}
