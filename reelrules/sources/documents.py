@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reelrules.sources.tables import literal_table
 
@@ -90,29 +91,42 @@ def export_json(docs: DataFrame, path: str) -> None:
     docs.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
+STAGED = -1  # progress marker: the input has been staged by chunk
+
+
 def resumable_load(docs: DataFrame, collection: str, progress: str, chunks: int = 16,
-                   chunks_per_step: int = 4, stop_after: int | None = None) -> int:
+                   chunks_per_step: int = 4, stop_after: int | None = None,
+                   staging: str | None = None) -> int:
     """Load ``docs`` into ``collection`` chunk by chunk, recording finished chunks in ``progress``.
 
-    Documents go to chunk ``pmod(xxhash64(_id), chunks)``. A rerun skips chunks already
-    recorded; a chunk that was being written when the load stopped is overwritten whole.
-    ``stop_after`` (steps) simulates a stop. Returns the number of steps run.
+    Documents go to chunk ``pmod(xxhash64(_id), chunks)``. The input is computed and staged
+    once, partitioned by chunk (under ``staging``, default next to ``progress``); each step
+    then reads only its chunks' partitions. A rerun skips chunks already recorded; a chunk
+    that was being written when the load stopped is overwritten whole. ``stop_after``
+    (steps) simulates a stop. Returns the number of steps run.
     """
     spark = docs.sparkSession
+    staging = staging or f"{progress.rstrip('/')}_staging"
     try:
         done = {r[0] for r in spark.read.parquet(progress).select("chunk").distinct().collect()}
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         done = set()
+    if STAGED not in done:
+        (docs.withColumn("chunk", F.pmod(F.xxhash64("_id"), F.lit(chunks)).cast("int"))
+         .write.mode("overwrite").partitionBy("chunk").parquet(staging))
+        literal_table(spark, [(STAGED,)], "chunk int").write.mode("append").parquet(progress)
     todo = [c for c in range(chunks) if c not in done]
-    keyed = docs.withColumn("chunk", F.pmod(F.xxhash64("_id"), F.lit(chunks)).cast("int"))
+    # An explicit schema lets an empty staging (no input rows, no files) read as empty.
+    schema = StructType([*docs.schema.fields, StructField("chunk", IntegerType())])
+    staged = spark.read.schema(schema).parquet(staging)
     steps = 0
     for start in range(0, len(todo), chunks_per_step):
         if stop_after is not None and steps >= stop_after:
             break
         wave = todo[start:start + chunks_per_step]
-        (keyed.where(F.col("chunk").isin(wave)).write.mode("overwrite")
+        (staged.where(F.col("chunk").isin(wave)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("chunk").parquet(collection))
         literal_table(spark, [(c,) for c in wave], "chunk int").write.mode("append").parquet(progress)
         steps += 1

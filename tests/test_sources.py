@@ -82,3 +82,10 @@ def test_raw_tab_separated_extract_reads_exactly(spark, tmp_path):
                     ("nm0000002", "NA", "\\N", "\\N", "actor", "\\N"),
                     ("nm0000003", '"Quote', "\\N", "\\N", "actor", "\\N"),
                     ("nm0000004", "Short line", "\\N", "\\N", "actor", None)]
+
+
+def test_resumable_load_of_nothing(spark, tmp_path):
+    docs = spark.range(0).select(F.col("id").alias("_id"))
+    coll, progress = str(tmp_path / "coll"), str(tmp_path / "progress")
+    assert resumable_load(docs, coll, progress, chunks=4, chunks_per_step=2) == 2
+    assert resumable_load(docs, coll, progress, chunks=4, chunks_per_step=2) == 0
