@@ -138,7 +138,8 @@ def build_tables(spark: SparkSession, raw: RawCatalog, out: str, verify: bool =
         "_quarantine": lambda: write_quarantine(stage, out),
     })
     children: dict[str, Callable[[], DataFrame]] = {
-        "rating": lambda: _write(ratings.where(F.size("reasons") == 0).select(RATING_COLUMNS), paths["rating"]),
+        "rating": lambda: _write(ratings.where(F.size("reasons") == 0).select(RATING_COLUMNS),
+                                 paths["rating"]),
         "has_genre": lambda: _write(build_has_genre(kept), paths["has_genre"]),
         "_rating_quarantine": lambda: rating_quarantine_rows(ratings).write.mode("overwrite")
         .parquet(f"{out}/_quarantine/rating"),

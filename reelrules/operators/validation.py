@@ -83,7 +83,8 @@ def validate_person_documents(docs: DataFrame) -> DataFrame:
 
 def validate_rating_documents(docs: DataFrame) -> DataFrame:
     """Broken rules of rating documents: all fields required, rating in [0, 10], votes >= 0."""
-    frames = [docs.where(F.col(f).isNull()).select("_id", F.lit(f).alias("field"), F.lit("required").alias("rule"))
+    frames = [docs.where(F.col(f).isNull())
+              .select("_id", F.lit(f).alias("field"), F.lit("required").alias("rule"))
               for f in ("_id", "averageRating", "numVotes")]
     frames.append(docs.where((F.col("averageRating") < 0) | (F.col("averageRating") > 10))
                   .select("_id", F.lit("averageRating").alias("field"), F.lit("range").alias("rule")))

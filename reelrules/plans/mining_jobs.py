@@ -250,7 +250,8 @@ def document_genre_baskets(docs: DataFrame) -> DataFrame:
     """One basket per document with a non-empty genres array: its distinct non-null genres."""
     return (docs.where(F.size("genres") > 0)
             .select(F.col("_id").alias("basket"),
-                    F.array_sort(F.array_distinct(F.filter("genres", lambda g: g.isNotNull()))).alias("items")))
+                    F.array_sort(F.array_distinct(F.filter("genres", lambda g: g.isNotNull())))
+                    .alias("items")))
 
 
 def genre_rules_documents(spark: SparkSession, source_dir: str) -> DataFrame:

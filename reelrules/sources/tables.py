@@ -26,7 +26,8 @@ class VersionedTable:
         out = []
         for status in fs.listStatus(hpath):
             name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if name.startswith("v=") and fs.exists(marker):
                 out.append(int(name[2:]))
         return sorted(out)
 

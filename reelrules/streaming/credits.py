@@ -37,7 +37,8 @@ def start_credit_stream(spark: SparkSession, feed_folder: str, crew: DataFrame,
     def known(df: DataFrame) -> DataFrame:
         return df.join(title_keys, "tconst", "left_semi").join(person_keys, "nconst", "left_semi")
 
-    known(crew_pairs).select("credit_table", "tconst", "nconst").write.mode("overwrite").parquet(f"{out}/crew")
+    known(crew_pairs).select("credit_table", "tconst", "nconst") \
+        .write.mode("overwrite").parquet(f"{out}/crew")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.join(crew_pairs, ["credit_table", "tconst", "nconst"], "left_anti")
@@ -46,7 +47,8 @@ def start_credit_stream(spark: SparkSession, feed_folder: str, crew: DataFrame,
                              ["credit_table", "tconst", "nconst"], "left_anti")
         write_batch(orphans.select("credit_table", "tconst", "nconst"), f"{out}/orphans", batch_id)
 
-    stream = stream_table(spark, feed_folder, "title_principals", max_files_per_trigger=max_files_per_trigger)
+    stream = stream_table(spark, feed_folder, "title_principals",
+                          max_files_per_trigger=max_files_per_trigger)
     deduped = label_principals(stream).dropDuplicates(["credit_table", "tconst", "nconst"])
     return run_available(deduped.writeStream.foreachBatch(apply), f"{out}/checkpoint")
 
