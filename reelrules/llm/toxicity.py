@@ -8,8 +8,9 @@ Its forward-backward marginals give the offending offsets; the largest one is th
 
 from __future__ import annotations
 
+import itertools
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from reelrules.llm.labels import held_out, labelled_sample
-from reelrules.llm.text import Words, id_and_text, slices, words
+from reelrules.llm.text import Words, id_and_text, mix, slices, words
 
 # Words are letters, apostrophes and bytes beyond ASCII, so punctuation doesn't hide them.
 BETWEEN = np.ones(256, bool)
@@ -102,7 +103,7 @@ def offences(found: Words, toxic: np.ndarray, least: int = 3, evidence: float =
     text = np.repeat(np.arange(len(toxic)), np.diff(found.first))
     h = found.hashes
     around = np.append(h[1:], np.uint64(0)) * np.uint64(3) + np.append(np.uint64(0), h[:-1]) * np.uint64(5)
-    _, once = np.unique(np.stack([h, around]), axis=1, return_index=True)
+    _, once = np.unique(mix(h + mix(around)), return_index=True)
     names, index = np.unique(h[once], return_inverse=True)
     bad = np.bincount(index, toxic[text[once]], len(names))
     total = np.bincount(index, minlength=len(names))
@@ -112,11 +113,25 @@ def offences(found: Words, toxic: np.ndarray, least: int = 3, evidence: float =
     return names[(bad >= least) & (share > 0.8) & (ratio > evidence)]
 
 
+def hashed_words(texts: Iterable[bytes], at_once: int = 1 << 21) -> Words:
+    """The words of many texts, without their places, found a few megabytes at a time."""
+    hashes, counts, held, size = [], [np.zeros(1, np.int64)], [], 0
+    for text in itertools.chain(texts, [None]):
+        if held and (text is None or size > at_once):
+            found = words(np.frombuffer(b"".join(held), np.uint8), np.cumsum([0, *map(len, held)]), lower=True, between=BETWEEN)
+            hashes.append(found.hashes)
+            counts.append(np.diff(found.first))
+            held, size = [], 0
+        if text is not None:
+            held.append(text)
+            size += len(text)
+    none = np.zeros(0, np.int64)
+    return Words(none, none, np.concatenate([none.astype(np.uint64), *hashes]), np.cumsum(np.concatenate(counts)))
+
+
 def train(texts: list[bytes], labels: list[int], steps: int = 150) -> Chain:
     """Label the tokens of the texts, then fit the chain by gradient ascent on its log-likelihood."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    offsets = np.cumsum([0, *map(len, texts)])
-    found, toxic = words(data, offsets, lower=True, between=BETWEEN), np.array(labels, float)
+    found, toxic = hashed_words(texts), np.array(labels, float)
     bad = offences(found, toxic)
     text = np.repeat(np.arange(len(texts)), np.diff(found.first))
     truth = np.isin(found.hashes, bad) & (toxic[text] > 0)
@@ -129,7 +144,7 @@ def train(texts: list[bytes], labels: list[int], steps: int = 150) -> Chain:
     rows = np.flatnonzero(hit)[:4000]
     rows = np.sort(np.concatenate([rows, np.flatnonzero(~hit)[:len(rows) + 50]]))
     span = (rows[:, None] * CHAIN + np.arange(CHAIN)).ravel()
-    part = Words(found.starts[span], found.ends[span], found.hashes[span], np.arange(0, len(span) + 1, CHAIN))
+    part = Words(span, span, found.hashes[span], np.arange(0, len(span) + 1, CHAIN))
     y = truth[span].reshape(-1, CHAIN).astype(float)
     wanted = np.array([[((1 - y[:, :-1]) * (1 - y[:, 1:])).sum(), ((1 - y[:, :-1]) * y[:, 1:]).sum()],
                        [(y[:, :-1] * (1 - y[:, 1:])).sum(), (y[:, :-1] * y[:, 1:]).sum()]])
