@@ -97,20 +97,21 @@ def token_scores(model: Chain, found: Words) -> np.ndarray:
 def offences(found: Words, toxic: np.ndarray, least: int = 3, evidence: float = 12.0) -> np.ndarray:
     """Hashes of the words that tell toxic texts from others.
 
-    A word counts once for each pair of neighbours, so repeated texts don't make their words suspicious.
+    A word counts once for each word before it, and once for each word after it, and must pass on both counts:
+    copies of a text, and copies with small edits, don't make their words suspicious.
     ``evidence`` is the log-likelihood ratio that the word's share of toxic uses must reach.
     """
-    text = np.repeat(np.arange(len(toxic)), np.diff(found.first))
-    h = found.hashes
-    around = np.append(h[1:], np.uint64(0)) * np.uint64(3) + np.append(np.uint64(0), h[:-1]) * np.uint64(5)
-    _, once = np.unique(mix(h + mix(around)), return_index=True)
-    names, index = np.unique(h[once], return_inverse=True)
-    bad = np.bincount(index, toxic[text[once]], len(names))
-    total = np.bincount(index, minlength=len(names))
-    base = np.clip(bad.sum() / max(1, total.sum()), 1e-6, 1 - 1e-6)
-    share = np.clip(bad / total, 1e-9, 1 - 1e-9)
-    ratio = bad * np.log(share / base) + (total - bad) * np.log((1 - share) / (1 - base))
-    return names[(bad >= least) & (share > 0.8) & (ratio > evidence)]
+    bad_use = toxic[np.repeat(np.arange(len(toxic)), np.diff(found.first))]
+    h, passed = found.hashes, []
+    for neighbour in (np.roll(h, 1), np.roll(h, -1)):
+        _, once = np.unique(mix(h + mix(neighbour)), return_index=True)
+        names, index = np.unique(h[once], return_inverse=True)
+        bad, total = np.bincount(index, bad_use[once], len(names)), np.bincount(index, minlength=len(names))
+        base = np.clip(bad.sum() / max(1, total.sum()), 1e-6, 1 - 1e-6)
+        share = np.clip(bad / total, 1e-9, 1 - 1e-9)
+        ratio = bad * np.log(share / base) + (total - bad) * np.log((1 - share) / (1 - base))
+        passed.append(names[(bad >= least) & (share > 0.9) & (ratio > evidence)])
+    return np.intersect1d(*passed)
 
 
 def hashed_words(texts: Iterable[bytes], at_once: int = 1 << 21) -> Words:
