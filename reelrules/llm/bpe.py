@@ -26,7 +26,7 @@ from reelrules.llm.text import id_and_text, slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded words that a worker remembers before it starts afresh.
-MEMORY = 600_000
+MEMORY = 350_000
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -231,7 +231,7 @@ def encode_decode(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(lines.value, pattern)
         for batch in batches:
-            for piece in slices(batch, "text", 16 << 20):
+            for piece in slices(batch, "text", 8 << 20):
                 part = batch.slice(piece.rows.start, len(piece))
                 ids = encoder.encode(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
