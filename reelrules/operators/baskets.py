@@ -8,11 +8,14 @@ third of all titles is counted with partial aggregation and joined with skew spl
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrules.session import shared_dir
+
 log = logging.getLogger(__name__)
 
 
@@ -57,14 +60,17 @@ def prune_once(baskets: DataFrame, basket: str, min_count: int, items: str = "it
     """One pass: drop items in fewer than ``min_count`` baskets, then small baskets.
 
     Items are not recounted afterwards, so a kept item may end up in fewer than
-    ``min_count`` of the kept baskets.
+    ``min_count`` of the kept baskets. The frequent items are checkpointed before the join:
+    adaptive execution can split an item that fills many baskets only if the other side isn't
+    an aggregate of the same stage.
     """
-    keep = frequent_items(baskets, basket, min_count, items)
+    shared_dir(baskets.sparkSession)  # sets the checkpoint folder
+    keep = frequent_items(baskets, basket, min_count, items).checkpoint()
     return keep_items(baskets, basket, keep, items, min_size=min_size)
 
 
 def prune_to_fixpoint(baskets: DataFrame, basket: str, min_count: int, checkpoint_dir: str,
-                      items: str = "items", min_size: int = 2, max_passes: int = 1000
+                      items: str = "items", min_size: int = 2
                       ) -> tuple[DataFrame, list[tuple[int, int]]]:
     """Repeat :func:`prune_once`, recounting each time, until a pass changes nothing.
 
@@ -78,7 +84,7 @@ def prune_to_fixpoint(baskets: DataFrame, basket: str, min_count: int, checkpoin
     current = baskets
     size = current.select(F.coalesce(F.sum(F.size(items)), F.lit(0))).first()[0]
     history: list[tuple[int, int]] = []
-    for step in range(1, max_passes + 1):
+    for step in itertools.count(1):  # every pass but the last removes something
         path = f"{checkpoint_dir}/pass-{step}"
         prune_once(current, basket, min_count, items, min_size).write.mode("overwrite").parquet(path)
         pruned = spark.read.parquet(path)
@@ -89,7 +95,6 @@ def prune_to_fixpoint(baskets: DataFrame, basket: str, min_count: int, checkpoin
         if new_size == size:
             return pruned, history
         current, size = pruned, new_size
-    raise RuntimeError(f"pruning did not settle within {max_passes} passes")
 
 
 def one_hot(baskets: DataFrame, vocabulary: list, items: str = "items", out: str = "flags") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelrules.operators.cleaning import (
     CREDIT_SOURCES, PERSON_COLUMNS, RATING_COLUMNS, TITLE_COLUMNS, TITLE_TABLE_COLUMNS,
-    all_credit_candidates, build_has_genre, genre_table, keep_known, orphan_pairs, person_rows,
+    all_credit_candidates, build_has_genre, genre_table, keep_known, orphan_pairs, person_rows, PERSON_RAW_COLUMNS,
     rating_quarantine_rows, rating_rows, title_rows,
 )
 from reelrules.operators.integrity import table_violations
@@ -113,7 +113,7 @@ def write_quarantine(stage: dict[str, DataFrame], out: str) -> None:
                 F.explode("reasons").alias("reason")).write.mode("overwrite").parquet(
         f"{out}/_quarantine/title")
     people = stage["person_rows"].where(F.size("reasons") > 0)
-    people.select(F.col("raw_nconst").alias("nconst"), F.explode("reasons").alias("reason")) \
+    people.select(*[F.col(f"raw_{c}").alias(c) for c in PERSON_RAW_COLUMNS], F.explode("reasons").alias("reason")) \
         .write.mode("overwrite").parquet(f"{out}/_quarantine/person")
 
 
@@ -164,9 +164,11 @@ def build_tables(spark: SparkSession, raw: RawCatalog, out: str, verify: bool =
 def verify_catalog(catalog: Catalog) -> None:
     """Raise :class:`ConstraintError` if any table breaks a key or constraint (one job)."""
     checks = [table_violations(t, catalog[t], catalog.tables) for t in TABLES]
-    sample = reduce(lambda a, b: a.unionByName(b), checks).limit(5).collect()
-    if sample:
-        raise ConstraintError(str([tuple(r) for r in sample]))
+    # One row for each table and broken rule.
+    broken = (reduce(lambda a, b: a.unionByName(b), checks).groupBy("table_name", "rule")
+              .agg(F.count(F.lit(1)).alias("rows"), F.min("key").alias("first_key")).collect())
+    if broken:
+        raise ConstraintError(str([tuple(r) for r in broken]))
 
 
 def purge_adult_titles(catalog: Catalog, out: str) -> Catalog:

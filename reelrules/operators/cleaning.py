@@ -51,8 +51,7 @@ def with_key_variants(rows: DataFrame, key: Column | str, out: str = "variants")
     """Add the number of distinct rows sharing ``key``.
 
     ``rows`` must already be distinct. The count is a map-side combined aggregate joined back
-    on the key, so a key holding a large share of the rows is split by the skew-join handling
-    instead of landing in one task.
+    on the key. As the rows are distinct, only a key carried by many different rows is large.
     """
     keyed = rows.withColumn("_variant_key", F.col(key) if isinstance(key, str) else key)
     counts = keyed.groupBy("_variant_key").agg(F.count(F.lit(1)).alias(out))
@@ -189,6 +188,9 @@ def repaired_titles(title_basics: DataFrame) -> DataFrame:
 PERSON_COLUMNS = ["nconst", "primaryName", "birthYear", "deathYear"]
 
 
+PERSON_RAW_COLUMNS = ["nconst", "primaryName", "birthYear", "deathYear", "primaryProfession", "knownForTitles"]
+
+
 def person_rows(name_basics: DataFrame) -> DataFrame:
     """Distinct raw people rows with typed values and rejection reasons."""
     raw = name_basics.distinct()
@@ -196,7 +198,7 @@ def person_rows(name_basics: DataFrame) -> DataFrame:
     birth, death = null_if_missing(F.col("birthYear")), null_if_missing(F.col("deathYear"))
     nconst = parse_prefixed_id(F.col("nconst"), "nm")
     typed = raw.select(
-        F.col("nconst").alias("raw_nconst"),
+        *[F.col(c).alias(f"raw_{c}") for c in PERSON_RAW_COLUMNS],
         nconst.alias("nconst"),
         name.alias("primaryName"),
         parse_int(birth).alias("birthYear"),
@@ -220,12 +222,6 @@ def clean_person(name_basics: DataFrame) -> DataFrame:
     return person_rows(name_basics).where(F.size("reasons") == 0).select(PERSON_COLUMNS)
 
 
-def person_quarantine(name_basics: DataFrame) -> DataFrame:
-    rows = person_rows(name_basics).where(F.size("reasons") > 0)
-    return rows.select(F.col("raw_nconst").alias("nconst"), "primaryName",
-                       F.explode("reasons").alias("reason"))
-
-
 # ---------------------------------------------------------------------------------------------
 # Ratings
 

@@ -8,24 +8,23 @@ Itemsets come from Spark MLlib's parallel FP-growth, with two corrections:
 * output items are sorted, and counts are kept as integers.
 
 Rules are generated here rather than by MLlib, which only emits single-item consequents:
-every frequent set of size k is split by the ``2^k - 2`` bit masks into antecedent and
-consequent, and both sides are joined back to the itemsets for their counts. Subsets of
-a frequent set are frequent, so the joins lose nothing.
+consequents grow item by item while the confidence holds, and both sides are joined back to
+the itemsets for their counts. Subsets of a frequent set are frequent, so the joins lose
+nothing.
 """
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Above this many items a single itemset would split into more than a million rules.
-MAX_RULE_ITEMS = 20
-
+from reelrules.session import shared_dir
 
 def exact_min_count(min_support: float, n: int) -> int:
     """``ceil(min_support * n)`` in exact arithmetic (never below 1)."""
@@ -67,30 +66,39 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, items: str = "item
     )
 
 
-def association_rules(itemsets: DataFrame, n: int, min_confidence: float,
-                      max_items: int = MAX_RULE_ITEMS) -> DataFrame:
+def association_rules(itemsets: DataFrame, n: int, min_confidence: float) -> DataFrame:
     """Every split of a frequent set into non-empty antecedent and consequent.
 
     Keeps rules with ``f(A+C) / f(A) >= min_confidence`` (exact, inclusive) and reports
     ``support = f(A+C)/N``, ``confidence = f(A+C)/f(A)`` and
-    ``lift = f(A+C)*N / (f(A)*f(C))``. Fails rather than truncating when an itemset has
-    more than ``max_items`` items.
+    ``lift = f(A+C)*N / (f(A)*f(C))``.
+
+    Consequents grow by one item a level. Moving an item from the antecedent to the
+    consequent never raises the confidence, so only rules that reach it are extended, and
+    sets of any size are split without listing their subsets.
     """
-    largest = itemsets.select(F.max(F.size("items"))).first()[0] or 0
-    if largest > max_items:
-        raise ValueError(f"an itemset has {largest} items; rule generation is limited to {max_items}")
     conf = Fraction(str(min_confidence))
-    splits = (itemsets.where(F.size("items") >= 2)
-              .withColumn("mask", F.explode(F.expr("sequence(1L, shiftleft(1L, size(items)) - 2L)")))
-              .select(
-                  F.expr("filter(items, (x, i) -> bit_get(mask, i) = 1)").alias("antecedents"),
-                  F.expr("filter(items, (x, i) -> bit_get(mask, i) = 0)").alias("consequents"),
-                  F.col("freq")))
     counts_a = itemsets.select(F.col("items").alias("antecedents"), F.col("freq").alias("freq_a"))
     counts_c = itemsets.select(F.col("items").alias("consequents"), F.col("freq").alias("freq_c"))
-    rules = (splits.join(counts_a, "antecedents")
-             .where(F.col("freq") * F.lit(conf.denominator) >= F.col("freq_a") * F.lit(conf.numerator))
-             .join(counts_c, "consequents"))
+    shared_dir(itemsets.sparkSession)  # where the levels are checkpointed
+    level = (itemsets.where(F.size("items") >= 2)
+             .select("items", "freq", F.explode("items").alias("item"))
+             .select("items", "freq", F.array("item").alias("consequents")))
+    levels = []
+    while True:
+        level = (level.withColumn("antecedents", F.array_except("items", "consequents"))
+                 .join(counts_a, "antecedents")
+                 .where(F.col("freq") * F.lit(conf.denominator) >= F.col("freq_a") * F.lit(conf.numerator))
+                 .checkpoint())
+        levels.append(level)
+        if level.isEmpty():
+            break
+        # Items are sorted: adding only later ones makes each consequent once.
+        level = (level.where(F.size("antecedents") > 1)
+                 .select("items", "freq", "consequents",
+                         F.explode(F.expr("filter(antecedents, x -> x > element_at(consequents, -1))")).alias("item"))
+                 .select("items", "freq", F.array_append("consequents", F.col("item")).alias("consequents")))
+    rules = reduce(DataFrame.unionByName, levels).join(counts_c, "consequents")
     return rules.select(
         "antecedents", "consequents",
         (F.col("freq") / F.lit(n)).alias("support"),

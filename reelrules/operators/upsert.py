@@ -25,23 +25,28 @@ def parse_updates(updates: DataFrame) -> DataFrame:
     usable = (tconst.isNotNull() & rating.isNotNull() & (rating >= 0) & (rating <= 10)
               & votes.isNotNull() & (votes >= 0) & F.col("updated_at").isNotNull())
     return updates.select(
-        F.col("tconst").alias("raw_tconst"), tconst.alias("tconst"),
+        F.col("tconst").alias("raw_tconst"), F.col("averageRating").alias("raw_averageRating"),
+        F.col("numVotes").alias("raw_numVotes"), tconst.alias("tconst"),
         F.when(usable, rating.cast("decimal(3,1)")).alias("averageRating"),
         votes.alias("numVotes"), "updated_at", F.coalesce(usable, F.lit(False)).alias("usable"))
 
 
-def usable_updates(updates: DataFrame, title_keys: DataFrame) -> DataFrame:
-    """Updates with valid values for titles that exist."""
-    parsed = parse_updates(updates).where("usable")
-    return parsed.join(title_keys.select("tconst"), "tconst", "left_semi").select("tconst", *UPDATE_ORDER)
+def winning_updates(updates: DataFrame, title_keys: DataFrame) -> DataFrame:
+    """The latest valid update of each title that exists.
+
+    The maximum comes first: it is combined before the shuffle, so the join with the titles
+    gets one row a title, however many updates a title has.
+    """
+    winners = latest_updates(parse_updates(updates).where("usable"))
+    return winners.join(title_keys.select("tconst"), "tconst", "left_semi")
 
 
 def ignored_updates(updates: DataFrame, title_keys: DataFrame) -> DataFrame:
-    """Updates the merge ignores: unparseable, out of range, or for an unknown title."""
+    """Updates the merge ignores, as they came, with the reason: ``bad_value`` or ``unknown_title``."""
     parsed = parse_updates(updates)
-    known = parsed.join(title_keys.select("tconst"), "tconst", "left_semi")
-    return (parsed.where(~F.col("usable"))
-            .unionByName(parsed.where("usable").join(known.select("tconst"), "tconst", "left_anti")))
+    unknown = parsed.where("usable").join(title_keys.select("tconst"), "tconst", "left_anti")
+    return (parsed.where(~F.col("usable")).withColumn("reason", F.lit("bad_value"))
+            .unionByName(unknown.withColumn("reason", F.lit("unknown_title"))))
 
 
 def latest_updates(usable: DataFrame) -> DataFrame:
@@ -66,7 +71,7 @@ def merge_ratings(base: DataFrame, winners: DataFrame) -> DataFrame:
 
 def upsert_ratings(base: DataFrame, updates: DataFrame, title_keys: DataFrame) -> DataFrame:
     """The rating table after merging the raw ``updates`` feed."""
-    return merge_ratings(base, latest_updates(usable_updates(updates, title_keys)))
+    return merge_ratings(base, winning_updates(updates, title_keys))
 
 
 def daily_update_counts(updates: DataFrame) -> DataFrame:

@@ -9,16 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrules.operators.catalog import Catalog, load_catalog
 from reelrules.session import new_run_dir, shared_dir
-from reelrules.sources.raw import RawCatalog, read_table
+from reelrules.sources.raw import RAW_COLUMNS, RawCatalog, read_table
 
 _lock = threading.Lock()
-_loaded: dict[tuple[str, str], tuple[Catalog, Catalog]] = {}
+_loaded: dict[tuple, tuple[Catalog, Catalog]] = {}
 
 
 def source_key(source_dir: str) -> str:
     return source_dir if "://" in source_dir else os.path.abspath(source_dir)
 
 
+def fingerprint(spark: SparkSession, source_dir: str) -> tuple:
+    """Size, file count and time of change of each raw table, to notice changed input."""
+    found = []
+    for name in RAW_COLUMNS:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{source_dir}/{name}.parquet")
+        system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        summary = system.getContentSummary(path)
+        found.append((name, summary.getLength(), summary.getFileCount(), system.getFileStatus(path).getModificationTime()))
+    return tuple(found)
+
+
 def raw_catalog(spark: SparkSession, source_dir: str) -> RawCatalog:
     return RawCatalog.read(spark, source_dir)
 
@@ -31,9 +42,10 @@ def catalog(spark: SparkSession, source_dir: str) -> tuple[Catalog, Catalog]:
     """The catalogue loaded from ``source_dir``: ``(before purge, after purge)``.
 
     The load (build, verify, write, purge) runs once per source folder and shared folder
-    in this process; later jobs read the written tables.
+    in this process; later jobs read the written tables. Changed input is loaded anew.
     """
-    key = (source_key(source_dir), shared_dir(spark), spark.sparkContext.applicationId)
+    key = (source_key(source_dir), shared_dir(spark), spark.sparkContext.applicationId,
+           fingerprint(spark, source_dir))
     with _lock:
         if key not in _loaded:
             out = new_run_dir(spark, "catalog")

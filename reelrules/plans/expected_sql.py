@@ -97,6 +97,7 @@ title_t AS (SELECT tconst, titleType, primaryTitle, originalTitle, isAdult, star
 p_raw AS (SELECT DISTINCT * FROM name_basics),
 p_typed AS (
   SELECT nconst AS raw_nconst, {_nm('nconst')} AS nconst, nullif(primaryName, '\\N') AS primaryName,
+         primaryName AS raw_name, birthYear AS raw_birth, deathYear AS raw_death, primaryProfession, knownForTitles,
          nullif(birthYear, '\\N') AS by_text, nullif(deathYear, '\\N') AS dy_text
   FROM p_raw),
 p_parsed AS (SELECT *, {_int('by_text')} AS birthYear, {_int('dy_text')} AS deathYear,
@@ -158,7 +159,7 @@ def _name_baskets(tbl: str) -> str:
             f"WHERE tbl = '{tbl}' AND primaryName IS NOT NULL GROUP BY tconst")
 
 
-def _pruned(baskets: str, min_count: int = 500, min_size: int = 2) -> str:
+def _pruned(baskets: str, min_count: int | str = 500, min_size: int = 2) -> str:
     return f"""
   b_in AS ({baskets}),
   b_long AS (SELECT basket, unnest(items) AS item FROM b_in),
@@ -205,8 +206,8 @@ _GENRE_BASKETS = ("SELECT tconst AS basket, list_sort(list(DISTINCT genreName))
 _GENRE_MINING = CATALOG + _mining(f"b AS ({_GENRE_BASKETS})", "0.01", "0.5")
 
 
-def _people_mining(tbl: str) -> str:
-    return CATALOG + _mining(_pruned(_name_baskets(tbl)).lstrip().rstrip(), "0.001", "0.3")
+def _people_mining(tbl: str, min_count: int | str = 500) -> str:
+    return CATALOG + _mining(_pruned(_name_baskets(tbl), min_count).lstrip().rstrip(), "0.001", "0.3")
 
 
 def _ranked_rules(mining: str, k: int = 10) -> str:
@@ -380,6 +381,9 @@ QUERIES: dict[str, str] = {
     "top_genre_rules": _ranked_rules(_GENRE_MINING),
     "director_itemsets": _people_mining("directs") + "SELECT items, freq, support FROM itemsets",
     "producer_itemsets": _people_mining("produces") + "SELECT items, freq, support FROM itemsets",
+    "director_rules_at_scale": _people_mining(
+        "directs", "greatest(2, CAST(ceil((SELECT count(*) FROM b_in) / 1000.0) AS BIGINT))")
+    + "SELECT antecedents, consequents, support, confidence, lift FROM rules",
     "director_rules_relational": _people_mining("directs") + "SELECT antecedents, consequents, support, confidence, lift FROM rules",
     "top_director_rules": _ranked_rules(_people_mining("directs")),
     "producer_rules_relational": _people_mining("produces") + "SELECT antecedents, consequents, support, confidence, lift FROM rules",
@@ -480,7 +484,8 @@ QUERIES["director_rules_documents"] = _doc_people_mining("directors", 2) + _RULE
 QUERIES["director_rules_documents_none_names"] = _doc_people_mining("directors", 2, null_name="None") + _RULE_COLUMNS
 QUERIES["producer_rules_documents"] = _doc_people_mining("producers", 1, drop_empty=True) + _RULE_COLUMNS
 
-QUERIES["person_quarantine"] = CATALOG + """SELECT raw_nconst AS nconst, reason FROM p_flags,
+QUERIES["person_quarantine"] = CATALOG + """SELECT raw_nconst AS nconst, raw_name AS primaryName, raw_birth AS birthYear, raw_death AS deathYear,
+      primaryProfession, knownForTitles, reason FROM p_flags,
       (VALUES ('bad_type'), ('too_long'), ('repeated_key')) r(reason)
       WHERE (reason = 'bad_type' AND f_bad) OR (reason = 'too_long' AND f_long)
          OR (reason = 'repeated_key' AND f_repeated)"""
@@ -495,11 +500,13 @@ QUERIES["rating_quarantine"] = CATALOG + """,
       WHERE (reason = 'bad_type' AND f_type) OR (reason = 'out_of_range' AND f_range)
          OR (reason = 'repeated_key' AND f_repeated) OR (reason = 'orphan' AND f_orphan)"""
 QUERIES["ignored_rating_updates"] = CATALOG + f""",
-      u AS (SELECT tconst AS raw_tconst, {_tt('tconst')} AS tconst, {_rating("nullif(averageRating, '\\N')")} AS rating,
-                   {_int("nullif(numVotes, '\\N')")} AS numVotes, updated_at FROM rating_updates)
-      SELECT raw_tconst, tconst, numVotes, updated_at FROM u
-      WHERE NOT coalesce(tconst IS NOT NULL AND rating BETWEEN 0 AND 10 AND numVotes >= 0 AND updated_at IS NOT NULL, false)
-         OR tconst NOT IN (SELECT tconst FROM title_t)"""
+      u AS (SELECT tconst AS raw_tconst, averageRating AS raw_averageRating, numVotes AS raw_numVotes, {_tt('tconst')} AS tconst, {_rating("nullif(averageRating, '\\N')")} AS rating,
+                   {_int("nullif(numVotes, '\\N')")} AS numVotes, updated_at FROM rating_updates),
+      v AS (SELECT *, coalesce(tconst IS NOT NULL AND rating BETWEEN 0 AND 10 AND numVotes >= 0
+                               AND updated_at IS NOT NULL, false) AS usable FROM u)
+      SELECT raw_tconst, raw_averageRating, raw_numVotes, updated_at,
+             CASE WHEN usable THEN 'unknown_title' ELSE 'bad_value' END AS reason FROM v
+      WHERE NOT usable OR tconst NOT IN (SELECT tconst FROM title_t)"""
 QUERIES["orphan_credits"] = CATALOG + """
       SELECT tbl AS credit_table, tconst, nconst, 'title' AS parent_table FROM credit_parsed
         WHERE tconst NOT IN (SELECT tconst FROM title_t)

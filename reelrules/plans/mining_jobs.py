@@ -26,9 +26,6 @@ log = logging.getLogger(__name__)
 # Thresholds of the two workloads: genres, and people credited together.
 GENRE_SUPPORT, GENRE_CONFIDENCE = 0.01, 0.5
 PEOPLE_SUPPORT, PEOPLE_CONFIDENCE, PEOPLE_MIN_COUNT = 0.001, 0.3, 500
-# The genre vocabulary is drawn from the 28 standard names; this bound guards the one-hot
-# encoding, which places the whole vocabulary in every row.
-MAX_VOCABULARY = 10_000
 
 
 @dataclass
@@ -59,6 +56,8 @@ def mine(spark: SparkSession, baskets: DataFrame, name: str, min_support: float,
         kept = before
     n = kept.count()
     stages.append(("baskets_mined", n))
+    if min_count is not None:
+        stages.append(("min_count", min_count))
     itemsets = mining.frequent_itemsets(kept, min_support, n=n, num_partitions=num_partitions)
     itemsets.write.parquet(f"{run}/itemsets")
     itemsets = spark.read.parquet(f"{run}/itemsets")
@@ -148,15 +147,13 @@ def prune_director_baskets_fixpoint(spark: SparkSession, source_dir: str,
 
 
 def genre_one_hot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Genre baskets as membership flags over the sorted genre vocabulary."""
+    """Genre baskets as membership flags over the sorted genre vocabulary (standard names only)."""
     baskets = genre_basket_set(spark, source_dir)
     run = new_run_dir(spark, "genre-one-hot")
     vocab_df = (baskets.select(F.explode("items").alias("genreName")).distinct()
                 .orderBy("genreName"))
     vocab_df.coalesce(1).write.parquet(f"{run}/vocabulary")
-    vocab = [r[0] for r in spark.read.parquet(f"{run}/vocabulary").limit(MAX_VOCABULARY + 1).collect()]
-    if len(vocab) > MAX_VOCABULARY:
-        raise ValueError(f"genre vocabulary exceeds {MAX_VOCABULARY} names")
+    vocab = [r[0] for r in spark.read.parquet(f"{run}/vocabulary").collect()]
     vocab.sort(key=lambda s: s.encode("utf-8"))
     return bk.one_hot(_title_baskets(baskets), vocab)
 
@@ -169,10 +166,11 @@ def _genre_run(spark: SparkSession, source_dir: str) -> MiningRun:
                 GENRE_CONFIDENCE)
 
 
-def _people_run(spark: SparkSession, source_dir: str, credit_table: str, by_id: bool = False) -> MiningRun:
+def _people_run(spark: SparkSession, source_dir: str, credit_table: str, min_count: int,
+                by_id: bool = False) -> MiningRun:
     baskets = (credit_id_baskets if by_id else credit_name_baskets)(spark, source_dir, credit_table)
     return mine(spark, baskets, f"{credit_table}-rules", PEOPLE_SUPPORT, PEOPLE_CONFIDENCE,
-                PEOPLE_MIN_COUNT)
+                min_count)
 
 
 def genre_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,44 +193,66 @@ def top_genre_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return mining.top_rules(_genre_run(spark, source_dir).rules)
 
 
-def director_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+def director_itemsets(spark: SparkSession, source_dir: str,
+                      min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
     """Frequent co-director name sets after pruning."""
-    return _people_run(spark, source_dir, "directs").itemsets
+    return _people_run(spark, source_dir, "directs", min_count).itemsets
 
 
-def producer_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+def producer_itemsets(spark: SparkSession, source_dir: str,
+                      min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
     """Frequent co-producer name sets after pruning."""
-    return _people_run(spark, source_dir, "produces").itemsets
+    return _people_run(spark, source_dir, "produces", min_count).itemsets
 
 
-def director_rules_relational(spark: SparkSession, source_dir: str) -> DataFrame:
+def director_rules_relational(spark: SparkSession, source_dir: str,
+                              min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
     """Co-director rules by name."""
-    return _people_run(spark, source_dir, "directs").rules
+    return _people_run(spark, source_dir, "directs", min_count).rules
 
 
-def top_director_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_director_rules(spark: SparkSession, source_dir: str,
+                       min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
     """The ten strongest co-director rules."""
-    return mining.top_rules(_people_run(spark, source_dir, "directs").rules)
+    return mining.top_rules(_people_run(spark, source_dir, "directs", min_count).rules)
 
 
-def producer_rules_relational(spark: SparkSession, source_dir: str) -> DataFrame:
+def producer_rules_relational(spark: SparkSession, source_dir: str,
+                              min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
     """Co-producer rules by name."""
-    return _people_run(spark, source_dir, "produces").rules
+    return _people_run(spark, source_dir, "produces", min_count).rules
 
 
-def writer_rules_relational(spark: SparkSession, source_dir: str) -> DataFrame:
+def writer_rules_relational(spark: SparkSession, source_dir: str,
+                            min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
     """Co-writer rules by name."""
-    return _people_run(spark, source_dir, "writes").rules
+    return _people_run(spark, source_dir, "writes", min_count).rules
 
 
-def actor_rules_relational(spark: SparkSession, source_dir: str) -> DataFrame:
+def actor_rules_relational(spark: SparkSession, source_dir: str,
+                           min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
     """Co-cast rules by name."""
-    return _people_run(spark, source_dir, "acts_in").rules
+    return _people_run(spark, source_dir, "acts_in", min_count).rules
 
 
-def director_rules_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
+def director_rules_by_id(spark: SparkSession, source_dir: str,
+                         min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
     """Co-director rules by person id, so namesakes stay apart."""
-    return _people_run(spark, source_dir, "directs", by_id=True).rules
+    return _people_run(spark, source_dir, "directs", min_count, by_id=True).rules
+
+
+def director_rules_at_scale(spark: SparkSession, source_dir: str, min_count: int | None = None,
+                            min_support: float = PEOPLE_SUPPORT,
+                            min_confidence: float = PEOPLE_CONFIDENCE) -> DataFrame:
+    """Co-director rules with a name threshold that grows with the catalogue.
+
+    ``min_count`` is by default a thousandth of the director baskets, rounded up, and at least 2,
+    so that small catalogues give rules too.
+    """
+    baskets = _written(spark, credit_name_baskets(spark, source_dir, "directs"), "director-baskets")
+    if min_count is None:
+        min_count = max(2, -(-baskets.count() // 1000))
+    return mine(spark, baskets, "directs-rules-at-scale", min_support, min_confidence, min_count).rules
 
 
 # ---------------------------------------------------------------------------------------------
@@ -260,25 +280,28 @@ def genre_rules_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return mine(spark, baskets, "genre-rules-docs", GENRE_SUPPORT, GENRE_CONFIDENCE).rules
 
 
-def director_rules_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+def director_rules_documents(spark: SparkSession, source_dir: str,
+                             min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
     """Co-director rules from documents; only titles with two or more names are baskets."""
     baskets = _doc_baskets(spark, source_dir, "directors", min_names=2)
     return mine(spark, baskets, "director-rules-docs", PEOPLE_SUPPORT, PEOPLE_CONFIDENCE,
-                PEOPLE_MIN_COUNT).rules
+                min_count).rules
 
 
-def director_rules_documents_none_names(spark: SparkSession, source_dir: str) -> DataFrame:
+def director_rules_documents_none_names(spark: SparkSession, source_dir: str,
+                                        min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
     """Co-director rules from documents, mining a lost name as the person ``None``."""
     baskets = _doc_baskets(spark, source_dir, "directors", null_name="None", min_names=2)
     return mine(spark, baskets, "director-rules-docs-none", PEOPLE_SUPPORT, PEOPLE_CONFIDENCE,
-                PEOPLE_MIN_COUNT).rules
+                min_count).rules
 
 
-def producer_rules_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+def producer_rules_documents(spark: SparkSession, source_dir: str,
+                             min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
     """Co-producer rules from documents, dropping unknown ids and null or empty names."""
     baskets = _doc_baskets(spark, source_dir, "producers", drop_empty=True, min_names=1)
     return mine(spark, baskets, "producer-rules-docs", PEOPLE_SUPPORT, PEOPLE_CONFIDENCE,
-                PEOPLE_MIN_COUNT).rules
+                min_count).rules
 
 
 # ---------------------------------------------------------------------------------------------

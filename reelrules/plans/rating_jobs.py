@@ -33,10 +33,10 @@ def daily_rating_update_counts(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def ignored_rating_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Feed rows the upsert ignores: unparseable or out-of-range values, or unknown titles."""
+    """Feed rows the upsert ignores: their raw values and whether a value is bad or the title unknown."""
     cat = loaded_tables(spark, source_dir)
     ignored = upsert.ignored_updates(table(spark, source_dir, "rating_updates"), cat["title"])
-    return ignored.select("raw_tconst", "tconst", "numVotes", "updated_at")
+    return ignored.select("raw_tconst", "raw_averageRating", "raw_numVotes", "updated_at", "reason")
 
 
 def rating_update_lateness(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def input_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
-def size_shuffles(spark: SparkSession, source_dir: str, max_partitions: int = 65536) -> int:
+def size_shuffles(spark: SparkSession, source_dir: str) -> int:
     """Set the number of shuffle partitions from the size of the input.
 
     Aims at ``TARGET_PARTITION_BYTES`` per partition for the largest shuffle (estimated
@@ -87,7 +87,7 @@ def size_shuffles(spark: SparkSession, source_dir: str, max_partitions: int = 65
     """
     estimate = input_bytes(spark, source_dir) * SHUFFLE_EXPANSION
     floor = 2 * spark.sparkContext.defaultParallelism
-    partitions = max(floor, min(max_partitions, -(-estimate // TARGET_PARTITION_BYTES)))
+    partitions = max(floor, -(-estimate // TARGET_PARTITION_BYTES))
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
     return partitions

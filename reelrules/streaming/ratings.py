@@ -22,7 +22,7 @@ def start_rating_stream(spark: SparkSession, feed_folder: str, base: DataFrame,
     title_keys = titles.select("tconst")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        winners = upsert.latest_updates(upsert.usable_updates(batch, title_keys))
+        winners = upsert.winning_updates(batch, title_keys)
         write_batch(winners.select("tconst", *upsert.UPDATE_ORDER), f"{out}/changes", batch_id)
         write_batch(upsert.ignored_updates(batch, title_keys), f"{out}/ignored", batch_id)
 

@@ -14,7 +14,7 @@ NAMES = [("nm0000001", "Ann", "1950", N), ("nm0000002", "Bob", N, N), ("nm000000
          ("nm0000004", "NA", "1970", "2020")]
 TITLES = [
     ("tt0000001", "movie", "Alpha", "Alpha", "0", "1999", N, "90", "Drama,Comedy"),
-    ("tt0000002", "short", "Beta", "Bêta", "0", "1892", N, "5", "Animation,Short"),
+    ("tt0000002", "video", "Beta", "Bêta", "0", "1987", N, "41", "Music,Documentary"),
     ("tt0000003", "movie", "Gamma", "Gamma", "1", "2001", N, N, "Adult"),
     ("tt0000004", "tvSeries", '"Delta', '"Delta', "0", "2010", "2012", "30", N),
 ]
@@ -74,13 +74,13 @@ def test_title_documents(loaded):
     got = {r["_id"]: (r.genres, r.actors, r.directors, r.producers, r.writers) for r in docs.collect()}
     assert got == {
         1: (["Comedy", "Drama"], [4], [1, 2], [], [3]),
-        2: (["Animation", "Short"], [], [], [2], []),
+        2: (["Documentary", "Music"], [], [], [2], []),
         4: ([], [], [], [], [2, 4]),
     }
 
 
 def test_fused_row_is_repaired(spark):
-    fused = [("tt0000002", "short", "Beta\tBêta", "0", "1892", N, "5", "Animation,Short", None),
+    fused = [("tt0000002", "video", "Beta\tBêta", "0", "1987", N, "41", "Music,Documentary", None),
              ("tt0000004", "tvSeries", '"Delta', '"Delta', "0", "2010", "2012", "30", None)]
     rows = repair_fused_titles(_text(spark, fused, RAW_COLUMNS["title_basics"])).collect()
     by_key = {r.tconst: r for r in rows}

@@ -144,3 +144,12 @@ def test_document_genre_rules_equal_relational_rules(spark, data_root):
     relational = mining_jobs.genre_rules_relational(spark, source)
     assert from_docs.count() > 0
     assert from_docs.exceptAll(relational).count() == 0 and relational.exceptAll(from_docs).count() == 0
+
+
+def test_a_very_large_itemset_gives_its_rules(spark):
+    """One set of 21 items, its subsets of 20 and the single items: the rules with one item on the right."""
+    items = [f"i{n:02d}" for n in range(21)]
+    sets = [items] + [[x for x in items if x != y] for y in items] + [[x] for x in items]
+    table = spark.createDataFrame([(x, 5, 0.5) for x in sets], "items array<string>, freq long, support double")
+    rules = association_rules(table, 10, 0.5).collect()
+    assert {r.consequents[0] for r in rules if len(r.antecedents) == 20} == set(items)
