@@ -77,10 +77,23 @@ def _tokenizer(data: bytes):
     if (found := _tokenizers.get(key := hash(data))) is None:
         tokenizer = Tokenizer.from_str(data.decode())
         tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        found = _tokenizers[key] = (tokenizer, {})
+        sizes = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.int64)
+        for token, number in tokenizer.get_vocab().items():
+            sizes[number] = len(token)  # byte-level tokens spell each byte as one character
+        found = _tokenizers[key] = (tokenizer, sizes, {})
     return found
 
 
+def encode_apart(tokenizer, sizes: np.ndarray, words: list[str], width: int) -> list[bytes]:
+    """The ids of each word. One call encodes them all; the tokens' byte counts tell where each word ends."""
+    if not words:
+        return []
+    ids = np.array(tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids, np.int64)
+    ends = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([len(x.encode()) for x in words]), "right")
+    data, ends = ids.astype(f"<u{width}").tobytes(), (ends * width).tolist()
+    return [data[start:end] for start, end in zip([0, *ends[:-1]], ends)]
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
                   doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode every text, append ``end_id`` and write record files and their index to ``folder``.
@@ -92,15 +105,14 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     definition = docs.sparkSession.sparkContext.broadcast(_read(tokenizer_path))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _tokenizer(definition.value)
+        tokenizer, sizes_of, known = _tokenizer(definition.value)
         width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
 
         def learn(words: set[str]) -> None:
             if len(known) + len(words) > 600_000:
                 known.clear()
             order = list(words)
-            for word, found in zip(order, tokenizer.encode_batch(order, add_special_tokens=False)):
-                known[word] = np.array(found.ids, f"<u{width}").tobytes()
+            known.update(zip(order, encode_apart(tokenizer, sizes_of, order, width)))
 
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}.records"
