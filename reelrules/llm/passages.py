@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelrules.llm.repeats import Anchors, by_document, dealt, find_repeats, groups, joined, marked, run_spans
+from reelrules.llm.repeats import Anchors, dealt, find_repeats, groups, joined, marked, run_spans
 from reelrules.llm.text import Slice, Spans, words
 
 PERIOD = 7
@@ -52,14 +52,14 @@ def remove_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         key = Spans(found.hashes)(at, at + length)
         return {"key": key, "owner": owner, "windows": key, "starts": (at - found.first[owner]).astype(np.int32)}
 
-    def compare(table: pa.Table) -> pa.Table:
+    def compare(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids, tags = dealt(table)
         key, start = joined(table["windows"], "u8"), joined(table["starts"], "i4")
         order = np.lexsort((ids, key))
         runs = groups(key[order])
         again = order[ids[order] > np.repeat(ids[order[runs[:-1]]], np.diff(runs))]
         pairs = np.stack([start[again], np.ones(len(again), np.int32)], 1).astype("i4").view("i8")[:, 0]
-        return by_document(ids[again], tags[again], runs=pairs)
+        return ids[again], tags[again], pairs
 
     def cut(part: Slice, first: np.ndarray, last: np.ndarray, runs: pa.Array) -> list[pa.Array]:
         found = words(part.data, part.offsets)

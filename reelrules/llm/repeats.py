@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from reelrules.llm.staging import written
-from reelrules.llm.text import Slice, slices
+from reelrules.llm.text import Slice, mix, slices
 
 # Ids that are null sort last; such documents cover no other one of their kind.
 LAST = 2**63 - 1
@@ -86,12 +86,32 @@ def dealt(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(joined(table["ids"], "i8"), counts), np.repeat(joined(table["tags"], "i4"), counts)
 
 
-def by_document(ids: np.ndarray, tags: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row a document that holds its entries' values."""
-    order = np.lexsort((tags, ids))
-    ids, tags = ids[order], tags[order]
-    cuts = groups(ids, tags)
-    return pa.table({"id": ids[cuts[:-1]], "tag": tags[cuts[:-1]], **{k: binaries(x[order], cuts) for k, x in columns.items()}})
+def by_document(sent: DataFrame, compare: Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]],
+                kind: str, parts: int) -> DataFrame:
+    """Compare each part, then gather the findings: one row a document (``id``, ``tag``, ``found``).
+
+    ``compare`` gives the document id, tag and value (of the numpy type ``kind``) of each finding. They travel
+    packed, one row for each part and group of documents: a row for each part and document would make a
+    document's rows grow with the number of parts.
+    """
+    def find(table: pa.Table) -> pa.Table:
+        ids, tags, values = compare(table)
+        order = np.lexsort((tags, ids))
+        ids, tags = ids[order], tags[order]
+        cuts = groups(ids, tags)
+        owner = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+        group = (mix(ids.astype(np.uint64) ^ tags.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        return pa.Table.from_batches([deal(group, owner, ids[cuts[:-1]], tags[cuts[:-1]], {"found": values[order]})])
+
+    def gather(table: pa.Table) -> pa.Table:
+        ids, tags = dealt(table)
+        order = np.lexsort((tags, ids))
+        ids, tags = ids[order], tags[order]
+        cuts = groups(ids, tags)
+        return pa.table({"id": ids[cuts[:-1]], "tag": tags[cuts[:-1]], "found": binaries(joined(table["found"], kind)[order], cuts)})
+
+    found = sent.groupBy("part").applyInArrow(find, f"{_ENTRY}, found binary")
+    return found.groupBy("part").applyInArrow(gather, "id long, tag int, found binary")
 
 
 def keyed(docs: DataFrame, doc_id: str, text: str, carry: list[str]) -> DataFrame:
@@ -102,7 +122,7 @@ def keyed(docs: DataFrame, doc_id: str, text: str, carry: list[str]) -> DataFram
 
 
 def settle(docs: DataFrame, anchors: Callable[[Slice], Anchors], parts: int) -> DataFrame:
-    """Step 1: ``id``, ``tag`` and lists of anchor numbers that are ``covered`` or ``contested``."""
+    """Step 1: ``id``, ``tag`` and ``hits``, the numbers of anchors that are covered or contested."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
@@ -123,7 +143,7 @@ def settle(docs: DataFrame, anchors: Callable[[Slice], Anchors], parts: int) ->
                 stretch[repeat] = 0
                 yield deal(part, found.owner, ids, tags, {"entries": entry, "stretches": stretch})
 
-    def compare(table: pa.Table) -> pa.Table:
+    def compare(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids, tags = dealt(table)
         entry, stretch = joined(table["entries"], "u8"), joined(table["stretches"], "u4")
         key, number = entry & _KEY, (entry & ~_KEY).astype(np.int32)
@@ -142,11 +162,10 @@ def settle(docs: DataFrame, anchors: Callable[[Slice], Anchors], parts: int) ->
             low, high = (np.repeat(f.reduceat(ids[rest], runs[:-1]), np.diff(runs)) for f in (np.minimum, np.maximum))
             contested[rest] = low < high
         keep = covered | contested
-        return by_document(ids[keep], tags[keep], hits=number[keep] * 2 + contested[keep])
+        return ids[keep], tags[keep], number[keep] * 2 + contested[keep]
 
     sent = docs.mapInArrow(send, f"{_ENTRY}, entries binary, stretches binary")
-    hits = sent.groupBy("part").applyInArrow(compare, "id long, tag int, hits binary")
-    return hits.groupBy("id", "tag").agg(F.collect_list("hits").alias("hits"))
+    return by_document(sent, compare, "i4", parts).withColumnRenamed("found", "hits")
 
 
 def split_hits(hits: pa.Array, anchors: Anchors, rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,8 +173,8 @@ def split_hits(hits: pa.Array, anchors: Anchors, rows: int) -> tuple[np.ndarray,
     start = np.searchsorted(anchors.owner, np.arange(rows))
     covered, contested = np.zeros(len(anchors.owner), bool), np.zeros(len(anchors.owner), bool)
     for i, found in enumerate(hits):
-        if found.is_valid and len(found):
-            codes = np.frombuffer(b"".join(found.as_py()), "i4")
+        if found.is_valid:
+            codes = np.frombuffer(found.as_buffer(), "i4")
             covered[start[i] + codes[codes % 2 == 0] // 2] = True
             contested[start[i] + codes[codes % 2 == 1] // 2] = True
     return covered, contested
@@ -171,13 +190,13 @@ def marked(length: int, first: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 def find_repeats(docs: DataFrame, doc_id: str, text: str, anchors: Callable[[Slice], Anchors], length: int,
                  send: Callable[[Slice, Anchors], dict[str, np.ndarray]], send_fields: str,
-                 compare: Callable[[pa.Table], pa.Table], cut: Callable[[Slice, np.ndarray, np.ndarray], list[pa.Array]],
+                 compare: Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]], cut: Callable[[Slice, np.ndarray, np.ndarray], list[pa.Array]],
                  cut_fields: str, carry: list[str]) -> DataFrame:
     """Run both steps and hand every text with its repeated windows to ``cut``.
 
     ``send`` gives the part, owner and columns of the contested anchors' windows; ``compare`` gets those of a
-    part and returns runs of repeated windows as ``id``, ``tag``, ``runs`` (pairs of start and number, counted
-    from the document's first unit). ``cut`` gets a slice, and the first unit and end of each repeat. The
+    part and returns the document id, tag and bounds of runs of repeated windows (start, counted from the
+    document's first unit, and number, as one 64-bit value). ``cut`` gets a slice, and the first unit and end of each repeat. The
     columns named in ``carry`` come along unchanged.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -200,8 +219,7 @@ def find_repeats(docs: DataFrame, doc_id: str, text: str, anchors: Callable[[Sli
                     yield deal(part, columns.pop("owner"), ids, tags, columns)
 
     runs = found.select("id", "tag", "text", "hits", "rest").mapInArrow(windows, f"{_ENTRY}, {send_fields}")
-    runs = runs.groupBy("part").applyInArrow(compare, "id long, tag int, runs binary")
-    runs = runs.groupBy("id", "tag").agg(F.collect_list("runs").alias("runs"))
+    runs = by_document(runs, compare, "i8", parts).withColumnRenamed("found", "runs")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,8 +244,8 @@ def run_spans(runs: pa.Array, begins: np.ndarray, length: int) -> tuple[np.ndarr
     """Bounds of the repeats in a ``runs`` column; ``begins`` has each document's first unit."""
     first, last = [], []
     for begin, found in zip(begins, runs):
-        if found.is_valid and len(found):
-            pairs = np.frombuffer(b"".join(found.as_py()), "i4").reshape(-1, 2).astype(np.int64)
+        if found.is_valid:
+            pairs = np.frombuffer(found.as_buffer(), "i4").reshape(-1, 2).astype(np.int64)
             first.append(begin + pairs[:, 0])
             last.append(first[-1] + pairs[:, 1] + length - 1)
     return (np.concatenate(first), np.concatenate(last)) if first else (np.zeros(0, np.int64),) * 2

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelrules.llm.repeats import Anchors, by_document, dealt, find_repeats, groups, joined, marked, run_spans
+from reelrules.llm.repeats import Anchors, dealt, find_repeats, groups, joined, marked, run_spans
 from reelrules.llm.text import Slice, Spans, byte_codes
 
 # Bytes of an anchor: the one with the smallest hash in each window.
@@ -124,7 +124,7 @@ def remove_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return {"key": some.key, "owner": some.owner, "bytes": padded.view(f"V{padded.shape[1]}")[:, 0],
                 "starts": (some.first - part.offsets[some.owner]).astype(np.int32), "sizes": (some.last - some.first + 1).astype(np.uint8)}
 
-    def compare(table: pa.Table) -> pa.Table:
+    def compare(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids, tags = dealt(table)
         start, size = joined(table["starts"], "i4"), joined(table["sizes"], "u1").astype(np.int64)
         stretch = np.repeat(np.arange(len(ids)), size)
@@ -140,7 +140,7 @@ def remove_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         runs = groups(stretch[found], found - np.arange(len(found)))
         heads = found[runs[:-1]]
         pairs = np.stack([start[stretch[heads]] + inner[heads], np.diff(runs)], 1).astype("i4").view("i8")[:, 0]
-        return by_document(ids[stretch[heads]], tags[stretch[heads]], runs=pairs)
+        return ids[stretch[heads]], tags[stretch[heads]], pairs
 
     def cut(part: Slice, first: np.ndarray, last: np.ndarray, runs: pa.Array) -> list[pa.Array]:
         more = run_spans(runs, part.offsets, length)
