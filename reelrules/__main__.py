@@ -12,11 +12,12 @@ import argparse
 import inspect
 
 from reelrules.plans import (
-    catalog_jobs, check_jobs, document_jobs, mining_jobs, rating_jobs, stream_jobs, tsv_jobs,
+    catalog_jobs, check_jobs, document_jobs, mining_jobs, people_jobs, rating_jobs, stream_jobs, tsv_jobs,
 )
 from reelrules.session import build_session, size_shuffles
 
-MODULES = [catalog_jobs, check_jobs, document_jobs, mining_jobs, rating_jobs, stream_jobs, tsv_jobs]
+MODULES = [catalog_jobs, check_jobs, document_jobs, mining_jobs, people_jobs, rating_jobs, stream_jobs,
+           tsv_jobs]
 
 
 def jobs() -> dict:

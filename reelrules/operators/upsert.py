@@ -9,7 +9,7 @@ updates never gathers them in one task).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrules.functions.parse import null_if_missing, parse_int, parse_prefixed_id, parse_rating
@@ -74,6 +74,33 @@ def upsert_ratings(base: DataFrame, updates: DataFrame, title_keys: DataFrame) -
     return merge_ratings(base, winning_updates(updates, title_keys))
 
 
+def rating_versions(base: DataFrame, updates: DataFrame, title_keys: DataFrame) -> DataFrame:
+    """Every rating a title has had, numbered in order, with the period in which it held.
+
+    Rows are numbered within each title and day first; the days of a title, at most one row
+    each, then give every day its offset. So the updates of a popular title are spread over
+    as many tasks as it has days.
+    """
+    usable = parse_updates(updates).where("usable")
+    latest = usable.groupBy("tconst", "updated_at").agg(F.max(F.struct("numVotes", "averageRating")).alias("w"))
+    latest = latest.join(title_keys.select("tconst"), "tconst", "left_semi").select(
+        "tconst", "w.averageRating", "w.numVotes", F.col("updated_at").alias("valid_from"),
+        F.floor(F.unix_micros("updated_at") / DAY_MICROS).alias("day"))
+    # The base row has no time of its own and comes before every update.
+    start = base.select("tconst", "averageRating", "numVotes", F.lit(None).cast("timestamp").alias("valid_from"),
+                        F.lit(-(2**62)).alias("day"))
+    rows = start.unionByName(latest)
+    by_day = Window.partitionBy("tconst").orderBy("day")
+    days = rows.groupBy("tconst", "day").agg(F.count(F.lit(1)).alias("n"), F.min("valid_from").alias("first"))
+    days = days.select("tconst", "day", (F.sum("n").over(by_day) - F.col("n")).alias("before"),
+                       F.lead("first").over(by_day).alias("next_day"))
+    within = Window.partitionBy("tconst", "day").orderBy("valid_from")
+    rows = rows.withColumn("place", F.row_number().over(within)).withColumn("next", F.lead("valid_from").over(within))
+    return rows.join(days, ["tconst", "day"]).select(
+        "tconst", (F.col("before") + F.col("place")).cast("int").alias("version"), "averageRating", "numVotes",
+        "valid_from", F.coalesce("next", "next_day").alias("valid_to"))
+
+
 def daily_update_counts(updates: DataFrame) -> DataFrame:
     """Per UTC day of ``updated_at``: distinct update rows and distinct titles."""
     # Shift the session-zone wall clock to UTC first, so the day does not depend on the session.

@@ -429,6 +429,39 @@ QUERIES: dict[str, str] = {
              CASE WHEN w.tconst IS NOT NULL THEN w.numVotes ELSE r.numVotes END AS numVotes,
              w.updated_at
       FROM rating_t r FULL OUTER JOIN win w ON r.tconst = w.tconst""",
+    "rating_history": CATALOG + f""",
+      u AS (SELECT {_tt('tconst')} AS tconst, {_rating("nullif(averageRating, '\\N')")} AS rating,
+                   {_int("nullif(numVotes, '\\N')")} AS votes, updated_at FROM rating_updates),
+      usable AS (SELECT tconst, CAST(rating AS DECIMAL(3,1)) AS averageRating, votes AS numVotes, updated_at FROM u
+                 WHERE tconst IN (SELECT tconst FROM title_t) AND rating BETWEEN 0 AND 10 AND votes >= 0
+                   AND updated_at IS NOT NULL),
+      kept AS (SELECT * FROM usable QUALIFY row_number() OVER (PARTITION BY tconst, updated_at
+                    ORDER BY numVotes DESC, averageRating DESC) = 1),
+      every AS (SELECT tconst, averageRating, numVotes, NULL::TIMESTAMPTZ AS valid_from FROM rating_t
+                UNION ALL SELECT tconst, averageRating, numVotes, updated_at FROM kept)
+      SELECT tconst, CAST(row_number() OVER w AS INTEGER) AS version, averageRating, numVotes, valid_from,
+             lead(valid_from) OVER w AS valid_to
+      FROM every WINDOW w AS (PARTITION BY tconst ORDER BY valid_from NULLS FIRST)""",
+    "person_careers": CATALOG + """,
+      on_title AS (SELECT DISTINCT nconst, tconst FROM credit_p),
+      roles AS (SELECT nconst, count(*) FILTER (WHERE tbl = 'acts_in') AS acted, count(*) FILTER (WHERE tbl = 'directs') AS directed,
+                       count(*) FILTER (WHERE tbl = 'writes') AS wrote, count(*) FILTER (WHERE tbl = 'produces') AS produced
+                FROM credit_p GROUP BY nconst)
+      SELECT o.nconst, any_value(p.primaryName) AS primaryName, any_value(acted) AS acted, any_value(directed) AS directed,
+             any_value(wrote) AS wrote, any_value(produced) AS produced, count(*) AS titles,
+             min(t.startYear) AS first_year, max(t.startYear) AS last_year,
+             CAST(sum(r.averageRating) AS DOUBLE) / count(r.averageRating) AS mean_rating
+      FROM on_title o JOIN title_p t USING (tconst) LEFT JOIN rating_p r USING (tconst)
+      JOIN person_t p ON p.nconst = o.nconst JOIN roles ON roles.nconst = o.nconst GROUP BY o.nconst""",
+    "closest_collaborators": CATALOG + """,
+      on_title AS (SELECT DISTINCT nconst, tconst FROM credit_p),
+      shared AS (SELECT a.nconst, b.nconst AS collaborator, count(*) AS shared_titles
+                 FROM on_title a JOIN on_title b ON a.tconst = b.tconst AND a.nconst <> b.nconst GROUP BY 1, 2)
+      SELECT nconst, CAST(row_number() OVER w AS INTEGER) AS rank, collaborator, shared_titles FROM shared
+      WINDOW w AS (PARTITION BY nconst ORDER BY shared_titles DESC, collaborator) QUALIFY row_number() OVER w <= 10""",
+    "suggest_missing_genres": _GENRE_MINING + """SELECT basket AS tconst, consequents[1] AS genreName, max(confidence) AS confidence
+      FROM b JOIN rules ON len(consequents) = 1 AND list_has_all(items, antecedents) AND NOT list_contains(items, consequents[1])
+      GROUP BY 1, 2""",
     "daily_rating_update_counts": """SELECT CAST(timezone('UTC', updated_at) AS DATE) AS day, count(*) AS updates,
       count(DISTINCT tconst) AS titles FROM (SELECT DISTINCT * FROM rating_updates) GROUP BY 1""",
 }

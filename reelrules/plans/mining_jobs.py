@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelrules.operators import baskets as bk
 from reelrules.operators import mining, nesting
+from reelrules.plans import document_jobs
 from reelrules.plans.common import purged_tables, table
 from reelrules.session import new_run_dir
 from reelrules.sources.tables import literal_table
@@ -188,6 +189,23 @@ def genre_rules_relational(spark: SparkSession, source_dir: str) -> DataFrame:
     return _genre_run(spark, source_dir).rules
 
 
+def suggest_missing_genres(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Genres that each title probably lacks, by the rules that suggest a single genre.
+
+    Rules are matched with the distinct genre sets, of which there are far fewer than titles.
+    """
+    run = _genre_run(spark, source_dir)
+    rules = run.rules.where(F.size("consequents") == 1).select(
+        "antecedents", F.col("consequents")[0].alias("genreName"), "confidence", F.explode("antecedents").alias("item"))
+    sets = run.baskets.select("items").distinct()
+    held = (sets.select("items", F.explode("items").alias("item")).join(rules, "item")
+            .groupBy("items", "antecedents", "genreName", "confidence").agg(F.count(F.lit(1)).alias("n"))
+            .where((F.col("n") == F.size("antecedents")) & ~F.array_contains("items", F.col("genreName"))))
+    best = _written(spark, held.groupBy("items", "genreName").agg(F.max("confidence").alias("confidence")),
+                    "genre-suggestions")
+    return run.baskets.join(best, "items").select(F.col("basket").alias("tconst"), "genreName", "confidence")
+
+
 def top_genre_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten strongest genre rules."""
     return mining.top_rules(_genre_run(spark, source_dir).rules)
@@ -258,14 +276,19 @@ def director_rules_at_scale(spark: SparkSession, source_dir: str, min_count: int
 # ---------------------------------------------------------------------------------------------
 # Rules from the document export
 
-def _doc_baskets(spark: SparkSession, source_dir: str, field: str, null_name: str | None = None,
-                 drop_empty: bool = False, min_names: int = 1) -> DataFrame:
-    names = nesting.resolve_names(table(spark, source_dir, "title_docs"), field,
-                                  table(spark, source_dir, "person_docs"), null_name, drop_empty)
+def document_name_baskets(titles: DataFrame, persons: DataFrame, field: str, null_name: str | None = None,
+                          drop_empty: bool = False, min_names: int = 1) -> DataFrame:
+    """One basket per title document with at least ``min_names`` names behind the ids in ``field``."""
+    names = nesting.resolve_names(titles, field, persons, null_name, drop_empty)
     return (names.where(F.size("names") >= min_names)
             .select(F.col("_id").alias("basket"), F.col("names").alias("items")))
 
 
+def _doc_baskets(spark: SparkSession, source_dir: str, field: str, **options) -> DataFrame:
+    return document_name_baskets(table(spark, source_dir, "title_docs"), table(spark, source_dir, "person_docs"),
+                                 field, **options)
+
+
 def document_genre_baskets(docs: DataFrame) -> DataFrame:
     """One basket per document with a non-empty genres array: its distinct non-null genres."""
     return (docs.where(F.size("genres") > 0)
@@ -304,6 +327,32 @@ def producer_rules_documents(spark: SparkSession, source_dir: str,
                 min_count).rules
 
 
+def mine_document_store(spark: SparkSession, source_dir: str,
+                        genres: tuple[int | None, float, float] = (None, GENRE_SUPPORT, GENRE_CONFIDENCE),
+                        directors: tuple[int | None, float, float] = (PEOPLE_MIN_COUNT, PEOPLE_SUPPORT, PEOPLE_CONFIDENCE),
+                        producers: tuple[int | None, float, float] = (PEOPLE_MIN_COUNT, PEOPLE_SUPPORT, PEOPLE_CONFIDENCE),
+                        ) -> DataFrame:
+    """Fill the document store from the catalogue, then mine the stored collections.
+
+    Each kind of rule takes its minimum basket count per name (None: no pruning), support and
+    confidence. Basket counts, the most frequent sets and the best rules are written as reports.
+    """
+    store = new_run_dir(spark, "document-store")
+    document_jobs.load_document_store(spark, source_dir, store)
+    titles, persons = (spark.read.parquet(f"{store}/{name}") for name in ("titles", "persons"))
+    kinds = {
+        "genres": (document_genre_baskets(titles), genres),
+        "directors": (document_name_baskets(titles, persons, "directors", min_names=2), directors),
+        "producers": (document_name_baskets(titles, persons, "producers", drop_empty=True), producers),
+    }
+    found = None
+    for kind, (baskets, (min_count, support, confidence)) in kinds.items():
+        rules = mine(spark, baskets, f"stored-{kind}-rules", support, confidence, min_count).rules
+        rules = rules.select(F.lit(kind).alias("kind"), "antecedents", "consequents", "support", "confidence", "lift")
+        found = rules if found is None else found.unionByName(rules)
+    return found
+
+
 # ---------------------------------------------------------------------------------------------
 # Estimates
 

@@ -27,6 +27,14 @@ def rating_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return ratings.read()
 
 
+def rating_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rating each title has had and when it held, so that ratings can be read as of any time."""
+    cat = loaded_tables(spark, source_dir)
+    path = f"{new_run_dir(spark, 'rating-history')}/data"
+    upsert.rating_versions(cat["rating"], table(spark, source_dir, "rating_updates"), cat["title"]).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def daily_rating_update_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct updates and titles per UTC day of the update time, late rows included."""
     return upsert.daily_update_counts(table(spark, source_dir, "rating_updates"))

@@ -4,11 +4,12 @@ import pytest
 
 from compare import compare, duckdb_connection
 from reelrules.plans import (
-    catalog_jobs, check_jobs, document_jobs, mining_jobs, rating_jobs, expected_sql, stream_jobs,
+    catalog_jobs, check_jobs, document_jobs, mining_jobs, people_jobs, rating_jobs, expected_sql, stream_jobs,
     tsv_jobs,
 )
 
-MODULES = [catalog_jobs, check_jobs, document_jobs, mining_jobs, rating_jobs, stream_jobs, tsv_jobs]
+MODULES = [catalog_jobs, check_jobs, document_jobs, mining_jobs, people_jobs, rating_jobs, stream_jobs,
+           tsv_jobs]
 
 
 def job(name):

@@ -10,6 +10,7 @@ import pytest
 
 from reelrules.operators import baskets as bk
 from reelrules.operators.mining import association_rules, frequent_itemsets, top_rules
+from reelrules.plans import mining_jobs
 
 # Made-up people and credits for the test; 5 is a namesake of 1 and 6 has no name.
 PEOPLE = {1: "Ann", 2: "Bob", 3: "Cy", 4: "Dee", 5: "Ann", 6: None}
@@ -153,3 +154,15 @@ def test_a_very_large_itemset_gives_its_rules(spark):
     table = spark.createDataFrame([(x, 5, 0.5) for x in sets], "items array<string>, freq long, support double")
     rules = association_rules(table, 10, 0.5).collect()
     assert {r.consequents[0] for r in rules if len(r.antecedents) == 20} == set(items)
+
+
+def test_stored_documents_give_the_catalogue_rules(spark, data_root):
+    source = f"{data_root}/odd"
+    people = (4, 0.001, 0.3)
+    found = mining_jobs.mine_document_store(spark, source, directors=people, producers=people).collect()
+
+    def rules(rows):
+        return {(tuple(r.antecedents), tuple(r.consequents)): (r.support, r.confidence, r.lift) for r in rows}
+
+    assert rules(r for r in found if r.kind == "genres") == rules(mining_jobs.genre_rules_relational(spark, source).collect())
+    assert {r.kind for r in found} == {"genres", "directors", "producers"}
