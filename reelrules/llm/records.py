@@ -19,6 +19,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from reelrules.llm.bpe import _read, encode_words
+from reelrules.llm.bpe import _read, cut
 from reelrules.llm.text import id_and_text, slices
 from reelrules.session import new_run_dir
 
@@ -67,31 +68,56 @@ def read_frames(file) -> Iterator[bytes]:
         yield body[:length]
 
 
-_tokenizers: dict[int, tuple] = {}
+class WordEncoder:
+    """Encodes texts word by word with a byte-level tokenizer, and remembers the words."""
 
+    MEMORY = 600_000
 
-def _tokenizer(data: bytes):
-    """The worker's tokenizer for a definition, with the words it has encoded."""
-    from tokenizers import Tokenizer
+    def __init__(self, definition: bytes, end_id: int):
+        from tokenizers import Tokenizer
 
-    if (found := _tokenizers.get(key := hash(data))) is None:
-        tokenizer = Tokenizer.from_str(data.decode())
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        sizes = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.int64)
-        for token, number in tokenizer.get_vocab().items():
-            sizes[number] = len(token)  # byte-level tokens spell each byte as one character
-        found = _tokenizers[key] = (tokenizer, sizes, {})
-    return found
+        full = Tokenizer.from_str(definition.decode())
+        # Without the added tokens, whose names in a text are ordinary text.
+        self.tokenizer = Tokenizer(full.model)
+        self.tokenizer.pre_tokenizer = full.pre_tokenizer
+        vocabulary = full.get_vocab()
+        self.width = 2 if max(*vocabulary.values(), end_id) < 1 << 16 else 4
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self.sizes[number] = len(token)  # byte-level tokens spell each byte as one character
+        self.known: dict[str, bytes] = {}
 
+    def learn(self, words: list[str]) -> None:
+        """Encode words, some hundred a call; the tokens' byte counts tell where each word ends."""
+        for i in range(0, len(words), 200):
+            some = words[i:i + 200]
+            found = self.tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
+            ids = np.array(found, np.int64)
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(x.encode()) for x in some]), "right")
+            data, ends = ids.astype(f"<u{self.width}").tobytes(), (ends * self.width).tolist()
+            self.known.update(zip(some, [data[start:end] for start, end in zip([0, *ends[:-1]], ends)]))
 
-def encode_apart(tokenizer, sizes: np.ndarray, words: list[str], width: int) -> list[bytes]:
-    """The ids of each word. One call encodes them all; the tokens' byte counts tell where each word ends."""
-    if not words:
-        return []
-    ids = np.array(tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids, np.int64)
-    ends = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([len(x.encode()) for x in words]), "right")
-    data, ends = ids.astype(f"<u{width}").tobytes(), (ends * width).tolist()
-    return [data[start:end] for start, end in zip([0, *ends[:-1]], ends)]
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, of ``width`` bytes each."""
+        words = [cut(text) for text in texts]
+        every = set(chain.from_iterable(words))
+        unseen = every.difference(self.known)
+        if len(self.known) + len(unseen) > self.MEMORY:
+            self.known.clear()
+            unseen = every
+        self.learn(list(unseen))
+        return [b"".join(map(self.known.__getitem__, x)) for x in words]
+
+
+_encoders: dict[int, WordEncoder] = {}
+
+
+def _encoder(definition: bytes, end_id: int) -> WordEncoder:
+    """The worker's encoder for a tokenizer definition."""
+    if (key := hash((definition, end_id))) not in _encoders:
+        _encoders.clear()
+        _encoders[key] = WordEncoder(definition, end_id)
+    return _encoders[key]
 
 
 def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
@@ -105,15 +131,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     definition = docs.sparkSession.sparkContext.broadcast(_read(tokenizer_path))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, sizes_of, known = _tokenizer(definition.value)
-        width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-
-        def learn(words: set[str]) -> None:
-            if len(known) + len(words) > 600_000:
-                known.clear()
-            order = list(words)
-            known.update(zip(order, encode_apart(tokenizer, sizes_of, order, width)))
-
+        encoder = _encoder(definition.value, end_id)
+        width = encoder.width
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}.records"
         system, path = FileSystem.from_uri(folder)
@@ -121,11 +140,11 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         end, offset = end_id.to_bytes(width, "little"), 0
         with system.open_output_stream(f"{path}/{name}") as out:
             for batch in batches:
-                for piece in slices(batch, "text", 16 << 20):
+                for piece in slices(batch, "text", 4 << 20):
                     rows = batch.slice(piece.rows.start, len(piece))
                     ids = rows.column("doc_id").to_pylist()
                     frames = [record(i, encoded + end)
-                              for i, encoded in zip(ids, encode_words(rows.column("text").to_pylist(), known, learn))]
+                              for i, encoded in zip(ids, encoder.encode(rows.column("text").to_pylist()))]
                     sizes = np.array([len(x) for x in frames])
                     out.write(b"".join(frames))
                     yield pa.RecordBatch.from_arrays([
