@@ -1,16 +1,14 @@
-"""Loading the nine catalogue tables, parents first, and purging adult titles with cascade.
+"""Loading the nine catalogue tables in four parts, and purging adult titles with cascade.
 
-Every table is written as Parquet; each written table is the lineage cut for the next
-stage, so a lost executor re-runs one stage rather than the whole load. Tables are
-verified (keys, required fields, ranges, lengths, foreign keys) once written and before
-the purge publishes the final catalogue.
+People and titles come first; ratings and credits are checked against them. Each part is written as
+Parquet, which cuts the lineage for the next one, and verified (keys, required fields, ranges, lengths,
+foreign keys) before anyone reads it. Rejected rows stay beside the tables, with their reasons.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from functools import reduce
 from typing import TypeVar
 
@@ -18,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrules.operators.cleaning import (
-    CREDIT_SOURCES, PERSON_COLUMNS, RATING_COLUMNS, TITLE_COLUMNS, TITLE_TABLE_COLUMNS,
-    all_credit_candidates, build_has_genre, genre_table, keep_known, orphan_pairs, person_rows, PERSON_RAW_COLUMNS,
-    rating_quarantine_rows, rating_rows, title_rows,
+    CREDIT_SOURCES, PERSON_COLUMNS, RATING_COLUMNS, TITLE_TABLE_COLUMNS, build_has_genre, checked_credits,
+    genre_table, person_rows, rating_rows, title_rows,
 )
 from reelrules.operators.integrity import table_violations
 from reelrules.sources.raw import RawCatalog
@@ -30,39 +27,39 @@ T = TypeVar("T")
 # Parents before children.
 TABLES = ["person", "title", "genre", "rating", "has_genre", "directs", "writes", "produces",
           "acts_in"]
-TITLE_CHILDREN = ["rating", "has_genre", "directs", "writes", "produces", "acts_in"]
 CREDIT_TABLES = list(CREDIT_SOURCES)
 
+# Tables of each part, and the raw extracts that it depends on.
+PARTS = {"people": ["person"], "titles": ["title", "genre", "has_genre"], "ratings": ["rating"],
+         "credits": CREDIT_TABLES}
+PART_INPUTS = {"people": ["name_basics"], "titles": ["title_basics"], "ratings": ["title_ratings", "title_basics"],
+               "credits": ["title_crew", "title_principals", "title_basics", "name_basics"]}
+PART_OF = {table: part for part, tables in PARTS.items() for table in tables}
+
+CREDIT_SCHEMA = "tconst int, nconst int"
+CREDIT_ROWS = f"{CREDIT_SCHEMA}, raw_tconst string, raw_nconst string, missing array<string>, kept string, credit_table string"
+
 
 class ConstraintError(RuntimeError):
     """A built table breaks a key or constraint; the catalogue is not published."""
 
 
-@dataclass
 class Catalog:
-    """The nine typed tables, as DataFrames over their written Parquet folders."""
-
-    tables: dict[str, DataFrame]
-    paths: dict[str, str]
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.tables[name]
+    """The nine typed tables. ``folder`` gives the folder of a part and may build it first."""
 
-    @property
-    def location(self) -> str:
-        return self.paths["title"].rsplit("/", 1)[0]
+    def __init__(self, spark: SparkSession, folder: Callable[[str], str]):
+        self.spark, self.folder = spark, folder
 
-    @classmethod
-    def from_paths(cls, spark: SparkSession, paths: dict[str, str]) -> "Catalog":
-        tables = {t: (read_credit_table(spark, p) if t in CREDIT_TABLES else spark.read.parquet(p))
-                  for t, p in paths.items()}
-        return cls(tables, dict(paths))
+    def __getitem__(self, table: str) -> DataFrame:
+        return read_part(self.spark, self.folder(PART_OF[table]), table)
 
-    def reread(self, spark: SparkSession) -> "Catalog":
-        return Catalog.from_paths(spark, self.paths)
+    def rows(self, part: str) -> DataFrame:
+        """All distinct raw rows of a part, parsed, with the reasons for which rows are rejected."""
+        reader = self.spark.read.schema(CREDIT_ROWS) if part == "credits" else self.spark.read
+        return reader.parquet(f"{self.folder(part)}/rows")
 
     def counts(self) -> dict[str, int]:
-        return run_concurrently({t: df.count for t, df in self.tables.items()})
+        return run_concurrently({t: lambda t=t: self[t].count() for t in TABLES})
 
 
 def run_concurrently(tasks: dict[str, Callable[[], T]], workers: int = 4) -> dict[str, T]:
@@ -72,98 +69,44 @@ def run_concurrently(tasks: dict[str, Callable[[], T]], workers: int = 4) -> dic
         return {name: f.result() for name, f in futures.items()}
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-CREDIT_SCHEMA = "tconst int, nconst int"
-
-
-def credit_path(root: str, table: str) -> str:
-    return f"{root}/credit_table={table}"
-
-
-def write_credits(credits: DataFrame, root: str) -> None:
-    """Write ``(credit_table, tconst, nconst)`` as one table partitioned by credit table."""
-    credits.write.mode("overwrite").partitionBy("credit_table").parquet(root)
-
-
-def read_credit_table(spark: SparkSession, path: str) -> DataFrame:
-    """One credit table's partition; a table with no rows has no folder and reads as empty."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath):
-        return spark.read.parquet(path)
+def read_part(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One table of a part's folder. A credit table without rows has no folder and reads as empty."""
+    if table not in CREDIT_TABLES:
+        return spark.read.parquet(f"{folder}/{table}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/rows/kept=true/credit_table={table}")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return spark.read.schema(CREDIT_SCHEMA).parquet(path.toString())
     return spark.createDataFrame([], CREDIT_SCHEMA)
 
 
-def stage_rows(spark: SparkSession, raw: RawCatalog, out: str) -> dict[str, DataFrame]:
-    """Write the parsed title and person rows (kept and rejected) once; later stages read them."""
-    return run_concurrently({
-        "title_rows": lambda: _write(title_rows(raw.title_basics), f"{out}/_stage/title_rows"),
-        "person_rows": lambda: _write(person_rows(raw.name_basics), f"{out}/_stage/person_rows"),
-    })
-
-
-def write_quarantine(stage: dict[str, DataFrame], out: str) -> None:
-    """Rejected raw rows with their reasons, next to the tables."""
-    rows = stage["title_rows"].where(F.size("reasons") > 0)
-    rows.select(*[F.col(f"raw_{c}").alias(c) for c in TITLE_COLUMNS],
-                F.explode("reasons").alias("reason")).write.mode("overwrite").parquet(
-        f"{out}/_quarantine/title")
-    people = stage["person_rows"].where(F.size("reasons") > 0)
-    people.select(*[F.col(f"raw_{c}").alias(c) for c in PERSON_RAW_COLUMNS], F.explode("reasons").alias("reason")) \
-        .write.mode("overwrite").parquet(f"{out}/_quarantine/person")
-
-
-def build_tables(spark: SparkSession, raw: RawCatalog, out: str, verify: bool = True) -> Catalog:
-    """Build and write the nine tables under ``out`` (before any purge), parents first.
-
-    Independent tables are written concurrently. With ``verify`` the written tables are
-    checked in one job (keys, required fields, ranges, lengths, foreign keys) and a
-    :class:`ConstraintError` stops the load before anything downstream reads them.
-    """
-    stage = stage_rows(spark, raw, out)
-    kept = stage["title_rows"].where(F.size("reasons") == 0)
-    ratings = rating_rows(raw.title_ratings, spark.read.parquet(f"{out}/_stage/title_rows")
-                          .where(F.size("reasons") == 0).select("tconst"))
-    paths = {t: f"{out}/{t}" for t in TABLES if t not in CREDIT_TABLES}
-
-    parents = run_concurrently({
-        "person": lambda: _write(stage["person_rows"].where(F.size("reasons") == 0)
-                                 .select(PERSON_COLUMNS), paths["person"]),
-        "title": lambda: _write(kept.select(TITLE_TABLE_COLUMNS), paths["title"]),
-        "genre": lambda: _write(genre_table(spark), paths["genre"]),
-        "_quarantine": lambda: write_quarantine(stage, out),
-    })
-    children: dict[str, Callable[[], DataFrame]] = {
-        "rating": lambda: _write(ratings.where(F.size("reasons") == 0).select(RATING_COLUMNS),
-                                 paths["rating"]),
-        "has_genre": lambda: _write(build_has_genre(kept), paths["has_genre"]),
-        "_rating_quarantine": lambda: rating_quarantine_rows(ratings).write.mode("overwrite")
-        .parquet(f"{out}/_quarantine/rating"),
-    }
-    # All four credit tables come from one labelled, deduplicated, key-checked pass and are
-    # written as one table partitioned by credit_table.
-    credits = all_credit_candidates(raw.title_crew, raw.title_principals)
-    children["_credits"] = lambda: write_credits(
-        keep_known(credits, parents["title"], parents["person"]), f"{out}/credits")
-    children["_orphan_credits"] = lambda: orphan_pairs(credits, parents["title"], parents["person"]) \
-        .write.mode("overwrite").parquet(f"{out}/_quarantine/credits")
-    written = {**parents, **run_concurrently(children)}
-    for table in CREDIT_TABLES:
-        paths[table] = credit_path(f"{out}/credits", table)
-        written[table] = read_credit_table(spark, paths[table])
-    catalog = Catalog({t: written[t] for t in TABLES}, paths)
-    if verify:
-        verify_catalog(catalog)
-    return catalog
-
-
-def verify_catalog(catalog: Catalog) -> None:
-    """Raise :class:`ConstraintError` if any table breaks a key or constraint (one job)."""
-    checks = [table_violations(t, catalog[t], catalog.tables) for t in TABLES]
+def build_part(part: str, raw: RawCatalog, parents: Catalog, out: str) -> None:
+    """Write the tables of one part to ``out`` and verify them; ``parents`` holds the parts before it."""
+    spark = parents.spark
+    if part == "credits":
+        # Kept and rejected pairs come from one pass over both sources.
+        checked_credits(raw.title_crew, raw.title_principals, parents["title"], parents["person"]) \
+            .write.partitionBy("kept", "credit_table").parquet(f"{out}/rows")
+    else:
+        parsed = {"people": lambda: person_rows(raw.name_basics), "titles": lambda: title_rows(raw.title_basics),
+                  "ratings": lambda: rating_rows(raw.title_ratings, parents["title"])}[part]()
+        parsed.write.parquet(f"{out}/rows")
+        kept = spark.read.parquet(f"{out}/rows").where(F.size("reasons") == 0)
+        tables = {"people": lambda: {"person": kept.select(PERSON_COLUMNS)},
+                  "titles": lambda: {"title": kept.select(TITLE_TABLE_COLUMNS), "genre": genre_table(spark),
+                                     "has_genre": build_has_genre(kept)},
+                  "ratings": lambda: {"rating": kept.select(RATING_COLUMNS)}}[part]()
+        run_concurrently({t: lambda t=t, df=df: df.write.parquet(f"{out}/{t}") for t, df in tables.items()})
+    built = {t: read_part(spark, out, t) for t in PARTS[part]}
+    if part in ("ratings", "credits"):
+        built |= {"title": parents["title"]}
+    if part == "credits":
+        built |= {"person": parents["person"]}
+    verify(PARTS[part], built)
+
+
+def verify(names: list[str], tables: dict[str, DataFrame]) -> None:
+    """Raise :class:`ConstraintError` if a table breaks a key or constraint (one job)."""
+    checks = [table_violations(t, tables[t], tables) for t in names]
     # One row for each table and broken rule.
     broken = (reduce(lambda a, b: a.unionByName(b), checks).groupBy("table_name", "rule")
               .agg(F.count(F.lit(1)).alias("rows"), F.min("key").alias("first_key")).collect())
@@ -171,36 +114,33 @@ def verify_catalog(catalog: Catalog) -> None:
         raise ConstraintError(str([tuple(r) for r in broken]))
 
 
+def purge_part(part: str, loaded: Catalog, out: str) -> None:
+    """Write one part without adult titles and, following the foreign keys, without their child rows."""
+    adult = loaded["title"].where("isAdult").select("tconst")
+    if part == "credits":
+        credits = reduce(lambda a, b: a.unionByName(b),
+                         [loaded[t].withColumn("credit_table", F.lit(t)) for t in CREDIT_TABLES])
+        credits.join(adult, "tconst", "left_anti").write.partitionBy("credit_table").parquet(f"{out}/rows/kept=true")
+        return
+    for table in PARTS[part]:
+        rows = loaded[table]
+        if table == "title":
+            rows = rows.where("not isAdult")
+        elif table != "genre":
+            rows = rows.join(adult, "tconst", "left_anti")
+        rows.write.parquet(f"{out}/{table}")
+
+
+def build_tables(spark: SparkSession, raw: RawCatalog, out: str) -> Catalog:
+    """Build, verify and write the nine tables under ``out`` (before any purge), parents first."""
+    catalog = Catalog(spark, lambda part: f"{out}/{part}")
+    for parts in (["people", "titles"], ["ratings", "credits"]):
+        run_concurrently({p: lambda p=p: build_part(p, raw, catalog, f"{out}/{p}") for p in parts})
+    return catalog
+
+
 def purge_adult_titles(catalog: Catalog, out: str) -> Catalog:
-    """Delete adult titles and, following the foreign keys, their rows in the six child tables.
-
-    ``person`` and ``genre`` are untouched and keep their files. The purged title and child
-    tables are written to ``out``; the input catalogue is left as it was.
-    """
-    title = catalog["title"]
-    adult = title.where(F.col("isAdult")).select("tconst")
-    paths = dict(catalog.paths)
-    tasks = {"title": lambda: _write(title.where(~F.col("isAdult")), f"{out}/title")}
-    for child in TITLE_CHILDREN:
-        if child not in CREDIT_TABLES:
-            tasks[child] = (lambda c=child: _write(catalog[c].join(adult, "tconst", "left_anti"),
-                                                   f"{out}/{c}"))
-    credits = reduce(lambda a, b: a.unionByName(b),
-                     [catalog[t].withColumn("credit_table", F.lit(t)) for t in CREDIT_TABLES])
-    tasks["_credits"] = lambda: write_credits(credits.join(adult, "tconst", "left_anti"), f"{out}/credits")
-    written = run_concurrently(tasks)
-    paths.update({t: f"{out}/{t}" for t in written if not t.startswith("_")})
-    for table in CREDIT_TABLES:
-        paths[table] = credit_path(f"{out}/credits", table)
-        written[table] = read_credit_table(catalog["title"].sparkSession, paths[table])
-    tables = {t: written.get(t, catalog[t]) for t in TABLES}
-    return Catalog(tables, paths)
-
-
-def load_catalog(spark: SparkSession, raw: RawCatalog, out: str) -> tuple[Catalog, Catalog]:
-    """Build, verify and write the catalogue, then purge adult titles.
-
-    Returns the catalogue before and after the purge (``out/loaded`` and ``out/purged``).
-    """
-    loaded = build_tables(spark, raw, f"{out}/loaded")
-    return loaded, purge_adult_titles(loaded, f"{out}/purged")
+    """The catalogue without adult titles and their child rows, written to ``out``; people are untouched."""
+    parts = [p for p in PARTS if p != "people"]
+    run_concurrently({p: lambda p=p: purge_part(p, catalog, f"{out}/{p}") for p in parts})
+    return Catalog(catalog.spark, lambda part: f"{out}/{part}" if part in parts else catalog.folder(part))

@@ -29,6 +29,7 @@ BAD_TYPE = "bad_type"
 MISSING_REQUIRED = "missing_required"
 TOO_LONG = "too_long"
 REPEATED_KEY = "repeated_key"
+MALFORMED = "malformed"  # a people line without all its fields
 
 # Principal categories that make up each credit table, and the crew list that adds to it.
 CREDIT_SOURCES = {
@@ -39,7 +40,7 @@ CREDIT_SOURCES = {
 }
 
 
-def _reasons(*pairs: tuple[Column, str]) -> Column:
+def failed(*pairs: tuple[Column, str]) -> Column:
     """An array of the reason names whose condition holds (null conditions count as false)."""
     return F.filter(
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for cond, name in pairs]),
@@ -130,7 +131,7 @@ def title_rows(title_basics: DataFrame) -> DataFrame:
         ints["endYear"].alias("endYear"),
         ints["runtimeMinutes"].alias("runtimeMinutes"),
         v["genres"].alias("genres_text"),
-        _reasons(
+        failed(
             (F.col("genres").isNull(), UNREPAIRABLE),
             (bad_type, BAD_TYPE),
             (v["titleType"].isNull() | v["primaryTitle"].isNull() | v["isAdult"].isNull(),
@@ -162,13 +163,15 @@ def clean_title(title_basics: DataFrame) -> DataFrame:
     return kept_titles(title_rows(title_basics)).select(TITLE_TABLE_COLUMNS)
 
 
+def rejected(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Rejected rows with the raw text as given, one row per reason."""
+    return rows.where(F.size("reasons") > 0).select(
+        *[F.col(f"raw_{c}").alias(c) for c in columns], F.explode("reasons").alias("reason"))
+
+
 def title_quarantine(title_basics: DataFrame) -> DataFrame:
-    """Rejected distinct raw title rows, one row per reason, with the raw text as given."""
-    rows = title_rows(title_basics).where(F.size("reasons") > 0)
-    return rows.select(
-        *[F.col(f"raw_{c}").alias(c) for c in TITLE_COLUMNS],
-        F.explode("reasons").alias("reason"),
-    )
+    """Rejected distinct raw title rows, one row per reason."""
+    return rejected(title_rows(title_basics), TITLE_COLUMNS)
 
 
 def repaired_title_rows(title_basics: DataFrame) -> DataFrame:
@@ -203,10 +206,11 @@ def person_rows(name_basics: DataFrame) -> DataFrame:
         name.alias("primaryName"),
         parse_int(birth).alias("birthYear"),
         parse_int(death).alias("deathYear"),
-        _reasons(
+        failed(
             (nconst.isNull() | (birth.isNotNull() & parse_int(birth).isNull())
              | (death.isNotNull() & parse_int(death).isNull()), BAD_TYPE),
             (too_long(name, 255), TOO_LONG),
+            (F.col("knownForTitles").isNull(), MALFORMED),
         ).alias("reasons"),
     )
     typed = with_key_variants(typed, F.coalesce(F.col("nconst").cast("string"), F.col("raw_nconst")))
@@ -243,7 +247,7 @@ def rating_rows(title_ratings: DataFrame, title_keys: DataFrame | None) -> DataF
         tconst.alias("tconst"),
         F.when(rating_fits(rating), rating.cast("decimal(3,1)")).alias("averageRating"),
         votes.alias("numVotes"),
-        _reasons(
+        failed(
             (tconst.isNull() | rating.isNull() | ~rating_fits(rating) | votes.isNull(), BAD_TYPE),
             ((rating < 0) | (rating > 10) | (votes < 0), OUT_OF_RANGE),
         ).alias("reasons"),
@@ -271,13 +275,6 @@ def clean_rating(title_ratings: DataFrame, title_keys: DataFrame) -> DataFrame:
             .select(RATING_COLUMNS))
 
 
-def rating_quarantine_rows(rows: DataFrame) -> DataFrame:
-    """Rejected rows of :func:`rating_rows`, one row per reason, with the raw text as given."""
-    return rows.where(F.size("reasons") > 0).select(
-        F.col("raw_tconst").alias("tconst"), F.col("raw_averageRating").alias("averageRating"),
-        F.col("raw_numVotes").alias("numVotes"), F.explode("reasons").alias("reason"))
-
-
 # ---------------------------------------------------------------------------------------------
 # Genres
 
@@ -365,17 +362,36 @@ def all_credit_candidates(title_crew: DataFrame, title_principals: DataFrame) ->
     return parse_credit_pairs(labelled_credit_pairs(title_crew, title_principals)).distinct()
 
 
+def checked_credits(title_crew: DataFrame, title_principals: DataFrame, title_keys: DataFrame,
+                    person_keys: DataFrame) -> DataFrame:
+    """Every distinct credit of the four tables, marked as ``kept`` or not.
+
+    ``missing`` names the parents (``title``, ``person``) that don't exist. Where an id does not parse,
+    ``raw_tconst`` and ``raw_nconst`` hold the text as given.
+    """
+    pairs = labelled_credit_pairs(title_crew, title_principals)
+    tconst, nconst = parse_prefixed_id("tconst", "tt"), parse_prefixed_id("nconst", "nm")
+    bad = tconst.isNull() | nconst.isNull()
+    pairs = pairs.select("credit_table", tconst.alias("tconst"), nconst.alias("nconst"),
+                         F.when(bad, F.col("tconst")).alias("raw_tconst"),
+                         F.when(bad, F.col("nconst")).alias("raw_nconst")).distinct()
+    titles = title_keys.select("tconst", F.lit(True).alias("has_title"))
+    people = person_keys.select("nconst", F.lit(True).alias("has_person"))
+    pairs = pairs.join(titles, "tconst", "left").join(people, "nconst", "left")
+    missing = failed((F.col("tconst").isNotNull() & F.col("has_title").isNull(), "title"),
+                     (F.col("nconst").isNotNull() & F.col("has_person").isNull(), "person"))
+    return pairs.select("tconst", "nconst", "raw_tconst", "raw_nconst", missing.alias("missing"),
+                        (F.col("has_title").isNotNull() & F.col("has_person").isNotNull()).alias("kept"), "credit_table")
+
+
+def orphan_credits(rows: DataFrame) -> DataFrame:
+    """Credits of :func:`checked_credits` whose title or person is missing, one row for each."""
+    parsed = rows.where("kept = 'false' and tconst is not null and nconst is not null")
+    return parsed.select("credit_table", "tconst", "nconst", F.explode("missing").alias("parent_table"))
+
+
 def keep_known(pairs: DataFrame, title_keys: DataFrame, person_keys: DataFrame) -> DataFrame:
     """Pairs whose title and person both exist (two semi joins); other columns are kept."""
     return (pairs.join(title_keys.select("tconst"), "tconst", "left_semi")
             .join(person_keys.select("nconst"), "nconst", "left_semi")
             .select(*pairs.columns))
-
-
-def orphan_pairs(pairs: DataFrame, title_keys: DataFrame, person_keys: DataFrame) -> DataFrame:
-    """Pairs whose title or person is missing, with which parent is missing."""
-    no_title = pairs.join(title_keys.select("tconst"), "tconst", "left_anti").select(
-        *pairs.columns, F.lit("title").alias("parent_table"))
-    no_person = pairs.join(person_keys.select("nconst"), "nconst", "left_anti").select(
-        *pairs.columns, F.lit("person").alias("parent_table"))
-    return no_title.unionByName(no_person)

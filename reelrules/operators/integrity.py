@@ -17,8 +17,8 @@ from reelrules.functions.parse import (
     is_decimal_text, null_if_missing, parse_int, parse_rating, rating_fits,
 )
 from reelrules.operators.cleaning import (
-    CREDIT_SOURCES, all_credit_candidates, genre_pieces, is_standard_genre, kept_titles,
-    labelled_credit_pairs, rating_rows, repaired_titles,
+    CREDIT_SOURCES, ORPHAN, failed, genre_pieces, is_standard_genre, kept_titles, labelled_credit_pairs,
+    orphan_credits, repaired_titles,
 )
 
 
@@ -45,43 +45,38 @@ def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
+def _explode_broken(df: DataFrame, table: str, key: str, checks: dict[str, Column], *more: str) -> DataFrame:
+    """One row for each column of a row whose check is true, all in one pass over the table."""
+    found = F.array(*[F.when(F.coalesce(broken, F.lit(False)), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+                      for c, broken in checks.items()])
+    rows = df.select(F.lit(table).alias("table_name"), F.col(key).alias("key"),
+                     F.explode(F.filter(found, lambda x: x.isNotNull())).alias("v"))
+    return rows.select("table_name", "key", "v.column_name", *more)
+
+
 def not_null_violations(title_basics: DataFrame, title_ratings: DataFrame) -> DataFrame:
     """Required fields that are missing after the title repair (``\\N`` read as null)."""
-    titles = repaired_titles(title_basics)
-    frames = [
-        titles.where(null_if_missing(F.col(c)).isNull())
-        .select(F.lit("title_basics").alias("table_name"), F.col("tconst").alias("key"),
-                F.lit(c).alias("column_name"))
-        for c in ("titleType", "primaryTitle", "isAdult")
-    ] + [
-        title_ratings.where(null_if_missing(F.col(c)).isNull())
-        .select(F.lit("title_ratings").alias("table_name"), F.col("tconst").alias("key"),
-                F.lit(c).alias("column_name"))
-        for c in ("averageRating", "numVotes")
-    ]
-    return _union_all(frames).distinct()
+    def missing(*columns: str) -> dict[str, Column]:
+        return {c: null_if_missing(F.col(c)).isNull() for c in columns}
+
+    return _explode_broken(repaired_titles(title_basics), "title_basics", "tconst",
+                           missing("titleType", "primaryTitle", "isAdult")).unionByName(
+        _explode_broken(title_ratings, "title_ratings", "tconst", missing("averageRating", "numVotes"))).distinct()
 
 
 def rating_range_violations(title_ratings: DataFrame) -> DataFrame:
     """Ratings that round outside [0, 10] and negative vote counts, as raw text."""
     rating = parse_rating(F.col("averageRating"))
-    votes = parse_int(F.col("numVotes"))
-    out_of_range = title_ratings.where((rating < 0) | (rating > 10)).select(
-        "tconst", F.lit("rating_range").alias("rule"), F.col("averageRating").alias("value"))
-    negative = title_ratings.where(votes < 0).select(
-        "tconst", F.lit("votes_nonnegative").alias("rule"), F.col("numVotes").alias("value"))
-    return out_of_range.unionByName(negative).distinct()
+    rows = _explode_broken(title_ratings, "title_ratings", "tconst", {
+        "averageRating": (rating < 0) | (rating > 10), "numVotes": parse_int(F.col("numVotes")) < 0}, "v.value")
+    rule = F.when(F.col("column_name") == "numVotes", "votes_nonnegative").otherwise("rating_range")
+    return rows.select(F.col("key").alias("tconst"), rule.alias("rule"), "value").distinct()
 
 
-def _misfits(df: DataFrame, table: str, key: str, checks: dict[str, Column]) -> list[DataFrame]:
-    """One frame per column: rows whose non-null value breaks the column's check."""
-    frames = []
-    for column, broken in checks.items():
-        value = null_if_missing(F.col(column))
-        frames.append(df.where(value.isNotNull() & F.coalesce(broken, F.lit(True)))
-                      .select(F.lit(table).alias("table_name"), F.col(key).alias("key"),
-                              F.lit(column).alias("column_name"), F.col(column).alias("value")))
-    return frames
+def _misfits(df: DataFrame, table: str, key: str, checks: dict[str, Column]) -> DataFrame:
+    """Non-null values that break their column's check; a check that can't be made is broken."""
+    return _explode_broken(df, table, key, {
+        c: null_if_missing(F.col(c)).isNotNull() & F.coalesce(broken, F.lit(True)) for c, broken in checks.items()}, "v.value")
 
 
 def type_length_violations(name_basics: DataFrame, title_basics: DataFrame,
@@ -99,14 +94,14 @@ def type_length_violations(name_basics: DataFrame, title_basics: DataFrame,
 
     titles = repaired_titles(title_basics)
     rating = parse_rating(F.col("averageRating"))
-    frames = (
+    frames = [
         _misfits(name_basics, "name_basics", "nconst", {
             "nconst": not_id("nconst", "nm"),
             "birthYear": not_int("birthYear"),
             "deathYear": not_int("deathYear"),
             "primaryName": longer("primaryName", 255),
-        })
-        + _misfits(titles, "title_basics", "tconst", {
+        }),
+        _misfits(titles, "title_basics", "tconst", {
             "tconst": not_id("tconst", "tt"),
             "isAdult": ~F.col("isAdult").isin("0", "1"),
             "startYear": not_int("startYear"),
@@ -115,46 +110,32 @@ def type_length_violations(name_basics: DataFrame, title_basics: DataFrame,
             "titleType": longer("titleType", 50),
             "primaryTitle": longer("primaryTitle", 500),
             "originalTitle": longer("originalTitle", 500),
-        })
-        + _misfits(title_ratings, "title_ratings", "tconst", {
+        }),
+        _misfits(title_ratings, "title_ratings", "tconst", {
             "tconst": not_id("tconst", "tt"),
             "numVotes": not_int("numVotes"),
             "averageRating": ~(is_decimal_text(F.col("averageRating"))
                                & F.coalesce(rating_fits(rating), F.lit(False))),
-        })
-    )
+        }),
+    ]
     return _union_all(frames).distinct()
 
 
-def foreign_key_violations(title_rows_df: DataFrame, person_keys: DataFrame,
-                           title_ratings: DataFrame, title_crew: DataFrame,
-                           title_principals: DataFrame) -> DataFrame:
+def foreign_key_violations(title_rows: DataFrame, rating_rows: DataFrame, credit_rows: DataFrame) -> DataFrame:
     """Child rows whose title, person or genre does not exist.
 
-    ``title_rows_df`` is the output of :func:`reelrules.operators.cleaning.title_rows`; its
-    kept rows are the title keys. Candidates are the parsed child rows before each job's own
-    key filter.
+    Takes the parsed rows that the load keeps of titles, ratings and credits, the rejected ones included.
     """
-    kept = kept_titles(title_rows_df)
-    title_keys = kept.select("tconst")
-    ratings = (rating_rows(title_ratings, None).where(F.size("reasons") == 0)
-               .select("tconst").distinct())
-    frames = [
-        ratings.join(title_keys, "tconst", "left_anti").select(
-            F.lit("rating").alias("child_table"), "tconst", F.lit("title").alias("parent_table"),
-            F.col("tconst").cast("string").alias("value")),
-        genre_pieces(kept).where(~is_standard_genre(F.col("genreName"))).select(
-            F.lit("has_genre").alias("child_table"), "tconst", F.lit("genre").alias("parent_table"),
-            F.col("genreName").alias("value")),
-    ]
-    pairs = all_credit_candidates(title_crew, title_principals)
-    frames.append(pairs.join(title_keys, "tconst", "left_anti").select(
-        F.col("credit_table").alias("child_table"), "tconst", F.lit("title").alias("parent_table"),
-        F.col("tconst").cast("string").alias("value")))
-    frames.append(pairs.join(person_keys.select("nconst"), "nconst", "left_anti").select(
-        F.col("credit_table").alias("child_table"), "tconst", F.lit("person").alias("parent_table"),
-        F.col("nconst").cast("string").alias("value")))
-    return _union_all(frames).distinct()
+    ratings = rating_rows.where(F.col("reasons") == F.array(F.lit(ORPHAN))).select(
+        F.lit("rating").alias("child_table"), "tconst", F.lit("title").alias("parent_table"),
+        F.col("tconst").cast("string").alias("value"))
+    genres = genre_pieces(kept_titles(title_rows)).where(~is_standard_genre(F.col("genreName"))).select(
+        F.lit("has_genre").alias("child_table"), "tconst", F.lit("genre").alias("parent_table"),
+        F.col("genreName").alias("value"))
+    credits = orphan_credits(credit_rows).select(
+        F.col("credit_table").alias("child_table"), "tconst", "parent_table",
+        F.when(F.col("parent_table") == "title", F.col("tconst")).otherwise(F.col("nconst")).cast("string").alias("value"))
+    return _union_all([ratings, genres, credits]).distinct()
 
 
 def duplicate_credit_pairs(title_crew: DataFrame, title_principals: DataFrame) -> DataFrame:
@@ -191,23 +172,20 @@ def table_violations(name: str, table: DataFrame, parents: dict[str, DataFrame])
     key_cols = rules["key"]
     key_text = F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols])
 
-    def report(df: DataFrame, rule: str) -> DataFrame:
-        return df.select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
-                         key_text.alias("key"))
+    def report(df: DataFrame, rule: Column) -> DataFrame:
+        return df.select(F.lit(name).alias("table_name"), rule.alias("rule"), key_text.alias("key"))
 
+    checks = [(F.col(c).isNull(), f"not_null:{c}") for c in rules["required"]]
+    checks += [(F.char_length(c) > n, f"max_length:{c}") for c, n in rules.get("lengths", {}).items()]
+    if name == "rating":
+        checks += [((F.col("averageRating") < 0) | (F.col("averageRating") > 10), "check:averageRating"),
+                   (F.col("numVotes") < 0, "check:numVotes")]
     frames = [
-        report(table.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("n")).where("n > 1"),
-               "primary_key"),
+        report(table.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("n")).where("n > 1"), F.lit("primary_key")),
+        report(table, F.explode(failed(*checks))),
     ]
-    frames += [report(table.where(F.col(c).isNull()), f"not_null:{c}") for c in rules["required"]]
-    frames += [report(table.where(F.char_length(c) > n), f"max_length:{c}")
-               for c, n in rules.get("lengths", {}).items()]
-    if name == "rating":
-        frames.append(report(table.where((F.col("averageRating") < 0) | (F.col("averageRating") > 10)),
-                             "check:averageRating"))
-        frames.append(report(table.where(F.col("numVotes") < 0), "check:numVotes"))
     for column, parent in rules.get("parents", {}).items():
         parent_keys = parents[parent].select(F.col(PARENT_KEYS[parent]).alias(column))
         frames.append(report(table.where(F.col(column).isNotNull())
-                             .join(parent_keys, column, "left_anti"), f"foreign_key:{column}"))
+                             .join(parent_keys, column, "left_anti"), F.lit(f"foreign_key:{column}")))
     return _union_all(frames)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrules.operators import cleaning
 from reelrules.operators.catalog import TABLES
-from reelrules.plans.common import catalog, loaded_tables, purged_tables, raw_catalog
+from reelrules.plans.common import loaded_tables, purged_tables, raw_catalog
 from reelrules.sources.tables import literal_table
 
 CREDIT_TABLES = ["directs", "writes", "produces", "acts_in"]
@@ -64,15 +64,13 @@ def load_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def purge_adult_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows the cascading purge of adult titles removes from each table."""
-    before, after = catalog(spark, source_dir)
-    b, a = before.counts(), after.counts()
+    b, a = loaded_tables(spark, source_dir).counts(), purged_tables(spark, source_dir).counts()
     return _count_rows(spark, {t: b[t] - a[t] for t in TABLES}, "rows_removed")
 
 
 def title_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw title rows the load rejects, one row per reason."""
-    location = loaded_tables(spark, source_dir).location
-    return spark.read.parquet(f"{location}/_quarantine/title")
+    return cleaning.rejected(loaded_tables(spark, source_dir).rows("titles"), cleaning.TITLE_COLUMNS)
 
 
 def repair_shifted_title_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,17 +106,20 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def person_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw people rows the load rejects (bad id or year, name too long, ambiguous key), per reason."""
-    location = loaded_tables(spark, source_dir).location
-    return spark.read.parquet(f"{location}/_quarantine/person")
+    return cleaning.rejected(loaded_tables(spark, source_dir).rows("people"), cleaning.PERSON_RAW_COLUMNS)
 
 
 def rating_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw ratings the load rejects (bad value, out of range, ambiguous key, orphan), per reason."""
-    location = loaded_tables(spark, source_dir).location
-    return spark.read.parquet(f"{location}/_quarantine/rating")
+    return cleaning.rejected(loaded_tables(spark, source_dir).rows("ratings"), cleaning.RATING_COLUMNS)
 
 
 def orphan_credits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credits the load drops because their title or person does not exist, per credit table."""
-    location = loaded_tables(spark, source_dir).location
-    return spark.read.parquet(f"{location}/_quarantine/credits")
+    return cleaning.orphan_credits(loaded_tables(spark, source_dir).rows("credits"))
+
+
+def unparsed_credits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credits the load drops because the id of the title or person is malformed, as given."""
+    rows = loaded_tables(spark, source_dir).rows("credits").where("kept = 'false' and (tconst is null or nconst is null)")
+    return rows.select("credit_table", F.col("raw_tconst").alias("tconst"), F.col("raw_nconst").alias("nconst"))

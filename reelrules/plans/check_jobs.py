@@ -45,14 +45,10 @@ def type_length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ratings, genre links and credits whose parent row does not exist.
 
-    The parsed title rows and the person keys come from the load's staged rows, so the raw
-    title and people extracts are not parsed again.
+    The load keeps the rows that it rejects, so the raw extracts are not read again.
     """
-    raw = raw_catalog(spark, source_dir)
     cat = loaded_tables(spark, source_dir)
-    staged_titles = spark.read.parquet(f"{cat.location}/_stage/title_rows")
-    return integrity.foreign_key_violations(staged_titles, cat["person"].select("nconst"),
-                                            raw.title_ratings, raw.title_crew, raw.title_principals)
+    return integrity.foreign_key_violations(cat.rows("titles"), cat.rows("ratings"), cat.rows("credits"))
 
 
 def duplicate_credit_pairs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,33 +1,34 @@
-"""Shared plumbing for the jobs: reading sources and loading the catalogue once per process."""
+"""Shared plumbing for the jobs: reading sources, and the catalogue that lasts between runs."""
 
 from __future__ import annotations
 
-import os
-import threading
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrules.operators.catalog import Catalog, load_catalog
-from reelrules.session import new_run_dir, shared_dir
-from reelrules.sources.raw import RAW_COLUMNS, RawCatalog, read_table
+from reelrules.operators.catalog import PART_INPUTS, Catalog, build_part, purge_part
+from reelrules.session import home_dir
+from reelrules.sources.raw import RawCatalog, read_table, stored_as
+from reelrules.sources.tables import built_once
 
-_lock = threading.Lock()
-_loaded: dict[tuple, tuple[Catalog, Catalog]] = {}
+# To be raised when tables are built in another way, so that stored ones are not used any longer.
+LAYOUT = 1
 
 
-def source_key(source_dir: str) -> str:
-    return source_dir if "://" in source_dir else os.path.abspath(source_dir)
-
-
-def fingerprint(spark: SparkSession, source_dir: str) -> tuple:
-    """Size, file count and time of change of each raw table, to notice changed input."""
-    found = []
-    for name in RAW_COLUMNS:
-        path = spark._jvm.org.apache.hadoop.fs.Path(f"{source_dir}/{name}.parquet")
+def fingerprint(spark: SparkSession, source_dir: str, names: list[str]) -> str:
+    """Digest of the size, file count and time of change of some tables, to notice changed input."""
+    found: list = [LAYOUT]
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(stored_as(spark, source_dir, name)[0])
         system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         summary = system.getContentSummary(path)
-        found.append((name, summary.getLength(), summary.getFileCount(), system.getFileStatus(path).getModificationTime()))
-    return tuple(found)
+        found += [name, summary.getLength(), summary.getFileCount(), system.getFileStatus(path).getModificationTime()]
+    return hashlib.sha1(repr(found).encode()).hexdigest()[:12]
+
+
+def state_dir(spark: SparkSession, source_dir: str, name: str, inputs: list[str]) -> str:
+    """The lasting folder of a job's state over the present content of its inputs."""
+    return f"{home_dir(spark, source_dir, name)}/{fingerprint(spark, source_dir, inputs)}"
 
 
 def raw_catalog(spark: SparkSession, source_dir: str) -> RawCatalog:
@@ -38,27 +39,28 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_table(spark, source_dir, name)
 
 
-def catalog(spark: SparkSession, source_dir: str) -> tuple[Catalog, Catalog]:
-    """The catalogue loaded from ``source_dir``: ``(before purge, after purge)``.
+def loaded_tables(spark: SparkSession, source_dir: str) -> Catalog:
+    """The nine tables before the adult purge.
 
-    The load (build, verify, write, purge) runs once per source folder and shared folder
-    in this process; later jobs read the written tables. Changed input is loaded anew.
+    A part is built when one of its tables is first read, and stays in the shared folder: later
+    jobs and sessions read it until its extracts change.
     """
-    key = (source_key(source_dir), shared_dir(spark), spark.sparkContext.applicationId,
-           fingerprint(spark, source_dir))
-    with _lock:
-        if key not in _loaded:
-            out = new_run_dir(spark, "catalog")
-            _loaded[key] = load_catalog(spark, raw_catalog(spark, source_dir), out)
-        loaded, purged = _loaded[key]
-    return loaded.reread(spark), purged.reread(spark)
+    def folder(part: str) -> str:
+        return built_once(spark, state_dir(spark, source_dir, f"catalog/{part}", PART_INPUTS[part]),
+                          lambda out: build_part(part, raw_catalog(spark, source_dir), catalog, out))
 
-
-def loaded_tables(spark: SparkSession, source_dir: str) -> Catalog:
-    """The nine tables before the adult purge."""
-    return catalog(spark, source_dir)[0]
+    catalog = Catalog(spark, folder)
+    return catalog
 
 
 def purged_tables(spark: SparkSession, source_dir: str) -> Catalog:
     """The nine tables after the adult purge: the published catalogue."""
-    return catalog(spark, source_dir)[1]
+    loaded = loaded_tables(spark, source_dir)
+
+    def folder(part: str) -> str:
+        if part == "people":
+            return loaded.folder(part)
+        return built_once(spark, state_dir(spark, source_dir, f"catalog/purged-{part}", PART_INPUTS[part]),
+                          lambda out: purge_part(part, loaded, out))
+
+    return Catalog(spark, folder)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrules.operators import nesting, validation
-from reelrules.plans.common import loaded_tables, purged_tables, table
+from reelrules.plans.common import loaded_tables, purged_tables, state_dir, table
 from reelrules.session import new_run_dir
 from reelrules.functions.parse import too_long
 from reelrules.sources.documents import (
-    DocumentCollection, export_json, remove_collection, resumable_load, scan_documents,
-    write_checked,
+    DocumentCollection, export_json, resumable_load, scan_documents, write_checked,
 )
-from reelrules.sources.tables import literal_table
+from reelrules.sources.raw import RAW_COLUMNS
+from reelrules.sources.tables import built_once, literal_table
 
 
 class DocumentError(RuntimeError):
@@ -46,81 +46,67 @@ def rating_document_set(spark: SparkSession, source_dir: str) -> DataFrame:
     return nesting.rating_documents(purged_tables(spark, source_dir)["rating"])
 
 
-def _store(spark: SparkSession, docs: DataFrame, invalid, name: str, expected: int,
-           path: str | None = None, mode: str = "append") -> DataFrame:
-    """Write documents to a collection, validating and counting them in the same pass.
+CATALOG_INPUTS = {"persons": ["name_basics"], "titles": [t for t in RAW_COLUMNS if t != "title_ratings"],
+                  "ratings": ["title_ratings", "title_basics"]}
 
-    Fails if a document breaks a rule or the number written differs from ``expected``
-    (the rows read); a collection this call created is removed first.
+
+def _store(spark: SparkSession, source_dir: str, docs: DataFrame, invalid, name: str, source: DataFrame,
+           collection: str | None = None) -> DataFrame:
+    """The named collection of documents made from ``source``, one document a row.
+
+    Documents are validated and counted in the pass that writes them. The collection is published
+    only if none breaks a rule and none is lost; until then, and after a failure, readers keep the one
+    before. Over the same input a rerun finds it and writes nothing.
     """
-    owned = path is None
-    path = path or new_run_dir(spark, name)
-    collection = DocumentCollection(spark, path)
-    got = write_checked(docs, invalid, collection, mode)
-    problem = None
-    if got["invalid"]:
-        problem = f"{name}: {got['invalid']} documents break a rule"
-    elif got["rows"] != expected:
-        problem = f"{name}: {got['rows']} documents written, {expected} rows read"
-    if problem:
-        if owned:
-            remove_collection(spark, path)
-        raise DocumentError(problem)
-    return collection.read()
+    def build(folder: str) -> None:
+        expected = source.count()
+        got = write_checked(docs, invalid, DocumentCollection(spark, f"{folder}/documents"))
+        if got["invalid"]:
+            raise DocumentError(f"{name}: {got['invalid']} documents break a rule")
+        if got["rows"] != expected:
+            raise DocumentError(f"{name}: {got['rows']} documents written, {expected} rows read")
+        if name == "titles":
+            export_json(spark.read.parquet(f"{folder}/documents"), f"{folder}/json")
+
+    home = state_dir(spark, source_dir, f"documents/{collection or name}", CATALOG_INPUTS[name])
+    return DocumentCollection(spark, f"{built_once(spark, home, build)}/documents").read()
 
 
 def person_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Person documents keyed by the 64-bit person id, null names left null."""
     docs = person_document_set(spark, source_dir)
-    return _store(spark, docs, _person_invalid(docs), "persons",
-                  loaded_tables(spark, source_dir)["person"].count())
+    return _store(spark, source_dir, docs, _person_invalid(docs), "persons", loaded_tables(spark, source_dir)["person"])
 
 
 def person_documents_none_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Person documents with a lost (null) name stored as the text ``None``."""
     docs = person_document_set(spark, source_dir, null_name="None")
-    return _store(spark, docs, _person_invalid(docs), "persons",
-                  loaded_tables(spark, source_dir)["person"].count())
+    return _store(spark, source_dir, docs, _person_invalid(docs), "persons", loaded_tables(spark, source_dir)["person"],
+                  "persons-none-names")
 
 
 def title_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """One nested document per published title; also exported as JSON with nulls kept."""
     docs = title_document_set(spark, source_dir)
-    stored = _store(spark, docs, _title_invalid(docs), "titles",
-                    purged_tables(spark, source_dir)["title"].count())
-    export_json(stored, new_run_dir(spark, "titles-json"))
-    return stored
+    return _store(spark, source_dir, docs, _title_invalid(docs), "titles", purged_tables(spark, source_dir)["title"])
 
 
 def rating_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """One rating document per published rating, keyed by the title id."""
     docs = rating_document_set(spark, source_dir)
-    return _store(spark, docs, validation.rating_document_invalid(), "ratings",
-                  purged_tables(spark, source_dir)["rating"].count())
+    return _store(spark, source_dir, docs, validation.rating_document_invalid(), "ratings",
+                  purged_tables(spark, source_dir)["rating"])
 
 
-def load_document_store(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Fill the persons, titles and ratings collections (replacing them) and report their sizes.
+def document_store(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The persons, titles and ratings collections of the catalogue, filled where they are not yet."""
+    return {"persons": person_documents(spark, source_dir), "titles": title_documents(spark, source_dir),
+            "ratings": rating_documents(spark, source_dir)}
 
-    Each collection is validated and counted while it is written; the stored count is then
-    compared with the rows read and the documents prepared.
-    """
-    store = store_dir or new_run_dir(spark, "document-store")
-    loaded, purged = loaded_tables(spark, source_dir), purged_tables(spark, source_dir)
-    persons = person_document_set(spark, source_dir)
-    titles = title_document_set(spark, source_dir)
-    ratings = rating_document_set(spark, source_dir)
-    plans = {
-        "persons": (persons, _person_invalid(persons), loaded["person"].count()),
-        "titles": (titles, _title_invalid(titles), purged["title"].count()),
-        "ratings": (ratings, validation.rating_document_invalid(), purged["rating"].count()),
-    }
-    sizes = []
-    for name, (docs, invalid, expected) in plans.items():
-        stored = _store(spark, docs, invalid, name, expected, path=f"{store}/{name}", mode="replace")
-        if name == "titles":
-            export_json(stored, f"{store}/titles_json")
-        sizes.append((name, stored.count()))
+
+def load_document_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill the persons, titles and ratings collections and report their sizes."""
+    sizes = [(name, stored.count()) for name, stored in document_store(spark, source_dir).items()]
     return literal_table(spark, sizes, "collection string, documents bigint")
 
 
@@ -131,13 +117,18 @@ def scan_titles_with_producers(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def append_title_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append valid title documents to a collection; quarantine the others with their violations."""
-    docs = table(spark, source_dir, "title_docs")
-    valid, invalid = validation.split_valid(docs, validation.validate_title_documents(docs))
-    invalid.write.mode("overwrite").parquet(new_run_dir(spark, "titles-quarantine"))
-    collection = DocumentCollection(spark, new_run_dir(spark, "titles"))
-    collection.append(valid.select(nesting.TITLE_DOC_COLUMNS))
-    return collection.read()
+    """Append valid title documents to a collection; quarantine the others with their violations.
+
+    An export is appended once: a rerun finds its documents in place.
+    """
+    def build(folder: str) -> None:
+        docs = table(spark, source_dir, "title_docs")
+        valid, invalid = validation.split_valid(docs, validation.validate_title_documents(docs))
+        invalid.write.parquet(f"{folder}/quarantine")
+        DocumentCollection(spark, f"{folder}/documents").append(valid.select(nesting.TITLE_DOC_COLUMNS))
+
+    home = state_dir(spark, source_dir, "documents/exported-titles", ["title_docs"])
+    return DocumentCollection(spark, f"{built_once(spark, home, build)}/documents").read()
 
 
 def export_title_documents_json(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,10 +139,13 @@ def export_title_documents_json(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def resumable_document_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load valid title documents chunk by chunk with durable progress; copies per stored id."""
+    """Load valid title documents chunk by chunk; copies per stored id.
+
+    Progress lasts: after a stop, calling the job again loads only the chunks that are missing.
+    """
     docs = table(spark, source_dir, "title_docs")
     valid, _ = validation.split_valid(docs, validation.validate_title_documents(docs))
-    run = new_run_dir(spark, "titles-resumable")
+    run = state_dir(spark, source_dir, "documents/resumable-titles", ["title_docs"])
     resumable_load(valid.select(nesting.TITLE_DOC_COLUMNS), f"{run}/collection", f"{run}/progress")
     stored = spark.read.parquet(f"{run}/collection")
     return stored.groupBy("_id").agg(F.count(F.lit(1)).alias("copies"))

@@ -337,9 +337,8 @@ def mine_document_store(spark: SparkSession, source_dir: str,
     Each kind of rule takes its minimum basket count per name (None: no pruning), support and
     confidence. Basket counts, the most frequent sets and the best rules are written as reports.
     """
-    store = new_run_dir(spark, "document-store")
-    document_jobs.load_document_store(spark, source_dir, store)
-    titles, persons = (spark.read.parquet(f"{store}/{name}") for name in ("titles", "persons"))
+    store = document_jobs.document_store(spark, source_dir)
+    titles, persons = store["titles"], store["persons"]
     kinds = {
         "genres": (document_genre_baskets(titles), genres),
         "directors": (document_name_baskets(titles, persons, "directors", min_names=2), directors),

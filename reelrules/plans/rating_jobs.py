@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrules.operators import upsert
-from reelrules.plans.common import loaded_tables, table
+from reelrules.plans.common import loaded_tables, state_dir, table
 from reelrules.session import new_run_dir
 from reelrules.sources.tables import VersionedTable
 
@@ -13,17 +14,18 @@ from reelrules.sources.tables import VersionedTable
 def rating_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the update feed into the rating table: the latest usable update per title wins.
 
-    The merged table is published as a new version of the rating table; ignored updates
-    are written next to it. Merging the same updates again gives the same table.
+    The rating table lasts between runs: version 1 is the loaded one, the next has the updates
+    merged in. A rerun over the same feed changes nothing; ignored updates are written beside it.
     """
-    cat = loaded_tables(spark, source_dir)
-    updates = table(spark, source_dir, "rating_updates")
-    run = new_run_dir(spark, "rating-upsert")
-    ratings = VersionedTable(spark, f"{run}/rating")
-    ratings.publish(cat["rating"].withColumn("updated_at", upsert.F.lit(None).cast("timestamp")))
-    upsert.ignored_updates(updates, cat["title"]).write.parquet(f"{run}/ignored_updates")
-    merged = upsert.upsert_ratings(ratings.read(), updates, cat["title"])
-    ratings.publish(merged)
+    home = state_dir(spark, source_dir, "ratings", ["title_ratings", "title_basics", "rating_updates"])
+    ratings = VersionedTable(spark, f"{home}/rating")
+    if (ratings.current() or 0) < 2:
+        cat = loaded_tables(spark, source_dir)
+        updates = table(spark, source_dir, "rating_updates")
+        if ratings.current() is None:
+            ratings.publish(cat["rating"].withColumn("updated_at", F.lit(None).cast("timestamp")))
+        upsert.ignored_updates(updates, cat["title"]).write.mode("overwrite").parquet(f"{home}/ignored_updates")
+        ratings.publish(upsert.upsert_ratings(ratings.read(), updates, cat["title"]))
     return ratings.read()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 import uuid
 
@@ -53,18 +55,24 @@ def shared_dir(spark: SparkSession) -> str:
     replaced by a fresh temporary folder, which is then also used for checkpoints.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
+    # Spark checkpoints into a new subfolder for each session; what must last goes beside it.
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named or sc.getCheckpointDir():
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
+            sc.setCheckpointDir(named)
+        return (named or sc.getCheckpointDir()).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="reelrules-")
-    sc.setCheckpointDir(folder)
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelrules-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
+def home_dir(spark: SparkSession, source_dir: str, name: str) -> str:
+    """The lasting folder for ``name`` of one source folder; later sessions find it again."""
+    source = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    return f"{shared_dir(spark)}/reelrules/{hashlib.sha1(source.encode()).hexdigest()[:12]}/{name}"
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

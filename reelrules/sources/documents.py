@@ -54,7 +54,7 @@ def write_checked(docs: DataFrame, invalid, collection: "DocumentCollection",
     """Write ``docs`` while counting, in the same pass, the rows written and those ``invalid``.
 
     Returns ``{"rows": written, "invalid": rule-breaking rows}``. The caller decides what an
-    invalid document means (the document jobs fail and remove the collection they made).
+    invalid document means (the document jobs fail and publish nothing).
     """
     from pyspark.sql import Observation
     seen = Observation("documents")
@@ -68,13 +68,6 @@ def write_checked(docs: DataFrame, invalid, collection: "DocumentCollection",
     return {"rows": int(got.get("rows") or 0), "invalid": int(got.get("invalid") or 0)}
 
 
-def remove_collection(spark: SparkSession, path: str) -> None:
-    """Delete a collection folder that the current run created."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def scan_documents(spark: SparkSession, path: str, fmt: str = "parquet", where=None,
                    fields: list[str] | None = None) -> DataFrame:
     """Read a collection with an optional filter and projection (pushed to the scan)."""

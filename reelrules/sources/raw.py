@@ -6,8 +6,6 @@ column, so that a bad cell rejects one row instead of failing the load.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,27 +28,45 @@ def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parq
     return spark.read.format(fmt).load(path)
 
 
-def read_raw_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def stored_as(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+    """Path and format of a table: ``<name>.parquet``, or ``<name>.tsv`` where that does not exist."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    for fmt in ("parquet", "tsv"):
+        path = hadoop.Path(f"{source_dir.rstrip('/')}/{name}.{fmt}")
+        if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+            return path.toString(), fmt
+    raise FileNotFoundError(f"{source_dir} holds neither {name}.parquet nor {name}.tsv")
+
+
+def read_raw_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A raw extract with every column cast to text, in the documented column order."""
+    path, fmt = stored_as(spark, source_dir, name)
     if fmt == "tsv":
         from reelrules.sources.tsv import read_delimited
-        df = read_delimited(spark, f"{source_dir.rstrip('/')}/{name}.tsv")
+        df = read_delimited(spark, path, first_column=RAW_COLUMNS[name][0])
+        if name in ("title_principals", "title_crew"):  # other lines are rejected with their key, by the load
+            df = df.where(F.col(RAW_COLUMNS[name][-1]).isNotNull())
     else:
-        df = read_table(spark, source_dir, name, fmt)
+        df = spark.read.parquet(path)
     cols = [c for c in RAW_COLUMNS[name] if c in df.columns]
     return df.select([F.col(c).cast("string").alias(c) for c in cols])
 
 
-@dataclass(frozen=True)
 class RawCatalog:
-    """The five raw extracts that feed the relational catalogue."""
+    """The five raw extracts that feed the relational catalogue, each read when it is first used."""
 
-    name_basics: DataFrame
-    title_basics: DataFrame
-    title_ratings: DataFrame
-    title_principals: DataFrame
-    title_crew: DataFrame
+    def __init__(self, **tables: DataFrame):
+        self._tables = tables
 
     @classmethod
-    def read(cls, spark: SparkSession, source_dir: str, fmt: str = "parquet") -> "RawCatalog":
-        return cls(**{name: read_raw_table(spark, source_dir, name, fmt) for name in RAW_COLUMNS})
+    def read(cls, spark: SparkSession, source_dir: str) -> "RawCatalog":
+        raw = cls()
+        raw._read = lambda name: read_raw_table(spark, source_dir, name)
+        return raw
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in RAW_COLUMNS:
+            raise AttributeError(name)
+        if name not in self._tables:
+            self._tables[name] = self._read(name)
+        return self._tables[name]

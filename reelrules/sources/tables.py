@@ -7,8 +7,36 @@ marker exists, and readers take the highest complete version. Publishing writes
 
 from __future__ import annotations
 
+import threading
+import uuid
+from collections import defaultdict
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+FINISHED = "_FINISHED"
+_building: dict[str, threading.Lock] = defaultdict(threading.Lock)
+
+
+def built_once(spark: SparkSession, path: str, build: Callable[[str], object]) -> str:
+    """The finished folder under ``path``; ``build(folder)`` makes it where there is none.
+
+    A folder counts once ``build`` has returned and its marker is written, so a build that fails or
+    stops publishes nothing, and the next call starts afresh.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    with _building[path]:
+        if fs.exists(root):
+            for name in sorted(status.getPath().getName() for status in fs.listStatus(root)):
+                if fs.exists(hadoop.Path(f"{path}/{name}/{FINISHED}")):
+                    return f"{path}/{name}"
+        folder = f"{path}/{uuid.uuid4().hex[:12]}"
+        build(folder)
+        fs.create(hadoop.Path(f"{folder}/{FINISHED}")).close()
+        return folder
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):

@@ -63,21 +63,26 @@ def read_tsv(spark: SparkSession, path: str, null_value: str | None = None) -> D
     return df
 
 
-def read_delimited(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
-    """External tab-separated text whose first line is a header, quoting off, every column text.
-
-    Lines are split on tabs exactly, so empty text stays empty and quotes are ordinary
-    characters; a field missing from the end of a line is null. Header lines (the first
-    line of each file) are dropped. ``null_value`` names a spelling to read as null.
+def read_delimited(spark: SparkSession, path: str, null_value: str | None = None,
+                   first_column: str | None = None) -> DataFrame:
+    """External tab-separated text with a header line, quoting off, every column text.
+
+    Lines are split on tabs exactly, so empty text stays empty and quotes are ordinary characters. A
+    field missing from the end of a line is null; a line with too many keeps only its first one.
+    ``null_value`` names a spelling to read as null. Name the ``first_column`` where ``path`` is a folder
+    of several files, of which any may hold the header.
     """
-    lines = spark.read.text(path).select(F.regexp_replace("value", "\r$", "").alias("value"))
-    header = lines.first()
+    lines = spark.read.option("lineSep", "\n").text(path)
+    header = (lines.where(F.startswith("value", F.lit(first_column + "\t"))) if first_column else lines).first()
     if header is None:
         raise ValueError(f"no header line in {path}")
-    columns = header[0].split("\t")
+    data = lines.where(F.col("value") != F.lit(header[0]))
+    data = data.select(F.regexp_replace("value", "\r$", "").alias("value"))
+    columns = header[0].rstrip("\r").split("\t")
     parts = F.split(F.col("value"), "\t", -1)
-    df = lines.where(F.col("value") != F.lit(header[0])).select(
-        [F.get(parts, i).alias(c) for i, c in enumerate(columns)])
+    whole = F.size(parts) <= F.lit(len(columns))
+    df = data.select(F.get(parts, 0).alias(columns[0]),
+                     *[F.when(whole, F.get(parts, i)).alias(c) for i, c in enumerate(columns) if i])
     if null_value is not None:
         df = df.select([F.nullif(F.col(c), F.lit(null_value)).alias(c) for c in columns])
     return df

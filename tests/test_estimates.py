@@ -30,13 +30,12 @@ def test_director_name_frequency_band(spark, data_root):
 
 
 def test_genre_without_credited_people_is_listed_with_zero(spark, monkeypatch):
-    from reelrules.operators.catalog import Catalog
     # Made-up catalogue for the test: one title with a credit, one genre whose only title has none.
     has_genre = spark.createDataFrame([(1, "Drama"), (2, "News")], "tconst int, genreName string")
     credit = spark.createDataFrame([(1, 7)], "tconst int, nconst int")
     empty = spark.createDataFrame([], "tconst int, nconst int")
     tables = {"has_genre": has_genre, "acts_in": credit, "directs": empty, "writes": empty, "produces": empty}
-    monkeypatch.setattr(mining_jobs, "purged_tables", lambda spark, source_dir: Catalog(tables, {}))
+    monkeypatch.setattr(mining_jobs, "purged_tables", lambda spark, source_dir: tables)
     got = {r.genreName: r.people_estimate
            for r in mining_jobs.approx_distinct_people_per_genre(spark, "unused").collect()}
     assert got == {"Drama": 1.0, "News": 0.0}

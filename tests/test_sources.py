@@ -77,7 +77,7 @@ def test_raw_tab_separated_extract_reads_exactly(spark, tmp_path):
     folder.mkdir()
     (folder / "name_basics.tsv").write_text(text, encoding="utf-8")
     from reelrules.sources.raw import read_raw_table
-    rows = sorted(map(tuple, read_raw_table(spark, str(folder), "name_basics", "tsv").collect()))
+    rows = sorted(map(tuple, read_raw_table(spark, str(folder), "name_basics").collect()))
     assert rows == [("nm0000001", "", "1950", "\\N", "actor", "\\N"),
                     ("nm0000002", "NA", "\\N", "\\N", "actor", "\\N"),
                     ("nm0000003", '"Quote', "\\N", "\\N", "actor", "\\N"),
@@ -89,3 +89,25 @@ def test_resumable_load_of_nothing(spark, tmp_path):
     coll, progress = str(tmp_path / "coll"), str(tmp_path / "progress")
     assert resumable_load(docs, coll, progress, chunks=4, chunks_per_step=2) == 2
     assert resumable_load(docs, coll, progress, chunks=4, chunks_per_step=2) == 0
+
+
+def test_catalogue_loads_from_tab_separated_extracts(spark, tmp_path):
+    """Extracts made up for the test: a fused title, and people and titles with a field too many or too few."""
+    from reelrules.plans.common import loaded_tables
+    files = {
+        "name_basics": ["nconst primaryName birthYear deathYear primaryProfession knownForTitles",
+                        'nm0000001 "Ann 1950 \\N actor \\N', "nm0000002  \\N \\N actor \\N", "nm0000003 Cid \\N \\N actor",
+                        "nm0000001 Ann 1950"],
+        "title_basics": ["tconst titleType primaryTitle originalTitle isAdult startYear endYear runtimeMinutes genres",
+                         'tt0000001 movie "A A 0 1999 \\N 90 Drama', "tt0000002 movie B B 0 1999 \\N 90 Drama extra",
+                         "tt0000003 movie C C 0 1999 \\N 90 News"],
+        "title_ratings": ["tconst averageRating numVotes", "tt0000001 7.5 10", "tt0000003 7.5"],
+        "title_principals": ["tconst ordering nconst category job characters", "tt0000001 1 nm0000002 actor \\N \\N"],
+        "title_crew": ["tconst directors writers", "tt0000001 nm0000002 \\N", "tt0000003 nm0000002"],
+    }
+    for name, lines in files.items():
+        (tmp_path / f"{name}.tsv").write_text("".join(x.replace(" ", "\t") + "\n" for x in lines))
+    cat = loaded_tables(spark, str(tmp_path))
+    assert cat.counts() == {"person": 1, "title": 2, "genre": 28, "rating": 1, "has_genre": 2,
+                            "directs": 1, "writes": 0, "produces": 0, "acts_in": 1}
+    assert cat["person"].first().primaryName == "" and cat["title"].where("tconst = 1").first().primaryTitle == '"A'

@@ -37,22 +37,18 @@ def test_person_rules(spark):
     assert got == [(2, "primaryName", "not_null"), (5, "primaryName", "max_length")]
 
 
-def test_invalid_document_fails_the_write_and_leaves_nothing(spark):
-    import os
-
+def test_invalid_document_fails_the_write_and_leaves_nothing(spark, tmp_path):
     import pytest
     from reelrules.plans.document_jobs import DocumentError, _person_invalid, _store
-    from reelrules.session import new_run_dir
 
+    (tmp_path / "name_basics.tsv").write_text("nconst\tprimaryName\n")
+    source = str(tmp_path)
     docs = spark.createDataFrame([(1, "Ann", None, None), (2, None, None, None), (3, "y" * 256, None, None)],
                                  "_id bigint, primaryName string, birthYear int, deathYear int")
     with pytest.raises(DocumentError, match="1 documents break a rule"):
-        _store(spark, docs, _person_invalid(docs), "persons", 3)
+        _store(spark, source, docs, _person_invalid(docs), "persons", docs)
     ok = docs.where("_id < 3")
-    stored = _store(spark, ok, _person_invalid(ok), "persons", 2)
+    with pytest.raises(DocumentError, match="2 documents written, 3 rows read"):
+        _store(spark, source, ok, _person_invalid(ok), "persons", docs)
+    stored = _store(spark, source, ok, _person_invalid(ok), "persons", ok)
     assert sorted(r["_id"] for r in stored.collect()) == [1, 2]
-    path = new_run_dir(spark, "kept")
-    with pytest.raises(DocumentError, match="3 documents written, 4 rows read"):
-        _store(spark, docs.where("_id < 3").union(docs.where("_id = 1")), _person_invalid(docs), "persons", 4,
-               path=path)
-    assert os.path.exists(path.replace("file:", ""))
