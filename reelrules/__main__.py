@@ -42,11 +42,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--size-shuffles", action="store_true",
                         help="set the shuffle partitions from the size of SOURCE_DIR")
+    parser.add_argument("--min-count", type=int, help="baskets that a name must be in, for mining jobs")
+    parser.add_argument("--support", type=float, help="smallest share of baskets of an itemset")
+    parser.add_argument("--confidence", type=float, help="smallest confidence of a rule")
     args = parser.parse_args(argv)
+    job = jobs()[args.job]
+    given = {k: v for k in ("min_count", "support", "confidence") if (v := getattr(args, k)) is not None}
+    if unknown := set(given) - set(inspect.signature(job).parameters):
+        parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
     spark = build_session(args.master)
     if args.size_shuffles:
         size_shuffles(spark, args.source_dir)
-    jobs()[args.job](spark, args.source_dir).write.mode("overwrite").format(args.format).save(args.output_dir)
+    job(spark, args.source_dir, **given).write.mode("overwrite").format(args.format).save(args.output_dir)
 
 
 if __name__ == "__main__":

@@ -38,8 +38,8 @@ class MiningRun:
     report_dir: str
 
 
-def mine(spark: SparkSession, baskets: DataFrame, name: str, min_support: float,
-         min_confidence: float, min_count: int | None = None, min_size_after: int = 2,
+def mine(spark: SparkSession, baskets: DataFrame, name: str, support: float,
+         confidence: float, min_count: int | None = None, min_size_after: int = 2,
          num_partitions: int | None = None) -> MiningRun:
     """Prune (when ``min_count`` is given) once, then mine itemsets and rules from ``baskets``.
 
@@ -59,10 +59,10 @@ def mine(spark: SparkSession, baskets: DataFrame, name: str, min_support: float,
     stages.append(("baskets_mined", n))
     if min_count is not None:
         stages.append(("min_count", min_count))
-    itemsets = mining.frequent_itemsets(kept, min_support, n=n, num_partitions=num_partitions)
+    itemsets = mining.frequent_itemsets(kept, support, n=n, num_partitions=num_partitions)
     itemsets.write.parquet(f"{run}/itemsets")
     itemsets = spark.read.parquet(f"{run}/itemsets")
-    rules = mining.association_rules(itemsets, n, min_confidence)
+    rules = mining.association_rules(itemsets, n, confidence)
     rules.write.parquet(f"{run}/rules")
     rules = spark.read.parquet(f"{run}/rules")
     literal_table(spark, stages, "stage string, baskets bigint").write.parquet(f"{run}/report/counts")
@@ -162,39 +162,43 @@ def genre_one_hot(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Itemsets and rules from the published catalogue
 
-def _genre_run(spark: SparkSession, source_dir: str) -> MiningRun:
-    return mine(spark, genre_basket_set(spark, source_dir), "genre-rules", GENRE_SUPPORT,
-                GENRE_CONFIDENCE)
+def _genre_run(spark: SparkSession, source_dir: str, support: float, confidence: float) -> MiningRun:
+    return mine(spark, genre_basket_set(spark, source_dir), "genre-rules", support,
+                confidence)
 
 
-def _people_run(spark: SparkSession, source_dir: str, credit_table: str, min_count: int,
+def _people_run(spark: SparkSession, source_dir: str, credit_table: str, min_count: int, support: float, confidence: float,
                 by_id: bool = False) -> MiningRun:
     baskets = (credit_id_baskets if by_id else credit_name_baskets)(spark, source_dir, credit_table)
-    return mine(spark, baskets, f"{credit_table}-rules", PEOPLE_SUPPORT, PEOPLE_CONFIDENCE,
+    return mine(spark, baskets, f"{credit_table}-rules", support, confidence,
                 min_count)
 
 
-def genre_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+def genre_itemsets(spark: SparkSession, source_dir: str, support: float = GENRE_SUPPORT,
+                   confidence: float = GENRE_CONFIDENCE) -> DataFrame:
     """Every genre set in at least 1 % of genre baskets."""
-    return _genre_run(spark, source_dir).itemsets
+    return _genre_run(spark, source_dir, support, confidence).itemsets
 
 
-def top_genre_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_genre_itemsets(spark: SparkSession, source_dir: str, support: float = GENRE_SUPPORT,
+                       confidence: float = GENRE_CONFIDENCE) -> DataFrame:
     """The ten most frequent genre sets."""
-    return mining.top_itemsets(_genre_run(spark, source_dir).itemsets)
+    return mining.top_itemsets(_genre_run(spark, source_dir, support, confidence).itemsets)
 
 
-def genre_rules_relational(spark: SparkSession, source_dir: str) -> DataFrame:
+def genre_rules_relational(spark: SparkSession, source_dir: str, support: float = GENRE_SUPPORT,
+                           confidence: float = GENRE_CONFIDENCE) -> DataFrame:
     """Genre association rules at support 0.01 and confidence 0.5."""
-    return _genre_run(spark, source_dir).rules
+    return _genre_run(spark, source_dir, support, confidence).rules
 
 
-def suggest_missing_genres(spark: SparkSession, source_dir: str) -> DataFrame:
+def suggest_missing_genres(spark: SparkSession, source_dir: str, support: float = GENRE_SUPPORT,
+                           confidence: float = GENRE_CONFIDENCE) -> DataFrame:
     """Genres that each title probably lacks, by the rules that suggest a single genre.
 
     Rules are matched with the distinct genre sets, of which there are far fewer than titles.
     """
-    run = _genre_run(spark, source_dir)
+    run = _genre_run(spark, source_dir, support, confidence)
     rules = run.rules.where(F.size("consequents") == 1).select(
         "antecedents", F.col("consequents")[0].alias("genreName"), "confidence", F.explode("antecedents").alias("item"))
     sets = run.baskets.select("items").distinct()
@@ -206,62 +210,71 @@ def suggest_missing_genres(spark: SparkSession, source_dir: str) -> DataFrame:
     return run.baskets.join(best, "items").select(F.col("basket").alias("tconst"), "genreName", "confidence")
 
 
-def top_genre_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_genre_rules(spark: SparkSession, source_dir: str, support: float = GENRE_SUPPORT,
+                    confidence: float = GENRE_CONFIDENCE) -> DataFrame:
     """The ten strongest genre rules."""
-    return mining.top_rules(_genre_run(spark, source_dir).rules)
+    return mining.top_rules(_genre_run(spark, source_dir, support, confidence).rules)
 
 
 def director_itemsets(spark: SparkSession, source_dir: str,
-                      min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
+                      min_count: int = PEOPLE_MIN_COUNT, support: float = PEOPLE_SUPPORT,
+                      confidence: float = PEOPLE_CONFIDENCE) -> DataFrame:
     """Frequent co-director name sets after pruning."""
-    return _people_run(spark, source_dir, "directs", min_count).itemsets
+    return _people_run(spark, source_dir, "directs", min_count, support, confidence).itemsets
 
 
 def producer_itemsets(spark: SparkSession, source_dir: str,
-                      min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
+                      min_count: int = PEOPLE_MIN_COUNT, support: float = PEOPLE_SUPPORT,
+                      confidence: float = PEOPLE_CONFIDENCE) -> DataFrame:
     """Frequent co-producer name sets after pruning."""
-    return _people_run(spark, source_dir, "produces", min_count).itemsets
+    return _people_run(spark, source_dir, "produces", min_count, support, confidence).itemsets
 
 
 def director_rules_relational(spark: SparkSession, source_dir: str,
-                              min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
+                              min_count: int = PEOPLE_MIN_COUNT, support: float = PEOPLE_SUPPORT,
+                              confidence: float = PEOPLE_CONFIDENCE) -> DataFrame:
     """Co-director rules by name."""
-    return _people_run(spark, source_dir, "directs", min_count).rules
+    return _people_run(spark, source_dir, "directs", min_count, support, confidence).rules
 
 
 def top_director_rules(spark: SparkSession, source_dir: str,
-                       min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
+                       min_count: int = PEOPLE_MIN_COUNT, support: float = PEOPLE_SUPPORT,
+                       confidence: float = PEOPLE_CONFIDENCE) -> DataFrame:
     """The ten strongest co-director rules."""
-    return mining.top_rules(_people_run(spark, source_dir, "directs", min_count).rules)
+    return mining.top_rules(_people_run(spark, source_dir, "directs", min_count, support, confidence).rules)
 
 
 def producer_rules_relational(spark: SparkSession, source_dir: str,
-                              min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
+                              min_count: int = PEOPLE_MIN_COUNT, support: float = PEOPLE_SUPPORT,
+                              confidence: float = PEOPLE_CONFIDENCE) -> DataFrame:
     """Co-producer rules by name."""
-    return _people_run(spark, source_dir, "produces", min_count).rules
+    return _people_run(spark, source_dir, "produces", min_count, support, confidence).rules
 
 
 def writer_rules_relational(spark: SparkSession, source_dir: str,
-                            min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
+                            min_count: int = PEOPLE_MIN_COUNT, support: float = PEOPLE_SUPPORT,
+                            confidence: float = PEOPLE_CONFIDENCE) -> DataFrame:
     """Co-writer rules by name."""
-    return _people_run(spark, source_dir, "writes", min_count).rules
+    return _people_run(spark, source_dir, "writes", min_count, support, confidence).rules
 
 
 def actor_rules_relational(spark: SparkSession, source_dir: str,
-                           min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
+                           min_count: int = PEOPLE_MIN_COUNT, support: float = PEOPLE_SUPPORT,
+                           confidence: float = PEOPLE_CONFIDENCE) -> DataFrame:
     """Co-cast rules by name."""
-    return _people_run(spark, source_dir, "acts_in", min_count).rules
+    return _people_run(spark, source_dir, "acts_in", min_count, support, confidence).rules
 
 
 def director_rules_by_id(spark: SparkSession, source_dir: str,
-                         min_count: int = PEOPLE_MIN_COUNT) -> DataFrame:
+                         min_count: int = PEOPLE_MIN_COUNT, support: float = PEOPLE_SUPPORT,
+                         confidence: float = PEOPLE_CONFIDENCE) -> DataFrame:
     """Co-director rules by person id, so namesakes stay apart."""
-    return _people_run(spark, source_dir, "directs", min_count, by_id=True).rules
+    return _people_run(spark, source_dir, "directs", min_count, support, confidence, by_id=True).rules
 
 
 def director_rules_at_scale(spark: SparkSession, source_dir: str, min_count: int | None = None,
-                            min_support: float = PEOPLE_SUPPORT,
-                            min_confidence: float = PEOPLE_CONFIDENCE) -> DataFrame:
+                            support: float = PEOPLE_SUPPORT,
+                            confidence: float = PEOPLE_CONFIDENCE) -> DataFrame:
     """Co-director rules with a name threshold that grows with the catalogue.
 
     ``min_count`` is by default a thousandth of the director baskets, rounded up, and at least 2,
@@ -270,7 +283,7 @@ def director_rules_at_scale(spark: SparkSession, source_dir: str, min_count: int
     baskets = _written(spark, credit_name_baskets(spark, source_dir, "directs"), "director-baskets")
     if min_count is None:
         min_count = max(2, -(-baskets.count() // 1000))
-    return mine(spark, baskets, "directs-rules-at-scale", min_support, min_confidence, min_count).rules
+    return mine(spark, baskets, "directs-rules-at-scale", support, confidence, min_count).rules
 
 
 # ---------------------------------------------------------------------------------------------
