@@ -1,21 +1,21 @@
 """Benchmark decontamination by question templates.
 
-Numbers, names and units are replaced by typed placeholders, so a question that was re-used with other values
-still has the same template. Windows of template words are joined by hash with those of the benchmark. In
-windows that line up, a value of the benchmark must always stand for the same value of the document; chance
-matches of common phrases fail that or cover too little of the item.
+Two kinds of windows of a benchmark item are looked up in the documents. Windows of its words find copied
+stretches. In windows of its template, numbers, names and units are replaced by typed
+placeholders, so a question that was re-used with other values still matches. Matches at neighbouring shifts
+belong together: words that were put in or left out move the rest of an item, but do not hide it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelrules.llm.staging import written
-from reelrules.llm.text import Slice, Spans, id_and_text, mix, slices, words
+from reelrules.llm.text import Slice, Spans, Words, id_and_text, mix, slices, words
 
 # Words of letters, digits and bytes beyond ASCII.
 BETWEEN = np.ones(256, bool)
@@ -28,24 +28,53 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram gr
          "pounds ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week "
          "weeks month months year years percent dollar dollars euro euros cent cents usd eur gbp degree degrees").split()
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (101, 102, 103))
-# Broadcast windows of the benchmark at a time; a larger benchmark takes more scans of the documents.
-AT_ONCE = 1 << 20
+# Bytes of the benchmark's text that are broadcast at a time; a larger benchmark takes more scans of the documents.
+AT_ONCE = 4 << 20
+# Pairs of matching windows that are compared at a time, if they are of several documents.
+PAIRS = 1 << 20
+# Items with fewer words only count where they are the whole document.
+LEAST = 8
 
 
 def _hash_words(names: list[str]) -> np.ndarray:
     data = [x.encode() for x in names]
-    return words(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])).hashes
+    return np.sort(words(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])).hashes)
 
 
-_UNIT_HASHES = np.sort(_hash_words(UNITS))
+_UNIT_HASHES = _hash_words(UNITS)
 
 
-def template_windows(part: Slice, size: int) -> dict[str, np.ndarray]:
-    """Every window of template words: ``owner``, ``place``, ``window`` and its ``values``.
+@dataclass
+class Template:
+    """Words of several texts, and the tokens of their templates: a word or a placeholder each.
 
-    ``values`` has one row a window: the hash of each placeholder's word, 0 for ordinary words. Windows with
-    fewer ordinary words than placeholders are left out. A text of less than ``size`` words is one window.
+    Token ``i`` stands for the words ``starts[i]`` to ``starts[i + 1]``; ``first`` has each text's first token.
+    ``values`` has the hash of a placeholder's word, 0 for ordinary words.
     """
+
+    words: Words
+    starts: np.ndarray
+    first: np.ndarray
+    shape: np.ndarray
+    values: np.ndarray
+
+    def windows(self, length: int, exact: bool) -> tuple[np.ndarray, np.ndarray]:
+        """First position and hash of each window of words (``exact``) or of tokens.
+
+        Windows with fewer ordinary words than placeholders are left out, and so are those of tokens without a
+        placeholder: they say no more than those of words.
+        """
+        first, codes = (self.words.first, self.words.hashes) if exact else (self.first, self.shape)
+        at = np.arange(len(codes))
+        at = at[at + length <= np.repeat(first[1:], np.diff(first))]
+        slots = np.append(0, np.cumsum(self.values != 0))
+        slots = slots[at + length] - slots[at]
+        at = at[((slots > 0) | exact) & (2 * slots <= length)]
+        return at, Spans(mix(codes))(at, at + length)
+
+
+def template(part: Slice) -> Template:
+    """The words and templates of a slice's texts."""
     data = part.data.copy()
     if len(data) > 2:  # a point or comma within a number belongs to it
         inner = np.flatnonzero(np.isin(data[1:-1], list(b".,")) & _DIGIT[data[:-2]] & _DIGIT[data[2:]]) + 1
@@ -53,88 +82,167 @@ def template_windows(part: Slice, size: int) -> dict[str, np.ndarray]:
     found = words(data, part.offsets, lower=True, between=BETWEEN)
     n = len(found.hashes)
     if not n:
-        none = np.zeros(0, np.int64)
-        return {"owner": none, "place": none, "window": none.astype(np.uint64), "values": np.zeros((0, size), np.uint64)}
+        none = np.zeros(0, np.uint64)
+        return Template(found, np.zeros(1, np.int64), found.first, none, none)
     head = data[found.starts]
     number = _DIGIT[head]
     stops = np.append(0, np.cumsum(_STOP[data]))
     opens = np.append(True, stops[found.starts[1:]] > stops[found.ends[:-1]])
-    opens[found.first[:-1][found.first[:-1] < n]] = True
+    opens[found.first[found.first < n]] = True
     follow = data[np.minimum(found.starts + 1, len(data) - 1)]
     capital = (head >= 65) & (head <= 90) | (head == 0xC3) & (follow >= 0x80) & (follow <= 0x9E)
     unit = np.append(False, number[:-1]) & np.isin(found.hashes, _UNIT_HASHES)
-    name = capital & ~opens & ~unit
+    name = capital & ~unit & ~opens
+    starts = np.arange(n + 1)
     shape = np.select([number, unit, name], [NUMBER, UNIT, NAME], found.hashes)
     values = np.where(number | unit | name, found.hashes, np.uint64(0))
-    counts = np.diff(found.first)
-    owner = np.repeat(np.arange(len(part)), counts)
-    at = np.arange(n)
-    ends = found.first[owner + 1]
-    at = at[(at + size <= ends) | (at == found.first[owner]) & (counts[owner] < size)]
-    stop = np.minimum(at + size, ends[at])
-    slots = np.append(0, np.cumsum(values != 0))
-    at, stop = (x[2 * (slots[stop] - slots[at]) <= stop - at] for x in (at, stop))
-    place = at[:, None] + np.arange(size)
-    inside = np.where(place < stop[:, None], np.append(values, np.zeros(size, np.uint64))[place], np.uint64(0))
-    return {"owner": owner[at], "place": at - found.first[owner[at]], "window": Spans(mix(shape))(at, stop), "values": inside}
-
-
-def _windows(rows: DataFrame, size: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """Template windows as rows: all, or those with a ``wanted`` hash."""
-    shared = None if wanted is None else rows.sparkSession.sparkContext.broadcast(np.sort(wanted))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
-                found = template_windows(part, size)
-                if shared is not None:
-                    known = shared.value
-                    at = np.minimum(np.searchsorted(known, found["window"]), len(known) - 1)
-                    keep = known[at] == found["window"]
-                    found = {k: x[keep] for k, x in found.items()}
-                n = len(found["owner"])
-                values = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * size), pa.array(found["values"].view(np.int64).ravel()))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[part.rows].take(pa.array(found["owner"])), pa.array(found["place"]),
-                     pa.array(found["window"].view(np.int64)), values], ["doc_id", "place", "window", "values"])
-
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, place long, window long, values array<long>")
+    return Template(found, starts, np.searchsorted(starts, found.first), shape[starts[:-1]], values[starts[1:] - 1])
+
+
+class Items:
+    """The windows of benchmark items, and how much of an item a text holds."""
+
+    def __init__(self, ids: pa.Array, part: Slice, size: int, share: float, run: int):
+        self.ids, self.size, self.share, self.run = ids, size, share, run
+        self.all = template(part)
+        self.hashes, columns, self.base = {}, [], {}
+        total = 0
+        for exact in (True, False):
+            first = self.all.words.first if exact else self.all.first
+            counts = np.diff(first)
+            # Edits leave no long window of a short item whole.
+            sizes = np.where(exact & (counts >= size) & (counts < 2 * size), size // 2, np.minimum(counts, size))
+            owner = np.repeat(np.arange(len(counts)), counts)
+            for length in np.unique(sizes[counts > 0]).tolist():
+                at, found = self.all.windows(length, exact)
+                keep = sizes[owner[at]] == length
+                at, found = at[keep], found[keep]
+                order = np.argsort(found, kind="stable")
+                at = at[order]
+                self.hashes[length, exact], self.base[length, exact] = found[order], total
+                total += len(at)
+                begin, end = (at, at + length) if exact else (self.all.starts[at], self.all.starts[at + length])
+                columns.append(np.stack([owner[at], begin, end, np.full(len(at), -1) if exact else at, np.full(len(at), length)]).astype(np.int32))
+        self.windows = np.concatenate(columns, axis=1) if columns else np.zeros((5, 0), np.int32)
+
+    def search(self, part: Slice) -> Iterator[tuple[int, int, float, bool]]:
+        """Text, item, share of the item's words and whether the values are its own, for each place with an item."""
+        text = template(part)
+        hits = []
+        for (length, exact), known in self.hashes.items():
+            at, found = text.windows(length, exact)
+            low = np.searchsorted(known, found)
+            keep = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == found) if len(known) else np.zeros(0, np.int64)
+            at, low, high = at[keep], low[keep], np.searchsorted(known, found[keep], "right")
+            word = at if exact else text.starts[at]
+            hits.append(np.stack([np.searchsorted(text.words.first, word, "right") - 1, word, at, low + self.base[length, exact], high - low]))
+        hits = np.concatenate(hits, axis=1) if hits else np.zeros((5, 0), np.int64)
+        hits = hits[:, np.argsort(hits[0], kind="stable")]
+        sums, start = np.cumsum(hits[4]), 0
+        while start < hits.shape[1]:
+            stop = np.searchsorted(sums, (sums[start - 1] if start else 0) + PAIRS, "right")
+            stop = np.searchsorted(hits[0], hits[0, min(stop, hits.shape[1] - 1)]) if stop < hits.shape[1] else stop
+            stop = stop if stop > start else np.searchsorted(hits[0], hits[0, start], "right")
+            yield from self._places(text, hits[:, start:stop])
+            start = stop
+
+    def _places(self, text: Template, hits: np.ndarray) -> Iterator[tuple[int, int, float, bool]]:
+        counts = hits[4]
+        window = np.arange(counts.sum()) + np.repeat(hits[3] - np.cumsum(counts) + counts, counts)
+        owner, word, at = np.repeat(hits[:3], counts, axis=1)
+        item, begin, end, token, length = self.windows[:, window].astype(np.int64)
+        shift = word - begin
+        order = np.lexsort((shift, item, owner))
+        owner, at, item, begin, end, token, length, shift = (x[order] for x in (owner, at, item, begin, end, token, length, shift))
+        first = self.all.words.first
+        n = np.diff(first)[item]
+        new = np.append(True, (owner[1:] != owner[:-1]) | (item[1:] != item[:-1]) | (np.diff(shift) > n[1:] // 2))
+        cuts = np.flatnonzero(new)
+        most = np.add.reduceat(end - begin, cuts)
+        enough = most >= np.minimum(n[cuts], self.size + 1)
+        for low, high in zip(cuts[enough], np.append(cuts[1:], len(item))[enough]):
+            i, total, zero = item[low], n[low], first[item[low]]
+            near = slice(low, high)
+            exact = token[near] < 0
+            same, covered = (_inside(total, begin[near][x] - zero, end[near][x] - zero) for x in (exact, slice(None)))
+            held = covered.sum()
+            edges = np.flatnonzero(np.diff(np.concatenate([[0], covered, [0]])))
+            longest = (edges[1::2] - edges[::2]).max()
+            if held < total and longest < self.run and (held <= self.size or held < self.share * total):
+                continue
+            if total < LEAST and text.words.first[owner[low] + 1] - text.words.first[owner[low]] != total:
+                continue
+            agree, own = self._values(text, i, same, at[near][~exact], token[near][~exact], length[near][~exact])
+            if agree:
+                yield owner[low], i, held / total, own
+
+    def _values(self, text: Template, item: int, same: np.ndarray, at: np.ndarray, token: np.ndarray, length: np.ndarray) -> tuple[bool, bool]:
+        """Whether each of the item's values stands for one value, and whether all values are its own."""
+        low, high = self.all.first[item:item + 2]
+        start = self.all.starts[low:high] - self.all.words.first[item]
+        values = self.all.values[low:high]
+        step = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+        slot, value = np.repeat(token, length) + step - low, text.values[np.repeat(at, length) + step]
+        there = np.where(same[start], values, np.uint64(0))
+        open_ = (values[slot] != 0) & ~same[start[slot]]
+        slot, value = slot[open_], value[open_]
+        if len(slot):
+            # Each placeholder's value in most of the windows.
+            pairs, times = np.unique(np.stack([slot.astype(np.uint64), value]), axis=1, return_counts=True)
+            order = np.argsort(times, kind="stable")
+            there[pairs[0, order].astype(np.int64)] = pairs[1, order]
+        seen = there != 0
+        own = bool((there[seen] == values[seen]).all())
+        if own:
+            return True, True
+        pairs = np.unique(np.stack([values[seen], there[seen]]), axis=1)
+        return len(np.unique(pairs[0])) == pairs.shape[1], False
+
+
+def _inside(length: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which of ``length`` words lie in one of the spans."""
+    change = np.bincount(begin, minlength=length + 1) - np.bincount(end, minlength=length + 1)
+    return np.cumsum(change[:-1]) > 0
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
-                 item_text: str = "text", size: int = 8, share: float = 0.5) -> DataFrame:
+                 item_text: str = "text", size: int = 8, share: float = 0.5, run: int = 13) -> DataFrame:
     """Documents that hold benchmark items, with their own or other values.
 
-    One row a document and item: ``doc_id``, ``item_id``, ``share`` of the item's windows that line up in one
-    place, and ``same_values``: whether numbers, names and units are the benchmark's own. At least ``share`` must
-    line up. Null and empty texts hold nothing, and neither do documents or items with a null id. Rows with equal
-    ids count as one document.
+    One row a document and item: ``doc_id``, ``item_id``, ``share`` of the item's words that were found together,
+    and ``same_values``: whether numbers, names and units are the benchmark's own. An item counts if ``share`` of
+    its words and more than one window of ``size`` words are found, or ``run`` words in a row, or all of a shorter
+    one. A value of the item must stand for one value of the document. Null and empty texts hold nothing, and neither do
+    documents or items with a null id. Rows with equal ids count as one document.
     """
-    items = _windows(id_and_text(benchmark, item_id, item_text).where("doc_id is not null"), size)
-    items = written(items.toDF("item_id", "item_place", "window", "item_values"), "benchmark-windows")
-    chunks = -(-items.count() // AT_ONCE)
+    items = id_and_text(benchmark, item_id, item_text).where("doc_id is not null and text != ''")
     rows = id_and_text(docs, doc_id, text).where("doc_id is not null")
-    hits = None
-    for chunk in range(max(1, chunks)):
-        wanted = items.where(F.pmod("window", F.lit(max(1, chunks))) == chunk).select("window").distinct().toPandas()["window"]
-        if len(wanted):
-            found = _windows(rows, size, wanted.to_numpy(np.int64).view(np.uint64))
-            hits = found if hits is None else hits.unionByName(found)
-    hits = _windows(rows.limit(0), size) if hits is None else hits
-    totals = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("total"))
-    lined = hits.join(items, "window").withColumn("shift", F.col("place") - F.col("item_place"))
-    lined = written(lined.select("doc_id", "item_id", "shift", "item_place", "values", "item_values"), "benchmark-hits")
-    key = ["doc_id", "item_id", "shift"]
-    counts = lined.groupBy(*key).agg(F.countDistinct("item_place").alias("n"))
-    pairs = lined.select(*key, F.explode(F.arrays_zip("values", "item_values")).alias("v")).where("v.item_values != 0")
-    pairs = pairs.groupBy(*key, F.col("v.item_values").alias("item_value")).agg(F.min("v.values").alias("low"), F.max("v.values").alias("high"))
-    values = pairs.groupBy(*key).agg(F.max(F.col("low") != F.col("high")).alias("clash"),
-                                     F.min((F.col("low") == F.col("item_value")) & (F.col("high") == F.col("item_value"))).alias("same"))
-    found = counts.join(values, key, "left").join(totals, "item_id").where("not coalesce(clash, false)")
-    found = found.withColumn("share", F.col("n") / F.col("total")).where(F.col("share") >= share)
-    best = found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max(F.coalesce("same", F.lit(True))).alias("same_values"))
-    return best
+    kinds = [x.schema["doc_id"].dataType.simpleString() for x in (rows, items)]
+    schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, share double, same_values boolean"
+    chunks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // AT_ONCE)
+    found = docs.sparkSession.createDataFrame([], schema)
+    for chunk in range(chunks):
+        table = items.where(F.pmod(F.xxhash64("doc_id"), F.lit(chunks)) == chunk).toArrow().combine_chunks()
+        for batch in table.to_batches():
+            whole = next(slices(batch, "text", 1 << 62))
+            found = found.union(_search(rows, Items(batch.column("doc_id"), whole, size, share, run), schema))
+    return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max("same_values").alias("same_values"))
+
+
+def _search(rows: DataFrame, items: Items, schema: str) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(items)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", 1 << 20):
+                found = list(shared.value.search(part))
+                if found:
+                    owner, item, share, own = zip(*found)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id")[part.rows].take(pa.array(owner)), shared.value.ids.take(pa.array(item)),
+                         pa.array(share, pa.float64()), pa.array(own, pa.bool_())], ["doc_id", "item_id", "share", "same_values"])
+
+    return rows.mapInArrow(find, schema)
 
 
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -98,3 +98,18 @@ def test_questions_with_other_values_are_found(spark):
     found = {(r.doc_id, r.item_id): r.same_values for r in templates.contaminated(docs, bench).collect()}
     assert found == {(1, 10): True, (2, 10): False}
     assert templates.contaminated(docs, bench.limit(0)).count() == templates.contaminated(docs.limit(0), bench).count() == 0
+
+
+def leaks(spark, items, texts):
+    """Pairs of text and item numbers that are found, with whether the values are the item's own."""
+    docs, bench = (spark.createDataFrame(list(enumerate(x)), "doc_id long, text string") for x in (texts, items))
+    return {(r.doc_id, r.item_id): r.same_values for r in templates.contaminated(docs, bench, item_id="doc_id").collect()}
+
+
+def test_edited_and_partial_items_are_found(spark):
+    rng = random.Random(7)
+    items = [prose(rng, ["ka", "lo", "mi", "tu", "re", "so", "na"], n).split() for n in (15, 16, 24, 59)]
+    inserted = [x[:len(x) // 2] + ["new"] + x[len(x) // 2:] for x in items]
+    parts = [items[2][:13], items[3][20:50], items[3][:8], items[2][:6] + items[3][:6]]
+    found = leaks(spark, [" ".join(x) for x in items], [f"before it {' '.join(x)} after it" for x in inserted + parts])
+    assert found == {(0, 0): True, (1, 1): True, (2, 2): True, (3, 3): True, (4, 2): True, (5, 3): True}
