@@ -1,7 +1,7 @@
 """Benchmark decontamination by question templates.
 
 Two kinds of windows of a benchmark item are looked up in the documents. Windows of its words find copied
-stretches. In windows of its template, numbers, names and units are replaced by typed
+stretches, whatever numbers they hold. In windows of its template, numbers, names and units are replaced by typed
 placeholders, so a question that was re-used with other values still matches. Matches at neighbouring shifts
 belong together: words that were put in or left out move the rest of an item, but do not hide it.
 """
@@ -32,8 +32,8 @@ NUMBER, NAME, UNIT = (np.uint64(x) for x in (101, 102, 103))
 AT_ONCE = 4 << 20
 # Pairs of matching windows that are compared at a time, if they are of several documents.
 PAIRS = 1 << 20
-# Items with fewer words only count where they are the whole document.
-LEAST = 8
+# Items with fewer words are no questions: they only count where they are the whole document.
+LEAST = 4
 
 
 def _hash_words(names: list[str]) -> np.ndarray:
@@ -61,15 +61,16 @@ class Template:
     def windows(self, length: int, exact: bool) -> tuple[np.ndarray, np.ndarray]:
         """First position and hash of each window of words (``exact``) or of tokens.
 
-        Windows with fewer ordinary words than placeholders are left out, and so are those of tokens without a
-        placeholder: they say no more than those of words.
+        Windows of tokens without a placeholder say no more than those of words; those with fewer than four
+        ordinary words, or fewer than placeholders, say too little.
         """
         first, codes = (self.words.first, self.words.hashes) if exact else (self.first, self.shape)
         at = np.arange(len(codes))
         at = at[at + length <= np.repeat(first[1:], np.diff(first))]
-        slots = np.append(0, np.cumsum(self.values != 0))
-        slots = slots[at + length] - slots[at]
-        at = at[((slots > 0) | exact) & (2 * slots <= length)]
+        if not exact:
+            slots = np.append(0, np.cumsum(self.values != 0))
+            slots = slots[at + length] - slots[at]
+            at = at[(slots > 0) & (length - slots >= np.maximum(slots, 4))]
         return at, Spans(mix(codes))(at, at + length)
 
 

@@ -113,3 +113,10 @@ def test_edited_and_partial_items_are_found(spark):
     parts = [items[2][:13], items[3][20:50], items[3][:8], items[2][:6] + items[3][:6]]
     found = leaks(spark, [" ".join(x) for x in items], [f"before it {' '.join(x)} after it" for x in inserted + parts])
     assert found == {(0, 0): True, (1, 1): True, (2, 2): True, (3, 3): True, (4, 2): True, (5, 3): True}
+
+
+def test_short_and_number_heavy_items_are_found(spark):
+    items = ["What is the capital of France?", "Compute 12 + 45 - 7 * 3 + 18 - 4 + 9 * 2.", "Paris"]
+    texts = [f"There is more text before it. {x} And there is more text after it." for x in items] + ["Paris"]
+    texts.append(texts[1].replace("45", "46").replace("18", "11"))
+    assert leaks(spark, items, texts) == {(0, 0): True, (1, 1): True, (3, 2): True}
