@@ -21,12 +21,19 @@ from reelrules.llm.text import Slice, Spans, Words, id_and_text, mix, slices, wo
 BETWEEN = np.ones(256, bool)
 BETWEEN[48:58] = BETWEEN[65:91] = BETWEEN[97:123] = BETWEEN[128:] = False
 _DIGIT = np.isin(np.arange(256), np.arange(48, 58))
-_STOP = np.isin(np.arange(256), list(b".!?:\n"))
+# What may stand between the words of one name.
+_WITHIN_NAME = np.isin(np.arange(256), list(b" -'"))
 
 # Units of measure and money that count as such after a number.
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams ton tons ounce ounces pound "
          "pounds ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week "
          "weeks month months year years percent dollar dollars euro euros cent cents usd eur gbp degree degrees").split()
+# Words that are no names, although they have a capital where they open a sentence.
+COMMON = ("a about after all also although an and another any are as at because before both but by can could did do "
+          "does during each either every few find first for from given had has have he her here his how however i if in "
+          "into is it its last let many more most my next no not now of on once one only or other our out over she "
+          "should since so some such than that the their then there these they this those through to two under until "
+          "up was we were what when where whether which while who whose why will with without would yet you your").split()
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (101, 102, 103))
 # Bytes of the benchmark's text that are broadcast at a time; a larger benchmark takes more scans of the documents.
 AT_ONCE = 4 << 20
@@ -41,7 +48,7 @@ def _hash_words(names: list[str]) -> np.ndarray:
     return np.sort(words(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])).hashes)
 
 
-_UNIT_HASHES = _hash_words(UNITS)
+_UNIT_HASHES, _COMMON_HASHES = _hash_words(UNITS), _hash_words(COMMON)
 
 
 @dataclass
@@ -49,7 +56,7 @@ class Template:
     """Words of several texts, and the tokens of their templates: a word or a placeholder each.
 
     Token ``i`` stands for the words ``starts[i]`` to ``starts[i + 1]``; ``first`` has each text's first token.
-    ``values`` has the hash of a placeholder's word, 0 for ordinary words.
+    ``values`` has the hash of a placeholder's (last) word, 0 for ordinary words.
     """
 
     words: Words
@@ -87,14 +94,14 @@ def template(part: Slice) -> Template:
         return Template(found, np.zeros(1, np.int64), found.first, none, none)
     head = data[found.starts]
     number = _DIGIT[head]
-    stops = np.append(0, np.cumsum(_STOP[data]))
-    opens = np.append(True, stops[found.starts[1:]] > stops[found.ends[:-1]])
-    opens[found.first[found.first < n]] = True
     follow = data[np.minimum(found.starts + 1, len(data) - 1)]
     capital = (head >= 65) & (head <= 90) | (head == 0xC3) & (follow >= 0x80) & (follow <= 0x9E)
     unit = np.append(False, number[:-1]) & np.isin(found.hashes, _UNIT_HASHES)
-    name = capital & ~unit & ~opens
-    starts = np.arange(n + 1)
+    name = capital & ~unit & ~np.isin(found.hashes, _COMMON_HASHES)
+    breaks = np.append(0, np.cumsum(~_WITHIN_NAME[data]))
+    more = np.append(False, name[1:] & name[:-1] & (breaks[found.starts[1:]] == breaks[found.ends[:-1]]))
+    more[found.first[found.first < n]] = False
+    starts = np.append(np.flatnonzero(~more), n)
     shape = np.select([number, unit, name], [NUMBER, UNIT, NAME], found.hashes)
     values = np.where(number | unit | name, found.hashes, np.uint64(0))
     return Template(found, starts, np.searchsorted(starts, found.first), shape[starts[:-1]], values[starts[1:] - 1])
@@ -178,10 +185,10 @@ class Items:
                 yield owner[low], i, held / total, own
 
     def _values(self, text: Template, item: int, same: np.ndarray, at: np.ndarray, token: np.ndarray, length: np.ndarray) -> tuple[bool, bool]:
-        """Whether each of the item's values stands for one value, and whether all values are its own."""
+        """Whether the item's names stand for one name each in most places, and whether all values are its own."""
         low, high = self.all.first[item:item + 2]
         start = self.all.starts[low:high] - self.all.words.first[item]
-        values = self.all.values[low:high]
+        values, names = self.all.values[low:high], self.all.shape[low:high] == NAME
         step = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
         slot, value = np.repeat(token, length) + step - low, text.values[np.repeat(at, length) + step]
         there = np.where(same[start], values, np.uint64(0))
@@ -196,8 +203,12 @@ class Items:
         own = bool((there[seen] == values[seen]).all())
         if own:
             return True, True
-        pairs = np.unique(np.stack([values[seen], there[seen]]), axis=1)
-        return len(np.unique(pairs[0])) == pairs.shape[1], False
+        places = agreeing = 0
+        for name in np.unique(values[names & seen]):
+            times = np.unique(there[seen & names & (values == name)], return_counts=True)[1]
+            if times.sum() > 1:
+                places, agreeing = places + times.sum(), agreeing + times.max()
+        return not places or 2 * agreeing > places, False
 
 
 def _inside(length: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -213,7 +224,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     One row a document and item: ``doc_id``, ``item_id``, ``share`` of the item's words that were found together,
     and ``same_values``: whether numbers, names and units are the benchmark's own. An item counts if ``share`` of
     its words and more than one window of ``size`` words are found, or ``run`` words in a row, or all of a shorter
-    one. A value of the item must stand for one value of the document. Null and empty texts hold nothing, and neither do
+    one. Its names must stand for one name each in most places. Null and empty texts hold nothing, and neither do
     documents or items with a null id. Rows with equal ids count as one document.
     """
     items = id_and_text(benchmark, item_id, item_text).where("doc_id is not null and text != ''")

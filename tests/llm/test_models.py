@@ -120,3 +120,11 @@ def test_short_and_number_heavy_items_are_found(spark):
     texts = [f"There is more text before it. {x} And there is more text after it." for x in items] + ["Paris"]
     texts.append(texts[1].replace("45", "46").replace("18", "11"))
     assert leaks(spark, items, texts) == {(0, 0): True, (1, 1): True, (3, 2): True}
+
+
+def test_questions_with_other_names_are_found(spark):
+    apples = "Anna has 5 apples. Anna buys 3 more apples. Anna gives 2 to a friend. How many apples does Anna have left?"
+    trip = "On Monday Anna went to New York for 3 apples and 3 pears. How many pieces of fruit did Anna buy in New York?"
+    texts = [apples.replace("Anna", "Boris"), apples.replace("Anna", "Mary Ann").replace("5", "9"), trip.replace("New York", "Boston"),
+             trip.replace("3 apples", "4 apples").replace("3 pears", "7 pears"), "Anna has 5 apples. How many pears does Boris have?"]
+    assert leaks(spark, [apples, trip], texts) == {(0, 0): False, (1, 0): False, (2, 1): False, (3, 1): False}
