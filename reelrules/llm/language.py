@@ -114,14 +114,17 @@ def sample_texts(docs: DataFrame, lang: str, rows: int, chars: int) -> dict[str,
     """Up to ``rows`` texts and ``chars`` characters of each language, the same ones each time.
 
     Rows are chosen by a hash of their id before any text is read, so no more than ``rows`` texts a
-    language ever leave the executors.
+    language ever leave the executors. A text gives at most four times its even share of ``chars``, from a place
+    that the hash of its id chooses: openings alone would teach titles and greetings.
     """
+    most = 4 * chars // rows
     ids = docs.select("doc_id", F.col(lang).alias("_lang"), F.xxhash64(F.col("doc_id").cast("string")).alias("_order"))
     best = Window.partitionBy("_lang").orderBy("_order", "doc_id")
     ids = ids.where("_lang is not null").withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= rows)
     # At most ``rows`` ids for each language.
     picked = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
-    picked = picked.select("_lang", "_rank", F.substring("text", 1, 4 * chars // rows).alias("text")).collect()
+    start = F.pmod("_order", F.greatest(F.length("text") - most + 1, F.lit(1))).cast("int") + 1
+    picked = picked.select("_lang", "_rank", F.substr("text", start, F.lit(most)).alias("text")).collect()
     samples: dict[str, str] = {}
     for row in sorted(picked, key=lambda x: (x["_lang"], x["_rank"])):
         samples[row["_lang"]] = (samples.get(row["_lang"], "") + "\n" + (row["text"] or ""))[:chars]

@@ -20,6 +20,12 @@ def test_languages_are_told_apart(spark):
     assert all(r.lang_pred == r.doc_id and 0 <= r.score <= 1 for r in found) and len(found) == 62
 
 
+def test_samples_are_not_only_openings(spark):
+    rows = [(i, "xx", "a" * 500 + "b" * 500) for i in range(20)] + [(20, "yy", "short"), (21, "zz", None)]
+    found = language.sample_texts(spark.createDataFrame(rows, "doc_id long, lang string, text string"), "lang", 20, 2000)
+    assert {"a", "b"} <= set(found["xx"]) and len(found["xx"]) == 2000 and found["yy"].strip() == "short" and not found["zz"].strip()
+
+
 def test_suffix_automaton_knows_exactly_the_substrings():
     rng = random.Random(3)
     codes = [rng.randrange(3) for _ in range(60)]
