@@ -24,6 +24,9 @@ from reelrules.llm.tally import BitSet, Tally
 from reelrules.llm.text import LOWER_ASCII, Slice, Spans, Words, mix, slices, words
 
 SHARDS = 4
+# Bytes of text that a task looks at at once, and phrases that it spells out at once.
+PIECE = 2 << 20
+SPELLED = 1 << 15
 _SHARD_CODES = np.random.RandomState(11).randint(1, 2**63, SHARDS).astype(np.uint64)
 
 # Phrases end at punctuation and line breaks.
@@ -89,7 +92,7 @@ def local_phrases(rows: DataFrame, longest: int, least: int) -> list[BitSet]:
             shard, tally = TaskContext.get().partitionId() % SHARDS, Tally()
             for batch in batches:
                 seeds = batch.column("seed").to_numpy().view(np.uint64)
-                for part in slices(batch, "text", 2 << 20):
+                for part in slices(batch, "text", PIECE):
                     phrases, shorter = Phrases(part, seeds[part.rows]), None
                     if size > 1:
                         at = phrases.starts(size - 1, None)
@@ -114,7 +117,7 @@ def count_phrases(docs: DataFrame, text: str, lang: str, longest: int, least: in
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seeds = batch.column("seed").to_numpy().view(np.uint64)
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PIECE):
                 langs = batch.column("lang")[part.rows]
                 phrases, shorter = Phrases(part, seeds[part.rows]), None
                 yield pa.RecordBatch.from_arrays(
@@ -130,10 +133,12 @@ def count_phrases(docs: DataFrame, text: str, lang: str, longest: int, least: in
                     at = at[frequent]
                     shorter = phrases.marked(at)
                     _, first, counts = np.unique(hashes[frequent], return_index=True, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [langs.take(pa.array(phrases.owner[at[first]])), joined_words(part.data, phrases.found, at[first], size),
-                         pa.array(np.full(len(first), size, np.int32)), pa.array(counts, pa.int64())],
-                        ["lang", "phrase", "size", "f"])
+                    for i in range(0, len(first), SPELLED):
+                        some = at[first[i:i + SPELLED]]
+                        yield pa.RecordBatch.from_arrays(
+                            [langs.take(pa.array(phrases.owner[some])), joined_words(part.data, phrases.found, some, size),
+                             pa.array(np.full(len(some), size, np.int32)), pa.array(counts[i:i + SPELLED], pa.int64())],
+                            ["lang", "phrase", "size", "f"])
 
     found = rows.mapInArrow(count, "lang string, phrase string, size int, f long")
     return found.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("size") == 0))
@@ -151,7 +156,8 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longes
     ``n`` (all words of the language) and ``score`` = 1000000 a a / (l r), rounded down, for the cut that gives
     the lowest. A phrase inside a longer one that makes up ``share`` percent of its occurrences is left out. A to
     Z are lower-cased; phrases do not cross punctuation or lines. A null language is ``und``; null and empty
-    texts have no words. Repeated rows count each time.
+    texts have no words. Repeated rows count each time. ``docs`` is read several times and must come in the same
+    partitions each time, as a table of files does.
     """
     found = written(count_phrases(docs, text, lang, longest, least), "phrases")
     phrases = found.where("size > 1").withColumn("words", F.split("phrase", " "))
