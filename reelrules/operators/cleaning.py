@@ -48,14 +48,14 @@ def failed(*pairs: tuple[Column, str]) -> Column:
     )
 
 
-def with_key_variants(rows: DataFrame, key: Column | str, out: str = "variants") -> DataFrame:
-    """Add the number of distinct rows sharing ``key``.
+def with_key_variants(rows: DataFrame, key: Column | str, out: str = "variants", counted: Column | None = None) -> DataFrame:
+    """Add the number of distinct rows sharing ``key``, of those where ``counted`` holds (default: all).
 
     ``rows`` must already be distinct. The count is a map-side combined aggregate joined back
     on the key. As the rows are distinct, only a key carried by many different rows is large.
     """
     keyed = rows.withColumn("_variant_key", F.col(key) if isinstance(key, str) else key)
-    counts = keyed.groupBy("_variant_key").agg(F.count(F.lit(1)).alias(out))
+    counts = keyed.groupBy("_variant_key").agg(F.count(F.lit(1) if counted is None else F.when(counted, 1)).alias(out))
     return (keyed.join(counts, "_variant_key", "left")
             .withColumn(out, F.coalesce(F.col(out), F.lit(1)))
             .drop("_variant_key"))
@@ -252,10 +252,12 @@ def rating_rows(title_ratings: DataFrame, title_keys: DataFrame | None) -> DataF
             ((rating < 0) | (rating > 10) | (votes < 0), OUT_OF_RANGE),
         ).alias("reasons"),
     )
-    typed = with_key_variants(typed, F.coalesce(F.col("tconst").cast("string"), F.col("raw_tconst")))
+    # A row that is rejected anyway doesn't make a valid one ambiguous.
+    valid = F.size("reasons") == 0
+    typed = with_key_variants(typed, F.coalesce(F.col("tconst").cast("string"), F.col("raw_tconst")), counted=valid)
     typed = typed.withColumn(
         "reasons",
-        F.when(F.col("variants") > 1, F.array_append("reasons", F.lit(REPEATED_KEY)))
+        F.when(valid & (F.col("variants") > 1), F.array_append("reasons", F.lit(REPEATED_KEY)))
         .otherwise(F.col("reasons")),
     ).drop("variants")
     if title_keys is None:

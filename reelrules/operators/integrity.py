@@ -17,7 +17,7 @@ from reelrules.functions.parse import (
     is_decimal_text, null_if_missing, parse_int, parse_rating, rating_fits,
 )
 from reelrules.operators.cleaning import (
-    CREDIT_SOURCES, ORPHAN, failed, genre_pieces, is_standard_genre, kept_titles, labelled_credit_pairs,
+    CREDIT_SOURCES, ORPHAN, REPEATED_KEY, failed, genre_pieces, is_standard_genre, kept_titles, labelled_credit_pairs,
     orphan_credits, repaired_titles,
 )
 
@@ -126,7 +126,7 @@ def foreign_key_violations(title_rows: DataFrame, rating_rows: DataFrame, credit
 
     Takes the parsed rows that the load keeps of titles, ratings and credits, the rejected ones included.
     """
-    ratings = rating_rows.where(F.col("reasons") == F.array(F.lit(ORPHAN))).select(
+    ratings = rating_rows.where(F.array_remove("reasons", REPEATED_KEY) == F.array(F.lit(ORPHAN))).select(
         F.lit("rating").alias("child_table"), "tconst", F.lit("title").alias("parent_table"),
         F.col("tconst").cast("string").alias("value"))
     genres = genre_pieces(kept_titles(title_rows)).where(~is_standard_genre(F.col("genreName"))).select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrules.operators import cleaning
 from reelrules.operators.catalog import TABLES
+from reelrules.operators.refresh import CatalogStore
 from reelrules.plans.common import loaded_tables, purged_tables, raw_catalog
 from reelrules.sources.tables import literal_table
 
@@ -62,6 +63,11 @@ def load_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return _count_rows(spark, purged_tables(spark, source_dir).counts(), "rows")
 
 
+def refresh_catalog(spark: SparkSession, source_dir: str, store: str) -> DataFrame:
+    """Bring the catalogue stored in the folder ``store`` up to date; the number of changed keys per table."""
+    return CatalogStore(spark, store).refresh(raw_catalog(spark, source_dir))
+
+
 def purge_adult_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows the cascading purge of adult titles removes from each table."""
     b, a = loaded_tables(spark, source_dir).counts(), purged_tables(spark, source_dir).counts()

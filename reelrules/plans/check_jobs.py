@@ -58,10 +58,10 @@ def duplicate_credit_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def raw_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows of every raw table, nothing filtered."""
-    frames = [table(spark, source_dir, t).select(F.lit(t).alias("table_name")) for t in RAW_TABLES]
-    return (reduce(lambda a, b: a.unionByName(b), frames)
-            .groupBy("table_name").agg(F.count(F.lit(1)).alias("rows")))
+    """Rows of every raw table, nothing filtered; an empty table has the count 0."""
+    frames = [table(spark, source_dir, t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
+              for t in RAW_TABLES]
+    return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def title_flag_domain(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,17 +12,20 @@ from reelrules.sources.raw import RawCatalog, read_table, stored_as
 from reelrules.sources.tables import built_once
 
 # To be raised when tables are built in another way, so that stored ones are not used any longer.
-LAYOUT = 1
+LAYOUT = 2
 
 
 def fingerprint(spark: SparkSession, source_dir: str, names: list[str]) -> str:
-    """Digest of the size, file count and time of change of some tables, to notice changed input."""
+    """Digest of the name, size and time of every file of some tables, to notice changed input."""
     found: list = [LAYOUT]
     for name in names:
         path = spark._jvm.org.apache.hadoop.fs.Path(stored_as(spark, source_dir, name)[0])
-        system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        summary = system.getContentSummary(path)
-        found += [name, summary.getLength(), summary.getFileCount(), system.getFileStatus(path).getModificationTime()]
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        listed = []
+        while files.hasNext():
+            file = files.next()
+            listed.append((file.getPath().getName(), file.getLen(), file.getModificationTime()))
+        found += [name, sorted(listed)]
     return hashlib.sha1(repr(found).encode()).hexdigest()[:12]
 
 

@@ -121,7 +121,7 @@ r_flags AS (
              OR rating < 0 OR rating > 10 OR numVotes < 0) AS f_bad,
          coalesce(CAST(tconst AS VARCHAR), raw_tconst) AS k
   FROM r_typed),
-r_flags2 AS (SELECT *, CASE WHEN k IS NULL THEN false ELSE count(*) OVER (PARTITION BY k) > 1 END AS f_repeated
+r_flags2 AS (SELECT *, NOT f_bad AND count(*) FILTER (WHERE NOT f_bad) OVER (PARTITION BY k) > 1 AS f_repeated
              FROM r_flags),
 rating_cand AS (SELECT tconst, CAST(rating AS DECIMAL(3,1)) AS averageRating, numVotes
                 FROM r_flags2 WHERE NOT (f_bad OR f_repeated)),
@@ -328,7 +328,7 @@ QUERIES: dict[str, str] = {
     "foreign_key_violations": CATALOG + """
       SELECT DISTINCT child_table, tconst, parent_table, value FROM (
         SELECT 'rating' AS child_table, tconst, 'title' AS parent_table, CAST(tconst AS VARCHAR) AS value
-          FROM rating_cand WHERE tconst NOT IN (SELECT tconst FROM title_t)
+          FROM r_flags WHERE NOT f_bad AND tconst NOT IN (SELECT tconst FROM title_t)
         UNION ALL SELECT 'has_genre', tconst, 'genre', genreName FROM genre_pieces
           WHERE genreName NOT IN (SELECT genreName FROM genre_t)
         UNION ALL SELECT tbl, tconst, 'title', CAST(tconst AS VARCHAR) FROM credit_parsed

@@ -48,6 +48,8 @@ def read_raw_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame
             df = df.where(F.col(RAW_COLUMNS[name][-1]).isNotNull())
     else:
         df = spark.read.parquet(path)
+        if name == "name_basics":  # only in text does a missing last field mean a short line
+            df = df.withColumn("knownForTitles", F.coalesce("knownForTitles", F.lit("\\N")))
     cols = [c for c in RAW_COLUMNS[name] if c in df.columns]
     return df.select([F.col(c).cast("string").alias(c) for c in cols])
 

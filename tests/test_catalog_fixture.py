@@ -119,3 +119,16 @@ def test_rating_bounds(spark):
     assert got["tt0000006"][1] == [] and float(got["tt0000006"][0]) == 0.0
     assert got["tt0000007"][1] == [] and float(got["tt0000007"][0]) == 10.0
     assert got["tt0000008"][1] == [] and float(got["tt0000008"][0]) == 10.0
+
+
+def test_rejected_ratings_leave_valid_ones_alone(spark, loaded):
+    from reelrules.operators.cleaning import rating_rows
+    from reelrules.operators.integrity import foreign_key_violations
+    rows = [("tt0000001", "7.5", "100"), ("tt0000001", "10.4", "100"), ("tt0000002", "5.0", "1"), ("tt0000002", "5.0", "2"),
+            ("tt0000099", "6.0", "1"), ("tt0000099", "6.0", "2"), ("tt0000098", "x", "1")]
+    found = rating_rows(_text(spark, rows, ["tconst", "averageRating", "numVotes"]), loaded[0]["title"])
+    got = {(r.raw_tconst, r.raw_averageRating, r.raw_numVotes): list(r.reasons) for r in found.collect()}
+    assert got == dict(zip(rows, [[], ["out_of_range"], ["repeated_key"], ["repeated_key"], ["repeated_key", "orphan"],
+                                  ["repeated_key", "orphan"], ["bad_type", "orphan"]]))
+    broken = foreign_key_violations(loaded[0].rows("titles"), found, loaded[0].rows("credits")).where("child_table = 'rating'")
+    assert [(r.tconst, r.value) for r in broken.collect()] == [(99, "99")]

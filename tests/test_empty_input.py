@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelrules.plans import catalog_jobs, document_jobs, mining_jobs, rating_jobs, stream_jobs
+from reelrules.plans import catalog_jobs, check_jobs, document_jobs, mining_jobs, rating_jobs, stream_jobs
 
 TABLES = ["name_basics", "title_basics", "title_ratings", "title_principals", "title_crew",
           "rating_updates", "title_docs", "person_docs"]
@@ -19,6 +19,8 @@ def empty_source(spark, data_root, tmp_path_factory):
 def test_load_gives_zero_rows(spark, empty_source):
     counts = {r.table_name: r.rows for r in catalog_jobs.load_catalog(spark, empty_source).collect()}
     assert counts == {t: (28 if t == "genre" else 0) for t in counts}
+    raw = {r.table_name: r.rows for r in check_jobs.raw_row_counts(spark, empty_source).collect()}
+    assert raw == dict.fromkeys(TABLES, 0)
     sizes = {r.collection: r.documents for r in document_jobs.load_document_store(spark, empty_source).collect()}
     assert sizes == {"persons": 0, "titles": 0, "ratings": 0}
 

@@ -35,9 +35,10 @@ def test_failed_build_publishes_nothing(spark, tmp_path):
     assert spark.read.parquet(f"{good}/rows").count() == 5
 
 
-def test_jobs_continue_where_they_stopped(spark, data_root, monkeypatch):
+def test_jobs_continue_where_they_stopped(spark, data_root, monkeypatch, tmp_path):
     """A stopped document load and a finished stream: the same call goes on from what is stored."""
-    source, steps = f"{data_root}/odd", []
+    # A folder of its own, for which no other test has stored anything.
+    source, steps = str(shutil.copytree(f"{data_root}/odd", tmp_path / "odd")), []
 
     def load(*args, stop_after=None):
         steps.append(resumable_load(*args, stop_after=stop_after))
