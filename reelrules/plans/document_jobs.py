@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelrules.operators import nesting, validation
+from reelrules.operators import nesting, raw_documents, validation
 from reelrules.plans.common import loaded_tables, purged_tables, state_dir, table
 from reelrules.session import new_run_dir
 from reelrules.functions.parse import too_long
 from reelrules.sources.documents import (
     DocumentCollection, export_json, resumable_load, scan_documents, write_checked,
 )
+from reelrules.sources.json_array import read_json_array
 from reelrules.sources.raw import RAW_COLUMNS
 from reelrules.sources.tables import built_once, literal_table
 
@@ -131,6 +133,42 @@ def append_title_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return DocumentCollection(spark, f"{built_once(spark, home, build)}/documents").read()
 
 
+def load_raw_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load ``titles.json``, ``persons.json`` and ``ratings.json`` (an object a line) into their collections.
+
+    Returns every broken rule: ``collection``, ``_id``, ``field``, ``rule``. Documents that break none are
+    appended to their collection; the others stay in quarantine, as given. Over the same files a rerun finds
+    what is stored.
+    """
+    def build(folder: str) -> None:
+        for name, fields in raw_documents.COLLECTIONS.items():
+            found = raw_documents.check_documents(spark.read.text(f"{source_dir}/{name}.json"), fields)
+            # One pass parses and checks; both tables are then cut from its result.
+            found.write.parquet(f"{folder}/checked/{name}")
+            found = spark.read.parquet(f"{folder}/checked/{name}")
+            DocumentCollection(spark, f"{folder}/{name}").append(found.where(F.size("broken") == 0).select("document.*"))
+            found.where(F.size("broken") > 0).select(F.lit(name).alias("collection"), "_id", "text", "broken") \
+                .write.mode("append").parquet(f"{folder}/quarantine")
+
+    home = state_dir(spark, source_dir, "documents/raw", list(raw_documents.COLLECTIONS))
+    quarantine = spark.read.parquet(f"{built_once(spark, home, build)}/quarantine")
+    return quarantine.select("collection", "_id", F.explode("broken").alias("b")).select("collection", "_id", "b.field", "b.rule").distinct()
+
+
+def import_title_documents_json(spark: SparkSession, file: str) -> DataFrame:
+    """Read an exported JSON array of title documents back into a titles collection, all executors on one file."""
+    titles = DocumentCollection(spark, f"{new_run_dir(spark, 'imported-titles')}/titles")
+    schema = table_schema(raw_documents.COLLECTIONS["titles"])
+    read = write_checked(read_json_array(spark, file, schema), F.lit(False), titles)["rows"]
+    if (stored := titles.read(schema).count()) != read:
+        raise DocumentError(f"titles: {stored} documents stored, {read} read")
+    return titles.read(schema)
+
+
+def table_schema(fields: dict[str, raw_documents.Field]) -> StructType:
+    return StructType.fromDDL(", ".join(f"`{name}` {field.type}" for name, field in fields.items()))
+
+
 def export_title_documents_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """Title documents as JSON text with null fields kept; also written as JSON Lines."""
     docs = table(spark, source_dir, "title_docs").select(nesting.TITLE_DOC_COLUMNS)

@@ -29,13 +29,13 @@ def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parq
 
 
 def stored_as(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
-    """Path and format of a table: ``<name>.parquet``, or ``<name>.tsv`` where that does not exist."""
+    """Path and format of a table: the first of ``<name>.parquet``, ``<name>.tsv`` and ``<name>.json`` that exists."""
     hadoop = spark._jvm.org.apache.hadoop.fs
-    for fmt in ("parquet", "tsv"):
+    for fmt in ("parquet", "tsv", "json"):
         path = hadoop.Path(f"{source_dir.rstrip('/')}/{name}.{fmt}")
         if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
             return path.toString(), fmt
-    raise FileNotFoundError(f"{source_dir} holds neither {name}.parquet nor {name}.tsv")
+    raise FileNotFoundError(f"{source_dir} holds no {name}.parquet, {name}.tsv or {name}.json")
 
 
 def read_raw_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -48,7 +48,7 @@ def read_raw_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame
             df = df.where(F.col(RAW_COLUMNS[name][-1]).isNotNull())
     else:
         df = spark.read.parquet(path)
-        if name == "name_basics":  # only in text does a missing last field mean a short line
+        if name == "name_basics" and "knownForTitles" in df.columns:  # only in text does a missing last field mean a short line
             df = df.withColumn("knownForTitles", F.coalesce("knownForTitles", F.lit("\\N")))
     cols = [c for c in RAW_COLUMNS[name] if c in df.columns]
     return df.select([F.col(c).cast("string").alias(c) for c in cols])
