@@ -377,6 +377,11 @@ def checked_credits(title_crew: DataFrame, title_principals: DataFrame, title_ke
     pairs = pairs.select("credit_table", tconst.alias("tconst"), nconst.alias("nconst"),
                          F.when(bad, F.col("tconst")).alias("raw_tconst"),
                          F.when(bad, F.col("nconst")).alias("raw_nconst")).distinct()
+    return mark_parents(pairs, title_keys, person_keys)
+
+
+def mark_parents(pairs: DataFrame, title_keys: DataFrame, person_keys: DataFrame) -> DataFrame:
+    """Credits with the parents that are ``missing`` and whether they are ``kept``."""
     titles = title_keys.select("tconst", F.lit(True).alias("has_title"))
     people = person_keys.select("nconst", F.lit(True).alias("has_person"))
     pairs = pairs.join(titles, "tconst", "left").join(people, "nconst", "left")

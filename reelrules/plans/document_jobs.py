@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrules.operators import nesting, raw_documents, validation
+from reelrules.operators import nesting, raw_documents, unnesting, validation
+from reelrules.operators.catalog import run_concurrently
 from reelrules.plans.common import loaded_tables, purged_tables, state_dir, table
 from reelrules.session import new_run_dir
 from reelrules.functions.parse import too_long
@@ -201,3 +202,15 @@ def director_id_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
     ids = docs.select("_id", F.explode(F.array_distinct("directors")).alias("director_id"))
     return (ids.where("director_id IS NOT NULL")
             .groupBy("director_id").agg(F.count(F.lit(1)).alias("titles")))
+
+
+def catalog_from_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Turn title and person documents back into tables; rejected rows, and those held after the adult purge."""
+    run = new_run_dir(spark, "tables-from-documents")
+    docs = [table(spark, source_dir, name) for name in ("title_docs", "person_docs")]
+    loaded = unnesting.tables_from_documents(docs[0].select(nesting.TITLE_DOC_COLUMNS), docs[1], f"{run}/loaded")
+    purged = unnesting.purged_documents(loaded, f"{run}/purged")
+    sizes = run_concurrently({t: lambda t=t: purged[t].count() for t in unnesting.DOCUMENT_TABLES})
+    rejected = unnesting.rejected_rows(loaded).groupBy("table_name").agg(F.count(F.lit(1)).alias("rejected"))
+    rows = literal_table(spark, list(sizes.items()), "table_name string, rows bigint")
+    return rows.join(rejected, "table_name", "left").select("table_name", F.coalesce("rejected", F.lit(0)).alias("rejected"), "rows")

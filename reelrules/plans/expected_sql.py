@@ -550,3 +550,48 @@ QUERIES["rating_update_lateness"] = """
              count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(updated_at) > 86400000000) AS late_updates,
              max(epoch_us(received_at) - epoch_us(updated_at)) AS max_delay_micros
       FROM (SELECT DISTINCT * FROM rating_updates) GROUP BY 1"""
+
+_ITEMS = CATALOG + """,
+      item AS (SELECT DISTINCT tconst, tbl, primaryName FROM named_p WHERE primaryName IS NOT NULL),
+      vocabulary AS (SELECT tbl, primaryName, row_number() OVER (ORDER BY tbl, primaryName) - 1 AS position
+                     FROM (SELECT DISTINCT tbl, primaryName FROM item))"""
+QUERIES["title_people_one_hot"] = _ITEMS + """
+      SELECT tconst, list_sort(list(position)) AS positions FROM item JOIN vocabulary USING (tbl, primaryName) GROUP BY tconst"""
+QUERIES["recently_rated_titles"] = QUERIES["rating_upsert"].replace("SELECT coalesce(w.tconst", "merged AS (SELECT coalesce(w.tconst") \
+    .replace("win AS (", "recent AS (SELECT DISTINCT tconst FROM usable WHERE timezone('UTC', updated_at)::DATE > "
+             "(SELECT max(timezone('UTC', updated_at)::DATE) - 7 FROM usable)),\n      win AS (") \
+    .replace("WHERE rn = 1)", "WHERE rn = 1),") + """),
+      g AS (SELECT tconst, list_sort(list(DISTINCT genreName)) AS genres FROM has_genre_p GROUP BY tconst),
+      n AS (SELECT tconst, list_sort(list(DISTINCT primaryName)) AS names FROM named_p
+            WHERE tbl = 'directs' AND primaryName IS NOT NULL GROUP BY tconst)
+      SELECT CAST(t.tconst AS BIGINT) AS _id, t.primaryTitle, t.startYear, coalesce(g.genres, []::VARCHAR[]) AS genres,
+             coalesce(n.names, []::VARCHAR[]) AS director_names, m.averageRating, m.numVotes, m.updated_at
+      FROM title_p t JOIN recent USING (tconst) JOIN merged m USING (tconst) LEFT JOIN g USING (tconst) LEFT JOIN n USING (tconst)"""
+
+
+def _document_rows(docs: str, bad: str) -> str:
+    """Distinct documents, and whether each breaks a rule or shares its id with another one."""
+    return f"SELECT *, coalesce(_id NOT BETWEEN -2147483648 AND 2147483647, true) OR {bad} OR count(*) OVER (PARTITION BY _id) > 1 AS bad FROM (SELECT DISTINCT * FROM {docs})"
+
+
+_LINKS = " UNION ALL ".join(f"SELECT '{t}' AS tbl, _id, unnest({f}) AS person FROM title_docs" for t, f in
+                            (("directs", "directors"), ("writes", "writers"), ("produces", "producers"), ("acts_in", "actors")))
+QUERIES["catalog_from_documents"] = f"""WITH
+      p AS ({_document_rows("person_docs", "coalesce(length(primaryName) > 255, false)")}),
+      t AS ({_document_rows("title_docs", "titleType IS NULL OR primaryTitle IS NULL OR isAdult IS NULL OR length(titleType) > 50 OR length(primaryTitle) > 500 OR coalesce(length(originalTitle) > 500, false)")}),
+      kept_t AS (SELECT _id, isAdult FROM t WHERE NOT bad), kept_p AS (SELECT _id FROM p WHERE NOT bad),
+      links AS (SELECT DISTINCT 'has_genre' AS tbl, _id, g AS item, list_contains({_GENRE_LIST}, g) AS known
+                FROM (SELECT _id, unnest(genres) AS g FROM title_docs) WHERE g IS NOT NULL
+                UNION ALL SELECT DISTINCT tbl, _id, CAST(person AS VARCHAR), person IN (SELECT _id FROM kept_p) FROM ({_LINKS}) WHERE person IS NOT NULL),
+      rows AS (SELECT 'person' AS table_name, bad, false AS adult FROM p UNION ALL SELECT 'title', bad, coalesce(isAdult, false) FROM t
+               UNION ALL SELECT 'genre', false, false FROM range(28)
+               UNION ALL SELECT tbl, NOT known OR k._id IS NULL, coalesce(k.isAdult, false) FROM links l LEFT JOIN kept_t k USING (_id))
+      SELECT table_name, coalesce(count(r.bad) FILTER (WHERE bad), 0) AS rejected, count(r.bad) FILTER (WHERE NOT bad AND NOT adult) AS rows
+      FROM (SELECT unnest(['person', 'title', 'genre', 'has_genre', 'directs', 'writes', 'produces', 'acts_in']) AS table_name)
+      LEFT JOIN rows r USING (table_name) GROUP BY table_name"""
+QUERIES["genre_trends"] = CATALOG + """,
+      g AS (SELECT * FROM title_p JOIN has_genre_p USING (tconst) LEFT JOIN rating_p USING (tconst) WHERE startYear IS NOT NULL),
+      y AS (SELECT startYear, count(DISTINCT tconst) AS n FROM g GROUP BY startYear)
+      SELECT genreName, startYear, count(*) AS titles, count(*) / any_value(n)::DOUBLE AS share, coalesce(sum(numVotes), 0) AS votes,
+             CAST(sum(averageRating * numVotes) AS DOUBLE) / nullif(sum(numVotes), 0) AS mean_rating
+      FROM g JOIN y USING (startYear) GROUP BY genreName, startYear"""

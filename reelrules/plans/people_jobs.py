@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrules.operators.catalog import CREDIT_TABLES, Catalog
+from reelrules.operators.vocabulary import number_items, sparse_flags
 from reelrules.plans.common import purged_tables
 from reelrules.session import new_run_dir
 
@@ -60,3 +61,17 @@ def closest_collaborators(spark: SparkSession, source_dir: str, k: int = 10) ->
     best = Window.partitionBy("nconst").orderBy(F.desc("shared_titles"), "collaborator")
     return (both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("nconst", "rank", "collaborator", "shared_titles"))
+
+
+def title_people_one_hot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The names credited on each title, by kind of credit, as positions in one vocabulary of all such names.
+
+    The vocabulary (``credit_table``, ``primaryName``, ``position``) is published beside the result's run.
+    """
+    cat = purged_tables(spark, source_dir)
+    credits = reduce(lambda a, b: a.unionByName(b),
+                     [cat[t].select("tconst", "nconst", F.lit(t).alias("credit_table")) for t in CREDIT_TABLES])
+    names = cat["person"].where("primaryName is not null").select("nconst", "primaryName")
+    items = credits.join(names, "nconst").select("tconst", "credit_table", "primaryName")
+    vocabulary = number_items(items.select("credit_table", "primaryName"), new_run_dir(spark, "credited-names"))
+    return sparse_flags(items, "tconst", vocabulary)

@@ -69,8 +69,9 @@ class VersionedTable:
             raise FileNotFoundError(f"no published version under {self.path}")
         return self.spark.read.parquet(f"{self.path}/v={version}")
 
-    def publish(self, df: DataFrame) -> int:
-        version = (self.current() or 0) + 1
+    def publish(self, df: DataFrame, version: int | None = None) -> int:
+        """Write the next version, or the given later one."""
+        version = version or (self.current() or 0) + 1
         df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
         return version
 

@@ -27,10 +27,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, fmt: str = "parque
     return reader.option("pathGlobFilter", f"{name}*.{fmt}").load(folder)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch as partition ``batch_id`` of ``path``, replacing it if replayed."""
+def write_batch(df: DataFrame, path: str, batch_id: int, *within: str) -> None:
+    """Write one micro-batch as partition ``batch_id`` of ``path`` (below those of the columns ``within``),
+    replacing it if replayed."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*within, "batch_id").parquet(path))
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -1,10 +1,10 @@
 """Principal credits as a stream into the four credit tables.
 
-Crew-list credits are static and written once. Each principal micro-batch is parsed into
-``(credit_table, tconst, nconst)``, deduplicated against everything seen before by the
-stream's own state (``dropDuplicates``), key-checked against the static title and person
-keys, freed of pairs the crew lists already give, and appended as one partition; orphans
-go to their own partitions.
+Crew-list credits are static and written once. Each principal micro-batch is parsed into distinct
+``(credit_table, tconst, nconst)``, key-checked against the static title and person keys, freed of
+pairs that the crew lists already give, and appended as one partition; orphans go to their own
+partitions. The stream itself remembers nothing: a credit that arrives again in a later batch is
+folded away when the table is read, so its state does not grow with the feed.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelrules.operators.cleaning import (
     labelled_crew_pairs, labelled_principal_pairs, parse_credit_pairs,
 )
+from reelrules.sources.tables import built_once
 from reelrules.streaming.common import read_batches, run_available, stream_table, write_batch
 
 CREDIT_SCHEMA = "credit_table string, tconst int, nconst int"
@@ -32,16 +33,15 @@ def crew_credits(crew: DataFrame) -> DataFrame:
 def start_credit_stream(spark: SparkSession, feed_folder: str, crew: DataFrame, titles: DataFrame,
                         people: DataFrame, out: str, max_files_per_trigger: int | None = None):
     title_keys, person_keys = titles.select("tconst"), people.select("nconst")
-    crew_pairs = crew_credits(crew)
-
     def known(df: DataFrame) -> DataFrame:
         return df.join(title_keys, "tconst", "left_semi").join(person_keys, "nconst", "left_semi")
 
-    known(crew_pairs).select("credit_table", "tconst", "nconst") \
-        .write.mode("overwrite").parquet(f"{out}/crew")
+    stored = built_once(spark, f"{out}/crew", lambda folder: known(crew_credits(crew))
+                        .select("credit_table", "tconst", "nconst").write.parquet(f"{folder}/pairs"))
+    crew_pairs = spark.read.parquet(f"{stored}/pairs")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.join(crew_pairs, ["credit_table", "tconst", "nconst"], "left_anti")
+        fresh = batch.distinct().join(crew_pairs, ["credit_table", "tconst", "nconst"], "left_anti")
         write_batch(known(fresh).select("credit_table", "tconst", "nconst"), f"{out}/stream", batch_id)
         orphans = fresh.join(known(fresh).select("credit_table", "tconst", "nconst"),
                              ["credit_table", "tconst", "nconst"], "left_anti")
@@ -49,10 +49,9 @@ def start_credit_stream(spark: SparkSession, feed_folder: str, crew: DataFrame,
 
     stream = stream_table(spark, feed_folder, "title_principals",
                           max_files_per_trigger=max_files_per_trigger)
-    deduped = label_principals(stream).dropDuplicates(["credit_table", "tconst", "nconst"])
-    return run_available(deduped.writeStream.foreachBatch(apply), f"{out}/checkpoint")
+    return run_available(label_principals(stream).writeStream.foreachBatch(apply), f"{out}/checkpoint")
 
 
 def current_credits(spark: SparkSession, out: str) -> DataFrame:
-    streamed = read_batches(spark, f"{out}/stream", CREDIT_SCHEMA).drop("batch_id")
-    return spark.read.parquet(f"{out}/crew").unionByName(streamed)
+    streamed = read_batches(spark, f"{out}/stream", CREDIT_SCHEMA).drop("batch_id").distinct()
+    return spark.read.schema(CREDIT_SCHEMA).parquet(f"{out}/crew/*/pairs").unionByName(streamed)

@@ -1,7 +1,8 @@
 """Daily counts of rating updates, kept current as (late) rows stream in.
 
-Each micro-batch logs its distinct rows and recounts only the days it touched, over all
-logged rows of those days, so a row arriving weeks late updates the count of its own day.
+Each micro-batch logs its distinct rows by day and recounts only the days it touched, over all
+logged rows of those days, so a row arriving weeks late updates the count of its own day. Other
+days are not read.
 """
 
 from __future__ import annotations
@@ -24,12 +25,13 @@ def start_daily_count_stream(spark: SparkSession, feed_folder: str, out: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        rows = batch.distinct()
-        write_batch(rows, f"{out}/rows", batch_id)
-        days = _day(rows).select("day").distinct()
-        logged = spark.read.parquet(f"{out}/rows").where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = _day(logged).join(days, "day", "left_semi").drop("day")
-        write_batch(daily_update_counts(touched), f"{out}/counts", batch_id)
+        rows = _day(batch.distinct())
+        days = [r.day for r in rows.select("day").distinct().collect()]
+        write_batch(rows, f"{out}/rows", batch_id, "day")
+        logged = spark.read.schema(rows.withColumn("batch_id", F.lit(0)).schema).parquet(f"{out}/rows")
+        touched = logged.where((F.col("day").isin([d for d in days if d]) | (F.col("day").isNull() & F.lit(None in days)))
+                               & (F.col("batch_id") <= batch_id))
+        write_batch(daily_update_counts(touched.select(batch.columns)), f"{out}/counts", batch_id)
 
     stream = stream_table(spark, feed_folder, "rating_updates", max_files_per_trigger=max_files_per_trigger)
     return run_available(stream.writeStream.foreachBatch(apply), f"{out}/checkpoint")
