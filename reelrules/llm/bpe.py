@@ -25,8 +25,9 @@ from reelrules.llm.text import id_and_text, slices
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Encoded words that a worker remembers before it starts afresh.
+# Encoded words that a worker remembers before it starts afresh, and the length from which it forgets them at once.
 MEMORY = 350_000
+LONGEST = 48
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -203,7 +204,11 @@ def encode_words(texts: list[str], known: dict[str, bytes], learn: Callable[[set
         unseen = set().union(*map(cut, texts))
     if unseen:
         learn(unseen)
-    return [b"".join([known[x] for x in cut(text)]) for text in texts]
+    found = [b"".join([known[x] for x in cut(text)]) for text in texts]
+    for word in unseen:
+        if len(word) > LONGEST:
+            known.pop(word, None)
+    return found
 
 
 _encoders: dict[int, Encoder] = {}

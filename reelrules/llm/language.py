@@ -3,7 +3,8 @@
 For each language, a suffix automaton of sample text knows every string that occurs in the sample.
 A text is parsed greedily into the longest phrases that the automaton knows; text in the sample's
 language needs fewer of them. The number of phrases a character, weighted by the entropy of a phrase
-(the logarithm of the sample's length), is the cross-entropy estimate by which languages compete.
+(the logarithm of the longest sample's length), is the cross-entropy estimate by which languages compete.
+All languages share that weight, so a phrase is not cheaper in a language of which there is little text.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from reelrules.llm.text import id_and_text
 
 # Texts are parsed in pieces of this many characters, side by side; a piece ends a phrase.
 PIECE = 512
-# Letters told apart: the most frequent ones of the samples. All others are one more symbol.
-SYMBOLS = 63
+# Letters told apart: the most frequent ones of the samples. Others go by their place in Unicode, so scripts differ.
+FREQUENT, OTHERS = 48, 16
+SYMBOLS = FREQUENT + OTHERS
 _IGNORED = 255
 
 
@@ -65,18 +67,19 @@ class CrossParser:
         self.languages = sorted(samples)
         counts = Counter(c for x in samples.values() for c in x.lower() if c.isalpha() or c == " ")
         # Digits, punctuation and markup tell nothing about the language and are left out.
-        self.codes = np.array([SYMBOLS if chr(i).isalpha() else _IGNORED for i in range(0x110000)], np.uint8)
-        for i, (char, _) in enumerate(counts.most_common(SYMBOLS)):
+        self.codes = np.array([FREQUENT + (i >> 8) % OTHERS if chr(i).isalpha() else _IGNORED for i in range(0x110000)], np.uint8)
+        for i, (char, _) in enumerate(counts.most_common(FREQUENT)):
             self.codes[ord(char)] = i
-        self.tables, self.weights = [], []
+        self.tables, longest = [], 0
         for language in self.languages:
             codes = self._codes(samples[language])
-            table = suffix_automaton(codes.tolist(), SYMBOLS + 1)
+            table = suffix_automaton(codes.tolist(), SYMBOLS)
             # Where no phrase goes on, the next one begins with this character: the lowest bit says so.
             begins = (table == 0)
             table = np.where(begins, table[0], table) << 1 | begins
             self.tables.append(table.astype(np.int32).ravel())
-            self.weights.append(np.log2(len(codes) + 2))
+            longest = max(longest, len(codes))
+        self.weight = np.log2(longest + 2)
 
     def _codes(self, text: str) -> np.ndarray:
         codes = self.codes[np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)]
@@ -103,10 +106,10 @@ class CrossParser:
                 break
             now = data[starts[:n] + step]
             for table, state, phrase in zip(self.tables, states, phrases):
-                found = table[state[:n] * (SYMBOLS + 1) + now]
+                found = table[state[:n] * SYMBOLS + now]
                 phrase[:n] += found & 1
                 state[:n] = found >> 1
-        totals = np.array([np.bincount(owner, x, len(texts)) * w for x, w in zip(phrases, self.weights)])
+        totals = np.array([np.bincount(owner, x, len(texts)) for x in phrases]) * self.weight
         return (totals / np.maximum(sizes, 1)).T
 
 

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelrules.llm.staging import components, written
-from reelrules.llm.text import Slice, id_and_text, mix, slices, span_hashes, window_hashes, words
+from reelrules.llm.tally import BitSet
+from reelrules.llm.text import SMALL_SLICE, Slice, id_and_text, mix, slices, span_hashes, window_hashes, words
 
 # With three minima a band, a pair of similarity 0.8 shares none of 24 bands once in 30 million cases.
 BANDS, ROWS = 24, 3
@@ -48,7 +49,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``same`` (equal for equal sets), ``signature`` and ``bands``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SMALL_SLICE):
                 sets = shingle_sets(part, size)
                 same = [np.array([x.sum(), mix(x).sum(), len(x)], np.uint64).tobytes() if len(x) else None for x in sets]
                 packed, bands = [None] * len(sets), [None] * len(sets)
@@ -88,10 +89,18 @@ def promising(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold; only the texts of paired documents move."""
+    """The pairs whose full shingle sets reach the threshold.
+
+    Texts stay where they are: each task makes the sets of those that a bit set of the paired ids names, and the
+    few too many that it lets through meet no pair.
+    """
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("a")).distinct().select(F.xxhash64("a").alias("key"))
+    known = docs.sparkSession.sparkContext.broadcast(BitSet(wanted))
+
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            batch = batch.filter(pa.array(known.value(batch.column("key").to_numpy().view(np.uint64))))
+            for part in slices(batch, "text", SMALL_SLICE):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[part.rows], pa.array([x.tobytes() for x in shingle_sets(part, size)], pa.binary())],
                     ["doc_id", "shingles"])
@@ -107,8 +116,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    sets = written(docs.join(wanted, "doc_id", "left_semi").mapInArrow(to_sets, "doc_id long, shingles binary"), "shingles")
+    keyed = docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
+    sets = written(keyed.mapInArrow(to_sets, "doc_id long, shingles binary"), "shingles")
     joined = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     return joined.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 

@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelrules.llm.repeats import Anchors, dealt, find_repeats, groups, joined, marked, run_spans
-from reelrules.llm.text import Slice, Spans, words
+from reelrules.llm.text import Slice, Spans, mix, words
 
 PERIOD = 7
+_SECOND = np.uint64(0xD1B54A32D192ED03)
 COVER = np.isin(np.arange(PERIOD), (0, 1, 3))
 
 
@@ -50,13 +51,15 @@ def remove_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         at = np.flatnonzero(marked(len(found.hashes), some.first, some.last + 1))
         owner = np.searchsorted(found.first, at, "right") - 1
         key = Spans(found.hashes)(at, at + length)
-        return {"key": key, "owner": owner, "windows": key, "starts": (at - found.first[owner]).astype(np.int32)}
+        # A second hash, over other codes, tells windows apart that share the first.
+        check = Spans(mix(found.hashes ^ _SECOND))(at, at + length)
+        return {"key": key, "owner": owner, "windows": key, "checks": check, "starts": (at - found.first[owner]).astype(np.int32)}
 
     def compare(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids, tags = dealt(table)
-        key, start = joined(table["windows"], "u8"), joined(table["starts"], "i4")
-        order = np.lexsort((ids, key))
-        runs = groups(key[order])
+        key, check, start = joined(table["windows"], "u8"), joined(table["checks"], "u8"), joined(table["starts"], "i4")
+        order = np.lexsort((ids, check, key))
+        runs = groups(key[order], check[order])
         again = order[ids[order] > np.repeat(ids[order[runs[:-1]]], np.diff(runs))]
         pairs = np.stack([start[again], np.ones(len(again), np.int32)], 1).astype("i4").view("i8")[:, 0]
         return ids[again], tags[again], pairs
@@ -80,7 +83,7 @@ def remove_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         removed = np.append(0, np.cumsum(gone))[found.first]
         return [pa.array(np.diff(found.first), pa.int64()), pa.array(np.diff(removed), pa.int64()), pa.array(kept, pa.string())]
 
-    return find_repeats(docs, doc_id, text, anchors, length, send, "windows binary, starts binary", compare, cut,
+    return find_repeats(docs, doc_id, text, anchors, length, send, "windows binary, checks binary, starts binary", compare, cut,
                         "n_words long, n_removed long, kept_text string", list(carry))
 
 

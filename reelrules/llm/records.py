@@ -69,9 +69,14 @@ def read_frames(file) -> Iterator[bytes]:
 
 
 class WordEncoder:
-    """Encodes texts word by word with a byte-level tokenizer, and remembers the words."""
+    """Encodes texts word by word with a byte-level tokenizer, and remembers the words.
 
-    MEMORY = 600_000
+    When the memory is full, a new one begins; words of the last one move over when they come up again, so
+    frequent words stay. Long words (texts without spaces) are encoded each time.
+    """
+
+    MEMORY = 450_000
+    LONGEST = 48
 
     def __init__(self, definition: bytes, end_id: int):
         from tokenizers import Tokenizer
@@ -86,6 +91,7 @@ class WordEncoder:
         for token, number in vocabulary.items():
             self.sizes[number] = len(token)  # byte-level tokens spell each byte as one character
         self.known: dict[str, bytes] = {}
+        self.last: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
         """Encode words, some hundred a call; the tokens' byte counts tell where each word ends."""
@@ -103,10 +109,16 @@ class WordEncoder:
         every = set(chain.from_iterable(words))
         unseen = every.difference(self.known)
         if len(self.known) + len(unseen) > self.MEMORY:
-            self.known.clear()
-            unseen = every
+            self.known, self.last, unseen = {}, self.known, every
+        again = unseen.intersection(self.last)
+        self.known.update(zip(again, map(self.last.__getitem__, again)))
+        unseen -= again
         self.learn(list(unseen))
-        return [b"".join(map(self.known.__getitem__, x)) for x in words]
+        found = [b"".join(map(self.known.__getitem__, x)) for x in words]
+        for word in unseen:
+            if len(word) > self.LONGEST:
+                del self.known[word]
+        return found
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -185,7 +197,9 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                             out, size = [], 0
                 yield _rows(out)
 
-    return files.repartition("file").mapInArrow(read, "doc_id long, start long, ids binary")
+    # An explicit number, or adaptive execution would merge these few rows into one task.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return files.repartition(tasks, "file").mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def _rows(out: list[tuple]) -> pa.RecordBatch:

@@ -3,8 +3,8 @@
 A window is ``length`` consecutive units (bytes or words) of one document. Anchors are shorter strings chosen
 so that equal windows hold an equal anchor at the same place. Each anchor stands for the windows around it:
 
-1. every anchor is sent as two hashes, of itself and of the stretch that its windows cover. Where a smaller
-   document has the same stretch, all its windows are repeats. That settles nearly all copied text.
+1. every anchor is sent as two hashes of 64 bits, of itself and of the stretch that its windows cover. Where a
+   smaller document has the same of both, all its windows are repeats. That settles nearly all copied text.
 2. anchors that occur in different stretches are contested. Only of these, the first document of each
    stretch sends its windows to be compared.
 
@@ -27,7 +27,8 @@ from reelrules.llm.text import Slice, mix, slices
 # Ids that are null sort last; such documents cover no other one of their kind.
 LAST = 2**63 - 1
 _ENTRY = "part int, ids binary, tags binary, counts binary"
-_KEY = np.uint64(0xFFFFFFFFFF000000)
+# Marks the number of an anchor that a copy in the same batch has settled.
+_KNOWN = np.uint32(1 << 31)
 
 
 @dataclass
@@ -130,24 +131,22 @@ def settle(docs: DataFrame, anchors: Callable[[Slice], Anchors], parts: int) ->
                 found = anchors(piece)
                 if not len(found.owner):
                     continue
-                number, stretch = found.numbers(), (found.stretch >> np.uint64(32)).astype(np.uint32)
-                order = np.lexsort((ids[found.owner], stretch, found.key))
-                runs = groups(found.key[order], stretch[order])
+                key, number, stretch = found.key.copy(), found.numbers().astype(np.uint32), found.stretch.copy()
+                order = np.lexsort((ids[found.owner], stretch, key))
+                runs = groups(key[order], stretch[order])
                 least = np.repeat(ids[found.owner[order[runs[:-1]]]], np.diff(runs))
                 repeat = np.zeros(len(order), bool)
                 repeat[order] = ids[found.owner[order]] > least
-                part = ((found.key & ~_KEY) % np.uint64(parts)).astype(np.int64)
-                entry = (found.key & _KEY) | number.astype(np.uint64)
-                # Copies within the batch only pass through, marked by an empty key.
-                entry[repeat] &= ~_KEY
-                stretch[repeat] = 0
-                yield deal(part, found.owner, ids, tags, {"entries": entry, "stretches": stretch})
+                part = (key % np.uint64(parts)).astype(np.int64)
+                # Copies within the batch only pass through; without their hashes they take little room.
+                number[repeat] |= _KNOWN
+                key[repeat] = stretch[repeat] = 0
+                yield deal(part, found.owner, ids, tags, {"keys": key, "numbers": number, "stretches": stretch})
 
     def compare(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids, tags = dealt(table)
-        entry, stretch = joined(table["entries"], "u8"), joined(table["stretches"], "u4")
-        key, number = entry & _KEY, (entry & ~_KEY).astype(np.int32)
-        known = key == 0
+        key, number, stretch = (joined(table[x], kind) for x, kind in (("keys", "u8"), ("numbers", "u4"), ("stretches", "u8")))
+        known, number = number >= _KNOWN, (number & ~_KNOWN).astype(np.int32)
         order = np.flatnonzero(~known)
         order = order[np.lexsort((ids[order], stretch[order], key[order]))]
         runs = groups(key[order], stretch[order])
@@ -164,7 +163,7 @@ def settle(docs: DataFrame, anchors: Callable[[Slice], Anchors], parts: int) ->
         keep = covered | contested
         return ids[keep], tags[keep], number[keep] * 2 + contested[keep]
 
-    sent = docs.mapInArrow(send, f"{_ENTRY}, entries binary, stretches binary")
+    sent = docs.mapInArrow(send, f"{_ENTRY}, keys binary, numbers binary, stretches binary")
     return by_document(sent, compare, "i4", parts).withColumnRenamed("found", "hits")
 
 

@@ -173,16 +173,20 @@ class Items:
             near = slice(low, high)
             exact = token[near] < 0
             same, covered = (_inside(total, begin[near][x] - zero, end[near][x] - zero) for x in (exact, slice(None)))
-            held = covered.sum()
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], covered, [0]])))
-            longest = (edges[1::2] - edges[::2]).max()
-            if held < total and longest < self.run and (held <= self.size or held < self.share * total):
+            if not self._enough(covered):
                 continue
             if total < LEAST and text.words.first[owner[low] + 1] - text.words.first[owner[low]] != total:
                 continue
             agree, own = self._values(text, i, same, at[near][~exact], token[near][~exact], length[near][~exact])
-            if agree:
-                yield owner[low], i, held / total, own
+            # Names only have to agree where the copied words alone don't prove it.
+            if agree or self._enough(same):
+                yield owner[low], i, covered.sum() / total, own
+
+    def _enough(self, covered: np.ndarray) -> bool:
+        """Whether these words of an item are all of it, a long run, or a large share."""
+        held = covered.sum()
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], covered, [0]])))
+        return held == len(covered) or max(edges[1::2] - edges[::2], default=0) >= self.run or held > self.size and held >= self.share * len(covered)
 
     def _values(self, text: Template, item: int, same: np.ndarray, at: np.ndarray, token: np.ndarray, length: np.ndarray) -> tuple[bool, bool]:
         """Whether the item's names stand for one name each in most places, and whether all values are its own."""
@@ -224,7 +228,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     One row a document and item: ``doc_id``, ``item_id``, ``share`` of the item's words that were found together,
     and ``same_values``: whether numbers, names and units are the benchmark's own. An item counts if ``share`` of
     its words and more than one window of ``size`` words are found, or ``run`` words in a row, or all of a shorter
-    one. Its names must stand for one name each in most places. Null and empty texts hold nothing, and neither do
+    one. Items of fewer than four words only count where they are the whole document. Where copied words alone don't
+    reach that, an item's names must stand for one name each in most places. Null and empty texts hold nothing, and neither do
     documents or items with a null id. Rows with equal ids count as one document.
     """
     items = id_and_text(benchmark, item_id, item_text).where("doc_id is not null and text != ''")

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 SLICE_BYTES = 4 << 20
+# For operators whose working arrays take some thirty times as much memory.
+SMALL_SLICE = 1 << 20
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from reelrules.llm.labels import held_out, labelled_sample
-from reelrules.llm.text import Words, id_and_text, mix, slices, words
+from reelrules.llm.text import SMALL_SLICE, Words, id_and_text, mix, slices, words
 
 # Words are letters, apostrophes and bytes beyond ASCII, so punctuation doesn't hide them.
 BETWEEN = np.ones(256, bool)
@@ -189,7 +189,7 @@ def score(docs: DataFrame, model: Chain, doc_id: str = "doc_id", text: str = "te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = pickle.loads(shared.value)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SMALL_SLICE):
                 found = words(part.data, part.offsets, lower=True, between=BETWEEN)
                 p = token_scores(model, found)
                 best, some = np.zeros(len(part)), np.flatnonzero(np.diff(found.first))

@@ -2,6 +2,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from reelrules.llm import minhash, passages, suffixes
 
@@ -83,3 +84,16 @@ def test_rows_without_id_and_repeated_rows(spark):
 def test_empty_tables(empty):
     for job in (suffixes.remove_strings, passages.remove_passages, minhash.near_duplicates):
         assert job(empty).count() == 0
+
+
+def test_a_shared_phrase_between_different_texts_cuts_nothing(spark):
+    """Many documents hold one phrase, shorter than a window, and nothing else in common."""
+    def texts(part):
+        before, after = (F.sha2(F.concat(F.lit(x), "id"), 256) for x in "ab")
+        spaced = [F.regexp_replace(F.substring(x, 1, 48), "(....)", "$1 ") for x in (before, after)]
+        return F.concat(spaced[0], F.lit(part), spaced[1])
+
+    docs = spark.range(120_000, numPartitions=4)
+    words = docs.select(F.col("id").alias("doc_id"), texts("of all I am in it as we go ").alias("text"))
+    assert passages.remove_passages(words).where("n_removed > 0").count() == 0
+    assert suffixes.remove_strings(words).where("n_removed > 0").count() == 0

@@ -26,6 +26,19 @@ def test_samples_are_not_only_openings(spark):
     assert {"a", "b"} <= set(found["xx"]) and len(found["xx"]) == 2000 and found["yy"].strip() == "short" and not found["zz"].strip()
 
 
+def test_tiny_samples_and_rare_scripts(spark):
+    rng, speech = random.Random(2), {"aa": ["the", "ing", "th", "er"], "bb": ["ei", "sch", "ung", "ge"]}
+    samples = {k: prose(rng, v, 800) for k, v in speech.items()}
+    # Two made-up languages in scripts whose letters are all rare.
+    for name, start in (("xx", 0x4E00), ("yy", 0xAC00)):
+        speech[name] = [chr(start + i) for i in range(900)]
+        samples[name] = prose(rng, speech[name], 400)
+    rows = [(k, prose(rng, v, 30)) for k, v in speech.items() for _ in range(10)]
+    for more in ({}, {"empty": ""}, {"word": "hello"}):
+        found = language.identify(spark.createDataFrame(rows, "doc_id string, text string"), samples | more).collect()
+        assert all(r.lang_pred == r.doc_id for r in found)
+
+
 def test_suffix_automaton_knows_exactly_the_substrings():
     rng = random.Random(3)
     codes = [rng.randrange(3) for _ in range(60)]
@@ -102,7 +115,8 @@ def test_questions_with_other_values_are_found(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     bench = spark.createDataFrame([(10, item), (11, None), (12, "")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.same_values for r in templates.contaminated(docs, bench).collect()}
-    assert found == {(1, 10): True, (2, 10): False}
+    # One changed name doesn't hide the long run that was copied.
+    assert found == {(1, 10): True, (2, 10): False, (3, 10): False}
     assert templates.contaminated(docs, bench.limit(0)).count() == templates.contaminated(docs.limit(0), bench).count() == 0
 
 
