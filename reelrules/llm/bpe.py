@@ -26,7 +26,7 @@ from reelrules.llm.text import id_and_text, slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded words that a worker remembers before it starts afresh, and the length from which it forgets them at once.
-MEMORY = 350_000
+MEMORY = 250_000
 LONGEST = 48
 
 
@@ -236,12 +236,15 @@ def encode_decode(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(lines.value, pattern)
         for batch in batches:
-            for piece in slices(batch, "text", 8 << 20):
+            for piece in slices(batch, "text", 4 << 20):
                 part = batch.slice(piece.rows.start, len(piece))
                 ids = encoder.encode(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.binary())],
                     ["doc_id", "ids", "decoded"])
+        # The worker lives on, and other jobs need its memory.
+        encoder.words.clear()
+        encoder.pieces.clear()
 
     rows = id_and_text(docs, doc_id, text)
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary, decoded binary")
