@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, functions as F
 from reelrules.llm.staging import written
 from reelrules.llm.text import Slice, mix, slices
 
+# Bytes of text whose copies are settled before they are sent.
+PIECE = 2 << 20
 # Ids that are null sort last; such documents cover no other one of their kind.
 LAST = 2**63 - 1
 _ENTRY = "part int, ids binary, tags binary, counts binary"
@@ -126,7 +128,7 @@ def settle(docs: DataFrame, anchors: Callable[[Slice], Anchors], parts: int) ->
     """Step 1: ``id``, ``tag`` and ``hits``, the numbers of anchors that are covered or contested."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", PIECE):
                 ids, tags = (batch.column(x)[piece.rows].to_numpy() for x in ("id", "tag"))
                 found = anchors(piece)
                 if not len(found.owner):
@@ -207,7 +209,7 @@ def find_repeats(docs: DataFrame, doc_id: str, text: str, anchors: Callable[[Sli
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column("hits").is_valid())
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", PIECE):
                 ids, tags = (batch.column(x)[piece.rows].to_numpy() for x in ("id", "tag"))
                 every = anchors(piece)
                 _, contested = split_hits(batch.column("hits")[piece.rows], every, len(piece))
@@ -222,7 +224,7 @@ def find_repeats(docs: DataFrame, doc_id: str, text: str, anchors: Callable[[Sli
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", PIECE):
                 ids = batch.column("id")[piece.rows]
                 hits, runs = (batch.column(x)[piece.rows] for x in ("hits", "runs"))
                 first = last = np.zeros(0, np.int64)

@@ -32,14 +32,14 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the base and of its inverse modulo 2**64."""
     global _powers
     if len(_powers[0]) < n:
-        size = 1 << (n - 1).bit_length()
+        size = -(-n // 65536) * 65536
         tables = []
         for base in (_BASE, pow(_BASE, -1, 2**64)):
             table = np.ones(size, np.uint64)
             filled = 1
             while filled < size:
                 step = np.uint64(pow(base, filled, 2**64))
-                table[filled:2 * filled] = table[:filled] * step
+                table[filled:2 * filled] = table[:min(filled, size - filled)] * step
                 filled *= 2
             tables.append(table)
         _powers = tuple(tables)

@@ -216,7 +216,7 @@ def without_toxic(docs: DataFrame, model: Chain, text: str = "text", threshold:
         model = pickle.loads(shared.value)
         for batch in batches:
             bodies = pa.RecordBatch.from_arrays([batch.column(text).fill_null("")], ["text"])
-            for part in slices(bodies, "text"):
+            for part in slices(bodies, "text", SMALL_SLICE):
                 found = words(part.data, part.offsets, lower=True, between=BETWEEN)
                 bad = np.flatnonzero(token_scores(model, found) >= threshold)
                 keep = np.ones(len(part), bool)
