@@ -20,7 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from reelrules.llm.text import id_and_text, slices
+from reelrules.llm.text import frugal, id_and_text, slices
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,6 +28,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Encoded words that a worker remembers before it starts afresh, and the length from which it forgets them at once.
 MEMORY = 250_000
 LONGEST = 48
+# Bytes of text whose new words are encoded together: more take fewer steps, and more memory.
+SLICE = 2 << 20
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -233,10 +235,11 @@ def encode_decode(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text
     """
     lines = docs.sparkSession.sparkContext.broadcast(_read(ranks_path))
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(lines.value, pattern)
         for batch in batches:
-            for piece in slices(batch, "text", 4 << 20):
+            for piece in slices(batch, "text", SLICE):
                 part = batch.slice(piece.rows.start, len(piece))
                 ids = encoder.encode(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(

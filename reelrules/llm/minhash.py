@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelrules.llm.staging import components, written
 from reelrules.llm.tally import BitSet
-from reelrules.llm.text import SMALL_SLICE, Slice, id_and_text, mix, slices, span_hashes, window_hashes, words
+from reelrules.llm.text import SMALL_SLICE, Slice, frugal, id_and_text, mix, slices, span_hashes, window_hashes, words
 
 # With three minima a band, a pair of similarity 0.8 shares none of 24 bands once in 30 million cases.
 BANDS, ROWS = 24, 3
@@ -47,6 +47,7 @@ def minima(sets: list[np.ndarray]) -> np.ndarray:
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``same`` (equal for equal sets), ``signature`` and ``bands``."""
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SMALL_SLICE):
@@ -79,6 +80,7 @@ def promising(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame
     packed = nodes.select("doc_id", "signature")
     joined = pairs.join(packed.toDF("a", "left"), "a").join(packed.toDF("b", "right"), "b")
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
@@ -97,6 +99,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("a")).distinct().select(F.xxhash64("a").alias("key"))
     known = docs.sparkSession.sparkContext.broadcast(BitSet(wanted))
 
+    @frugal
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(known.value(batch.column("key").to_numpy().view(np.uint64))))
@@ -105,6 +108,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                     [batch.column("doc_id")[part.rows], pa.array([x.tobytes() for x in shingle_sets(part, size)], pa.binary())],
                     ["doc_id", "shingles"])
 
+    @frugal
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from reelrules.llm.staging import written
-from reelrules.llm.text import Slice, mix, slices
+from reelrules.llm.text import Slice, frugal, mix, release_memory, slices
 
 # Bytes of text whose copies are settled before they are sent.
 PIECE = 2 << 20
@@ -99,6 +99,7 @@ def by_document(sent: DataFrame, compare: Callable[[pa.Table], tuple[np.ndarray,
     """
     def find(table: pa.Table) -> pa.Table:
         ids, tags, values = compare(table)
+        release_memory()
         order = np.lexsort((tags, ids))
         ids, tags = ids[order], tags[order]
         cuts = groups(ids, tags)
@@ -107,6 +108,7 @@ def by_document(sent: DataFrame, compare: Callable[[pa.Table], tuple[np.ndarray,
         return pa.Table.from_batches([deal(group, owner, ids[cuts[:-1]], tags[cuts[:-1]], {"found": values[order]})])
 
     def gather(table: pa.Table) -> pa.Table:
+        release_memory()
         ids, tags = dealt(table)
         order = np.lexsort((tags, ids))
         ids, tags = ids[order], tags[order]
@@ -126,6 +128,7 @@ def keyed(docs: DataFrame, doc_id: str, text: str, carry: list[str]) -> DataFram
 
 def settle(docs: DataFrame, anchors: Callable[[Slice], Anchors], parts: int) -> DataFrame:
     """Step 1: ``id``, ``tag`` and ``hits``, the numbers of anchors that are covered or contested."""
+    @frugal
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text", PIECE):
@@ -206,6 +209,7 @@ def find_repeats(docs: DataFrame, doc_id: str, text: str, anchors: Callable[[Sli
     # The texts are shuffled once: both uses of this join share the exchange.
     found = rows.join(hits, ["id", "tag"], "left")
 
+    @frugal
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column("hits").is_valid())
@@ -222,6 +226,7 @@ def find_repeats(docs: DataFrame, doc_id: str, text: str, anchors: Callable[[Sli
     runs = found.select("id", "tag", "text", "hits", "rest").mapInArrow(windows, f"{_ENTRY}, {send_fields}")
     runs = by_document(runs, compare, "i8", parts).withColumnRenamed("found", "runs")
 
+    @frugal
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text", PIECE):

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelrules.llm.text import Slice, Spans, Words, id_and_text, mix, slices, words
+from reelrules.llm.text import Slice, Spans, Words, frugal, id_and_text, mix, slices, words
 
 # Words of letters, digits and bytes beyond ASCII.
 BETWEEN = np.ones(256, bool)
@@ -249,6 +249,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
 def _search(rows: DataFrame, items: Items, schema: str) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(items)
 
+    @frugal
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from reelrules.llm.labels import held_out, labelled_sample
-from reelrules.llm.text import SMALL_SLICE, Words, id_and_text, mix, slices, words
+from reelrules.llm.text import SMALL_SLICE, Words, frugal, id_and_text, mix, slices, words
 
 # Words are letters, apostrophes and bytes beyond ASCII, so punctuation doesn't hide them.
 BETWEEN = np.ones(256, bool)
@@ -186,6 +186,7 @@ def score(docs: DataFrame, model: Chain, doc_id: str = "doc_id", text: str = "te
     rows = id_and_text(docs, doc_id, text, *more)
     kept = [x for x in rows.columns if x != "text"]
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = pickle.loads(shared.value)
         for batch in batches:
@@ -212,6 +213,7 @@ def without_toxic(docs: DataFrame, model: Chain, text: str = "text", threshold:
     """The rows, with all their columns, whose texts score below ``threshold``; null and empty texts stay."""
     shared = docs.sparkSession.sparkContext.broadcast(pickle.dumps(model))
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = pickle.loads(shared.value)
         for batch in batches:
