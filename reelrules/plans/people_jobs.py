@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrules.operators.catalog import CREDIT_TABLES, Catalog
+from reelrules.operators.separation import degrees_from
 from reelrules.operators.vocabulary import number_items, sparse_flags
 from reelrules.plans.common import purged_tables
 from reelrules.session import new_run_dir
@@ -63,6 +64,20 @@ def closest_collaborators(spark: SparkSession, source_dir: str, k: int = 10) ->
             .select("nconst", "rank", "collaborator", "shared_titles"))
 
 
+def degrees_of_separation(spark: SparkSession, source_dir: str, start: int | None = None) -> DataFrame:
+    """How many shared titles separate every credited person from ``start``, and through whom.
+
+    ``start`` is a person's id; by default the person with the most titles, the lowest id among equals.
+    """
+    folder = new_run_dir(spark, "separation")
+    people_on_titles(purged_tables(spark, source_dir)).select("tconst", "nconst").write.parquet(f"{folder}/credits")
+    credits = spark.read.parquet(f"{folder}/credits")
+    if start is None:
+        busiest = credits.groupBy("nconst").count().orderBy(F.desc("count"), "nconst").first()
+        start = busiest["nconst"] if busiest else -1  # nobody is credited, so nobody is reached
+    return degrees_from(credits, start, f"{folder}/levels")
+
+
 def title_people_one_hot(spark: SparkSession, source_dir: str) -> DataFrame:
     """The names credited on each title, by kind of credit, as positions in one vocabulary of all such names.
 
