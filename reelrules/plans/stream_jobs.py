@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrules.plans.common import loaded_tables, raw_catalog, state_dir
-from reelrules.streaming import credits, daily_counts, ratings, titles
+from reelrules.plans.common import loaded_tables, raw_catalog, state_dir, table
+from reelrules.plans.mining_jobs import GENRE_SUPPORT, PEOPLE_SUPPORT, document_genre_baskets, document_name_baskets
+from reelrules.streaming import credits, daily_counts, itemsets, ratings, titles
 
 
 def _home(spark: SparkSession, source_dir: str, feed: str, static: list[str], name: str) -> str:
@@ -51,3 +52,24 @@ def stream_daily_rating_update_counts(spark: SparkSession, source_dir: str) -> D
     out = _home(spark, source_dir, "rating_updates", [], "daily-count-stream")
     daily_counts.start_daily_count_stream(spark, source_dir, out)
     return daily_counts.current_daily_counts(spark, out)
+
+
+def itemset_kinds(persons: DataFrame) -> dict[str, itemsets.Kind]:
+    """Genres, co-directors and co-producers of title documents, with the thresholds of the mining jobs.
+
+    A name is kept if at least a thousandth of the baskets hold it, so that small collections give sets too.
+    """
+    return {
+        "genres": itemsets.Kind(document_genre_baskets, GENRE_SUPPORT),
+        "directors": itemsets.Kind(lambda docs: document_name_baskets(docs, persons, "directors", min_names=2),
+                                   PEOPLE_SUPPORT, name_share=0.001),
+        "producers": itemsets.Kind(lambda docs: document_name_baskets(docs, persons, "producers", drop_empty=True),
+                                   PEOPLE_SUPPORT, name_share=0.001),
+    }
+
+
+def stream_document_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequent genre, co-director and co-producer sets, kept current while title documents arrive."""
+    out = _home(spark, source_dir, "title_docs", ["person_docs"], "itemset-stream")
+    itemsets.start_itemset_stream(spark, source_dir, itemset_kinds(table(spark, source_dir, "person_docs")), out)
+    return itemsets.current_itemsets(spark, out)
