@@ -130,8 +130,12 @@ def hashed_words(texts: Iterable[bytes], at_once: int = 1 << 21) -> Words:
     return Words(none, none, np.concatenate([none.astype(np.uint64), *hashes]), np.cumsum(np.concatenate(counts)))
 
 
-def train(texts: list[bytes], labels: list[int], steps: int = 150) -> Chain:
-    """Label the tokens of the texts, then fit the chain by gradient ascent on its log-likelihood."""
+def train(texts: list[bytes], labels: list[int], steps: int = 150, stretches: int = 4000) -> Chain:
+    """Label the tokens of the texts, then fit the chain by gradient ascent on its log-likelihood.
+
+    All texts decide which words offend. The weights are fitted on up to ``stretches`` stretches of tokens that hold
+    such a word, and about as many others, in the order of the texts; give these in random order.
+    """
     found, toxic = hashed_words(texts), np.array(labels, float)
     bad = offences(found, toxic)
     text = np.repeat(np.arange(len(texts)), np.diff(found.first))
@@ -142,7 +146,7 @@ def train(texts: list[bytes], labels: list[int], steps: int = 150) -> Chain:
     if not n or not len(bad):
         return model
     hit = truth[:n * CHAIN].reshape(n, CHAIN).any(1)
-    rows = np.flatnonzero(hit)[:4000]
+    rows = np.flatnonzero(hit)[:stretches]
     rows = np.sort(np.concatenate([rows, np.flatnonzero(~hit)[:len(rows) + 50]]))
     span = (rows[:, None] * CHAIN + np.arange(CHAIN)).ravel()
     part = Words(span, span, found.hashes[span], np.arange(0, len(span) + 1, CHAIN))
