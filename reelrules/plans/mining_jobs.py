@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrules.operators import baskets as bk
-from reelrules.operators import mining, nesting
+from reelrules.operators import genre_prediction, mining, nesting
 from reelrules.plans import document_jobs
 from reelrules.plans.common import purged_tables, table
 from reelrules.session import new_run_dir
@@ -210,6 +211,23 @@ def suggest_missing_genres(spark: SparkSession, source_dir: str, support: float
     return run.baskets.join(best, "items").select(F.col("basket").alias("tconst"), "genreName", "confidence")
 
 
+def predict_missing_genres(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One genre for every published title that lists none, learned from credits and title fields.
+
+    Titles whose number ends in 7 teach nothing and are predicted too; the share of them that is right is
+    written as a report.
+    """
+    cat = purged_tables(spark, source_dir)
+    credits = reduce(DataFrame.unionByName, [cat[t].select("tconst", "nconst") for t in nesting.PEOPLE_FIELDS])
+    run = new_run_dir(spark, "genre-predictions")
+    genre_prediction.predict_genres(cat["title"], cat["has_genre"], credits,
+                                    F.col("tconst") % 10 == 7).write.parquet(f"{run}/data")
+    predicted = spark.read.parquet(f"{run}/data")
+    genre_prediction.share_right(predicted, cat["has_genre"]).write.parquet(f"{run}/report")
+    log.info("genre predictions: %s", spark.read.parquet(f"{run}/report").first())
+    return predicted.select("tconst", "genreName", "held_out")
+
+
 def top_genre_rules(spark: SparkSession, source_dir: str, support: float = GENRE_SUPPORT,
                     confidence: float = GENRE_CONFIDENCE) -> DataFrame:
     """The ten strongest genre rules."""
