@@ -2,11 +2,10 @@
 
 Each raw extract goes through the same shape of plan:
 
-1. exact repeated rows collapse (``distinct``, combined map-side before the shuffle);
+1. rows are gathered by key, the only time that whole rows are shuffled, and exact repeats collapse;
 2. every cell is parsed with a null-on-failure expression and each failed rule becomes a
    reason string, so one bad cell rejects its row rather than the load;
-3. a key carried by two different rows is rejected entirely (a per-key count joined back,
-   which adaptive execution splits when one key is hot);
+3. a key carried by two different rows is rejected entirely (a count over the rows of each key);
 4. surviving rows are projected to the typed schema.
 
 Rejected rows keep their reasons, so the same plan feeds both the table and its quarantine.
@@ -14,7 +13,7 @@ Rejected rows keep their reasons, so the same plan feeds both the table and its
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrules.functions.parse import (
@@ -48,17 +47,19 @@ def failed(*pairs: tuple[Column, str]) -> Column:
     )
 
 
-def with_key_variants(rows: DataFrame, key: Column | str, out: str = "variants", counted: Column | None = None) -> DataFrame:
+def distinct_rows(rows: DataFrame, key: Column) -> DataFrame:
+    """The distinct rows with their ``_key``, and all rows of a key in one partition, where they can be compared."""
+    return rows.withColumn("_key", key).repartition("_key").distinct()
+
+
+def with_key_variants(rows: DataFrame, key: str, out: str = "variants", counted: Column | None = None) -> DataFrame:
     """Add the number of distinct rows sharing ``key``, of those where ``counted`` holds (default: all).
 
-    ``rows`` must already be distinct. The count is a map-side combined aggregate joined back
-    on the key. As the rows are distinct, only a key carried by many different rows is large.
+    ``rows`` must already be distinct; those of :func:`distinct_rows` are not shuffled again. A null key is
+    nobody's variant. The rows of a key may exceed memory: Spark then keeps them on disk.
     """
-    keyed = rows.withColumn("_variant_key", F.col(key) if isinstance(key, str) else key)
-    counts = keyed.groupBy("_variant_key").agg(F.count(F.lit(1) if counted is None else F.when(counted, 1)).alias(out))
-    return (keyed.join(counts, "_variant_key", "left")
-            .withColumn(out, F.coalesce(F.col(out), F.lit(1)))
-            .drop("_variant_key"))
+    variants = F.count(F.lit(1) if counted is None else F.when(counted, 1)).over(Window.partitionBy(key))
+    return rows.withColumn(out, F.when(F.col(key).isNull(), F.lit(1)).otherwise(variants))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -107,11 +108,12 @@ def title_rows(title_basics: DataFrame) -> DataFrame:
     Columns: the nine raw fields (``raw_*``, as given), the repaired typed fields,
     ``genres_text`` (repaired genres text, ``\\N`` read as null) and ``reasons``.
     """
-    raw = title_basics.select(TITLE_COLUMNS).distinct().withColumn("_fused", _fused())
+    key = F.coalesce(parse_prefixed_id(F.col("tconst"), "tt").cast("string"), F.col("tconst"))
+    raw = distinct_rows(title_basics.select(TITLE_COLUMNS), key).withColumn("_fused", _fused())
     # Raw text and repaired text side by side; the repaired text with \N read as null.
-    both = raw.select(*[F.col(c).alias(f"raw_{c}") for c in TITLE_COLUMNS],
+    both = raw.select("_key", *[F.col(c).alias(f"raw_{c}") for c in TITLE_COLUMNS],
                       *_repaired_fields(F.col("_fused")))
-    both = both.select(*[f"raw_{c}" for c in TITLE_COLUMNS], "genres",
+    both = both.select("_key", *[f"raw_{c}" for c in TITLE_COLUMNS], "genres",
                        *[null_if_missing(F.col(c)).alias(f"v_{c}") for c in TITLE_COLUMNS])
     v = {c: F.col(f"v_{c}") for c in TITLE_COLUMNS}
     tconst = parse_prefixed_id(F.col("raw_tconst"), "tt")
@@ -121,7 +123,7 @@ def title_rows(title_basics: DataFrame) -> DataFrame:
                 | (v["isAdult"].isNotNull() & is_adult.isNull())
                 | F.greatest(*[(v[c].isNotNull() & ints[c].isNull()) for c in ints]))
     typed = both.select(
-        *[f"raw_{c}" for c in TITLE_COLUMNS],
+        "_key", *[f"raw_{c}" for c in TITLE_COLUMNS],
         tconst.alias("tconst"),
         v["titleType"].alias("titleType"),
         v["primaryTitle"].alias("primaryTitle"),
@@ -140,13 +142,12 @@ def title_rows(title_basics: DataFrame) -> DataFrame:
              | too_long(v["originalTitle"], 500), TOO_LONG),
         ).alias("reasons"),
     )
-    key = F.coalesce(F.col("tconst").cast("string"), F.col("raw_tconst"))
-    typed = with_key_variants(typed, key)
+    typed = with_key_variants(typed, "_key")
     return typed.withColumn(
         "reasons",
         F.when(F.col("variants") > 1, F.array_append("reasons", F.lit(REPEATED_KEY)))
         .otherwise(F.col("reasons")),
-    ).drop("variants")
+    ).drop("variants", "_key")
 
 
 TITLE_TABLE_COLUMNS = ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult",
@@ -196,12 +197,13 @@ PERSON_RAW_COLUMNS = ["nconst", "primaryName", "birthYear", "deathYear", "primar
 
 def person_rows(name_basics: DataFrame) -> DataFrame:
     """Distinct raw people rows with typed values and rejection reasons."""
-    raw = name_basics.distinct()
+    key = F.coalesce(parse_prefixed_id(F.col("nconst"), "nm").cast("string"), F.col("nconst"))
+    raw = distinct_rows(name_basics, key)
     name = null_if_missing(F.col("primaryName"))
     birth, death = null_if_missing(F.col("birthYear")), null_if_missing(F.col("deathYear"))
     nconst = parse_prefixed_id(F.col("nconst"), "nm")
     typed = raw.select(
-        *[F.col(c).alias(f"raw_{c}") for c in PERSON_RAW_COLUMNS],
+        "_key", *[F.col(c).alias(f"raw_{c}") for c in PERSON_RAW_COLUMNS],
         nconst.alias("nconst"),
         name.alias("primaryName"),
         parse_int(birth).alias("birthYear"),
@@ -213,12 +215,12 @@ def person_rows(name_basics: DataFrame) -> DataFrame:
             (F.col("knownForTitles").isNull(), MALFORMED),
         ).alias("reasons"),
     )
-    typed = with_key_variants(typed, F.coalesce(F.col("nconst").cast("string"), F.col("raw_nconst")))
+    typed = with_key_variants(typed, "_key")
     return typed.withColumn(
         "reasons",
         F.when(F.col("variants") > 1, F.array_append("reasons", F.lit(REPEATED_KEY)))
         .otherwise(F.col("reasons")),
-    ).drop("variants")
+    ).drop("variants", "_key")
 
 
 def clean_person(name_basics: DataFrame) -> DataFrame:
@@ -236,12 +238,12 @@ ORPHAN = "orphan"
 
 def rating_rows(title_ratings: DataFrame, title_keys: DataFrame | None) -> DataFrame:
     """Distinct raw ratings with typed values and reasons; ``title_keys`` adds the orphan rule."""
-    raw = title_ratings.select(RATING_COLUMNS).distinct()
     tconst = parse_prefixed_id(F.col("tconst"), "tt")
+    raw = distinct_rows(title_ratings.select(RATING_COLUMNS), F.coalesce(tconst.cast("string"), F.col("tconst")))
     rating = parse_rating(null_if_missing(F.col("averageRating")))
     votes = parse_int(null_if_missing(F.col("numVotes")))
     typed = raw.select(
-        F.col("tconst").alias("raw_tconst"),
+        "_key", F.col("tconst").alias("raw_tconst"),
         F.col("averageRating").alias("raw_averageRating"),
         F.col("numVotes").alias("raw_numVotes"),
         tconst.alias("tconst"),
@@ -254,12 +256,12 @@ def rating_rows(title_ratings: DataFrame, title_keys: DataFrame | None) -> DataF
     )
     # A row that is rejected anyway doesn't make a valid one ambiguous.
     valid = F.size("reasons") == 0
-    typed = with_key_variants(typed, F.coalesce(F.col("tconst").cast("string"), F.col("raw_tconst")), counted=valid)
+    typed = with_key_variants(typed, "_key", counted=valid)
     typed = typed.withColumn(
         "reasons",
         F.when(valid & (F.col("variants") > 1), F.array_append("reasons", F.lit(REPEATED_KEY)))
         .otherwise(F.col("reasons")),
-    ).drop("variants")
+    ).drop("variants", "_key")
     if title_keys is None:
         return typed
     keys = title_keys.select(F.col("tconst").alias("_title"), F.lit(True).alias("_known"))
@@ -376,15 +378,18 @@ def checked_credits(title_crew: DataFrame, title_principals: DataFrame, title_ke
     bad = tconst.isNull() | nconst.isNull()
     pairs = pairs.select("credit_table", tconst.alias("tconst"), nconst.alias("nconst"),
                          F.when(bad, F.col("tconst")).alias("raw_tconst"),
-                         F.when(bad, F.col("nconst")).alias("raw_nconst")).distinct()
+                         F.when(bad, F.col("nconst")).alias("raw_nconst"))
     return mark_parents(pairs, title_keys, person_keys)
 
 
 def mark_parents(pairs: DataFrame, title_keys: DataFrame, person_keys: DataFrame) -> DataFrame:
-    """Credits with the parents that are ``missing`` and whether they are ``kept``."""
+    """The distinct credits with the parents that are ``missing`` and whether they are ``kept``.
+
+    Repeats collapse behind the title lookup, which has gathered the credits of a title already.
+    """
     titles = title_keys.select("tconst", F.lit(True).alias("has_title"))
     people = person_keys.select("nconst", F.lit(True).alias("has_person"))
-    pairs = pairs.join(titles, "tconst", "left").join(people, "nconst", "left")
+    pairs = pairs.join(titles, "tconst", "left").distinct().join(people, "nconst", "left")
     missing = failed((F.col("tconst").isNotNull() & F.col("has_title").isNull(), "title"),
                      (F.col("nconst").isNotNull() & F.col("has_person").isNull(), "person"))
     return pairs.select("tconst", "nconst", "raw_tconst", "raw_nconst", missing.alias("missing"),

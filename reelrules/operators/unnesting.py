@@ -32,7 +32,7 @@ def keyed_rows(docs: DataFrame, key: str, required: list[str], lengths: dict[str
     long = F.lit(False)
     for column, most in lengths.items():
         long |= F.coalesce(too_long(F.col(column), most), F.lit(False))
-    rows = docs.distinct().withColumn(key, table_key(F.col("_id")))
+    rows = docs.repartition("_id").distinct().withColumn(key, table_key(F.col("_id")))
     rows = rows.withColumn("reasons", failed((F.col(key).isNull(), BAD_TYPE), (missing, MISSING_REQUIRED), (long, TOO_LONG)))
     rows = with_key_variants(rows, "_id")
     return rows.withColumn("reasons", F.when(F.col("variants") > 1, F.array_append("reasons", F.lit(REPEATED_KEY))).otherwise(F.col("reasons"))) \

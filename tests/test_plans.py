@@ -5,6 +5,7 @@ import pytest
 from reelrules.operators import cleaning, nesting
 from reelrules.plans import catalog_jobs, check_jobs, document_jobs, mining_jobs, rating_jobs
 from reelrules.plans.common import purged_tables, raw_catalog
+from reelrules.sources.raw import RAW_COLUMNS
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -36,3 +37,23 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     plan = _plan(cleaning.credit_candidates(raw.title_crew, raw.title_principals, "directs"))
     assert "PushedFilters: [IsNotNull(category), EqualTo(category,director)]" in plan
     assert "ReadSchema: struct<tconst:string,nconst:string,category:string>" in plan
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins are planned as for tables too large to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_raw_rows_are_shuffled_once(spark, no_broadcast):
+    raw = {name: spark.createDataFrame([tuple("x" for _ in columns)], columns) for name, columns in RAW_COLUMNS.items()}
+    for rows in (cleaning.title_rows(raw["title_basics"]), cleaning.person_rows(raw["name_basics"])):
+        assert _plan(rows).count("Exchange") == 1
+    titles, people = spark.createDataFrame([(1,)], "tconst int"), spark.createDataFrame([(1,)], "nconst int")
+    credits = cleaning.checked_credits(raw["title_crew"], raw["title_principals"], titles, people)
+    # One for each key of the credits, and one for each of their parents.
+    assert _plan(credits).count("Exchange") == 4
