@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrules.session import shared_dir
+
 
 def title_traits(title: DataFrame, credits: DataFrame) -> DataFrame:
     """``(tconst, trait)``: everything a title's genre is predicted from, once each. All titles share the trait ``any``."""
@@ -44,11 +46,15 @@ def predict_genres(title: DataFrame, has_genre: DataFrame, credits: DataFrame, h
     seen = (traits.where("given and not hidden").join(shown, "tconst")
             .groupBy("trait", "genreName").agg(F.count(F.lit(1)).alias("n")).join(usual, "genreName"))
     weight = F.when(F.col("trait") == "any", F.log("share")).otherwise(F.log1p(F.col("n") / (F.lit(caution) * F.col("share"))))
-    # A trait has at most one entry for each genre.
-    model = seen.groupBy("trait").agg(F.collect_list(F.struct("genreName", weight.alias("weight"))).alias("says"))
+    # A trait has at most one entry for each genre. The model is checkpointed before the join: adaptive execution
+    # can split a trait of very many titles only if the other side isn't an aggregate of the same stage.
+    shared_dir(title.sparkSession)  # sets the checkpoint folder
+    model = seen.groupBy("trait").agg(F.collect_list(F.struct("genreName", weight.alias("weight"))).alias("says")).checkpoint()
 
+    # What traits say is spelt out, a row for each genre, only where all traits of a title are together.
     scores = (traits.where("hidden or not given").join(model, "trait")
-              .select("tconst", (F.col("given") & F.col("hidden")).alias("held_out"), F.inline("says"))
+              .select("tconst", (F.col("given") & F.col("hidden")).alias("held_out"), "says").repartition("tconst")
+              .select("tconst", "held_out", F.inline("says"))
               .groupBy("tconst", "held_out", "genreName").agg(F.round(F.sum("weight"), 9).alias("score")))
     best = scores.groupBy("tconst", "held_out").agg(F.min(F.struct(-F.col("score"), "genreName")).alias("best"))
     return best.select("tconst", "best.genreName", "held_out")

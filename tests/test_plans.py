@@ -1,8 +1,9 @@
 """Plan shape: jobs stay in the JVM, never pair rows without a key, and push filters to the scan."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from reelrules.operators import cleaning, nesting
+from reelrules.operators import cleaning, genre_prediction, nesting
 from reelrules.plans import catalog_jobs, check_jobs, document_jobs, mining_jobs, rating_jobs
 from reelrules.plans.common import purged_tables, raw_catalog
 from reelrules.sources.raw import RAW_COLUMNS
@@ -57,3 +58,10 @@ def test_raw_rows_are_shuffled_once(spark, no_broadcast):
     credits = cleaning.checked_credits(raw["title_crew"], raw["title_principals"], titles, people)
     # One for each key of the credits, and one for each of their parents.
     assert _plan(credits).count("Exchange") == 4
+
+
+def test_genre_scores_are_spelt_out_where_they_are_summed(spark, no_broadcast):
+    title = spark.createDataFrame([(1, "movie", 2000, None, 90)], "tconst int, titleType string, startYear int, endYear int, runtimeMinutes int")
+    genres, credits = spark.createDataFrame([(1, "Drama")], "tconst int, genreName string"), spark.createDataFrame([(1, 5)], "tconst int, nconst int")
+    plan = _plan(genre_prediction.predict_genres(title, genres, credits, F.col("tconst") % 10 == 7))
+    assert "Exchange" not in plan[:plan.index("Generate inline")], plan
