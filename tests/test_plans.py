@@ -1,11 +1,14 @@
 """Plan shape: jobs stay in the JVM, never pair rows without a key, and push filters to the scan."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from reelrules.operators import cleaning, genre_prediction, nesting
 from reelrules.plans import catalog_jobs, check_jobs, document_jobs, mining_jobs, rating_jobs
 from reelrules.plans.common import purged_tables, raw_catalog
+from reelrules.sources.json_array import json_array_texts
 from reelrules.sources.raw import RAW_COLUMNS
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -65,3 +68,16 @@ def test_genre_scores_are_spelt_out_where_they_are_summed(spark, no_broadcast):
     genres, credits = spark.createDataFrame([(1, "Drama")], "tconst int, genreName string"), spark.createDataFrame([(1, 5)], "tconst int, nconst int")
     plan = _plan(genre_prediction.predict_genres(title, genres, credits, F.col("tconst") % 10 == 7))
     assert "Exchange" not in plan[:plan.index("Generate inline")], plan
+
+
+def test_json_pieces_are_counted_without_their_text(spark, tmp_path):
+    (tmp_path / "array.json").write_text('[{"a": 1}, {"a": "}"}]')
+
+    def nodes(plan):
+        yield plan
+        for i in range(plan.children().size()):
+            yield from nodes(plan.children().apply(i))
+
+    found = nodes(json_array_texts(spark, str(tmp_path / "array.json"))._jdf.queryExecution().optimizedPlan())
+    carried = [node.output().mkString(" ") for node in found if node.nodeName() == "Window"]
+    assert carried and not [columns for columns in carried if re.search(r"\bvalue#", columns)]
