@@ -20,6 +20,7 @@ from reelrules.functions.parse import (
     MISSING, STANDARD_GENRES, flag_from_text, null_if_missing, parse_int, parse_prefixed_id,
     parse_rating, parse_unsigned_int, rating_fits, too_long,
 )
+from reelrules.session import WIDE_ROWS, spread
 from reelrules.sources.raw import TITLE_COLUMNS
 
 # Reasons a raw title row is rejected.
@@ -49,7 +50,7 @@ def failed(*pairs: tuple[Column, str]) -> Column:
 
 def distinct_rows(rows: DataFrame, key: Column) -> DataFrame:
     """The distinct rows with their ``_key``, and all rows of a key in one partition, where they can be compared."""
-    return rows.withColumn("_key", key).repartition("_key").distinct()
+    return spread(rows.withColumn("_key", key), rows.count(), "_key", each=WIDE_ROWS).distinct()
 
 
 def with_key_variants(rows: DataFrame, key: str, out: str = "variants", counted: Column | None = None) -> DataFrame:
@@ -379,17 +380,18 @@ def checked_credits(title_crew: DataFrame, title_principals: DataFrame, title_ke
     pairs = pairs.select("credit_table", tconst.alias("tconst"), nconst.alias("nconst"),
                          F.when(bad, F.col("tconst")).alias("raw_tconst"),
                          F.when(bad, F.col("nconst")).alias("raw_nconst"))
-    return mark_parents(pairs, title_keys, person_keys)
+    return mark_parents(pairs, title_keys, person_keys, title_crew.count() + title_principals.count())
 
 
-def mark_parents(pairs: DataFrame, title_keys: DataFrame, person_keys: DataFrame) -> DataFrame:
+def mark_parents(pairs: DataFrame, title_keys: DataFrame, person_keys: DataFrame, rows: int) -> DataFrame:
     """The distinct credits with the parents that are ``missing`` and whether they are ``kept``.
 
-    Repeats collapse behind the title lookup, which has gathered the credits of a title already.
+    ``rows`` says about how many ``pairs`` there are. Repeats collapse behind the title lookup, which has gathered the credits of a title already.
     """
     titles = title_keys.select("tconst", F.lit(True).alias("has_title"))
     people = person_keys.select("nconst", F.lit(True).alias("has_person"))
-    pairs = pairs.join(titles, "tconst", "left").distinct().join(people, "nconst", "left")
+    pairs = spread(pairs, rows, "tconst").join(titles, "tconst", "left").distinct()
+    pairs = spread(pairs, rows, "nconst").join(people, "nconst", "left")
     missing = failed((F.col("tconst").isNotNull() & F.col("has_title").isNull(), "title"),
                      (F.col("nconst").isNotNull() & F.col("has_person").isNull(), "person"))
     return pairs.select("tconst", "nconst", "raw_tconst", "raw_nconst", missing.alias("missing"),

@@ -20,6 +20,7 @@ from reelrules.operators.cleaning import (
     CREDIT_SOURCES, ORPHAN, REPEATED_KEY, failed, genre_pieces, is_standard_genre, kept_titles, labelled_credit_pairs,
     orphan_credits, repaired_titles,
 )
+from reelrules.session import spread
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -180,12 +181,21 @@ def table_violations(name: str, table: DataFrame, parents: dict[str, DataFrame])
     if name == "rating":
         checks += [((F.col("averageRating") < 0) | (F.col("averageRating") > 10), "check:averageRating"),
                    (F.col("numVotes") < 0, "check:numVotes")]
-    frames = [
-        report(table.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("n")).where("n > 1"), F.lit("primary_key")),
-        report(table, F.explode(failed(*checks))),
-    ]
+    frames = [report(table, F.explode(failed(*checks)))]
+    keys, rows, first = table.select(*key_cols), table.count(), key_cols[0]
+    # The rows of a first key column come together once, for the key and for that column's parent.
+    counted = spread(keys, rows, first).groupBy(*key_cols).agg(F.count(F.lit(1)).cast("int").alias("n"))
+    broken = F.when(F.col("n") > 1, F.array(F.lit("primary_key"))).otherwise(F.array().cast("array<string>"))
     for column, parent in rules.get("parents", {}).items():
         parent_keys = parents[parent].select(F.col(PARENT_KEYS[parent]).alias(column))
-        frames.append(report(table.where(F.col(column).isNotNull())
-                             .join(parent_keys, column, "left_anti"), F.lit(f"foreign_key:{column}")))
-    return _union_all(frames)
+        rule = F.lit(f"foreign_key:{column}")
+        if column == first:
+            counted = counted.join(parent_keys.withColumn("known", F.lit(True)), column, "left")
+            orphan = F.col(column).isNotNull() & F.col("known").isNull()
+            broken = F.concat(broken, F.array_repeat(rule, F.when(orphan, F.col("n")).otherwise(0)))
+        else:
+            children = keys.where(F.col(column).isNotNull())
+            if parent != "genre":  # few genres, each on very many titles
+                children = spread(children, rows, column)
+            frames.append(report(children.join(parent_keys, column, "left_anti"), rule))
+    return _union_all([report(counted, F.explode(broken)), *frames])

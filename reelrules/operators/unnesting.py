@@ -14,6 +14,7 @@ from reelrules.operators.cleaning import (
     BAD_TYPE, MISSING_REQUIRED, REPEATED_KEY, TOO_LONG, failed, genre_table, is_standard_genre, mark_parents, with_key_variants,
 )
 from reelrules.operators.nesting import PEOPLE_FIELDS
+from reelrules.session import WIDE_ROWS, spread
 
 DOCUMENT_PARTS = ["people", "titles", "credits"]
 DOCUMENT_TABLES = [t for part in DOCUMENT_PARTS for t in PARTS[part]]
@@ -32,7 +33,7 @@ def keyed_rows(docs: DataFrame, key: str, required: list[str], lengths: dict[str
     long = F.lit(False)
     for column, most in lengths.items():
         long |= F.coalesce(too_long(F.col(column), most), F.lit(False))
-    rows = docs.repartition("_id").distinct().withColumn(key, table_key(F.col("_id")))
+    rows = spread(docs, docs.count(), "_id", each=WIDE_ROWS).distinct().withColumn(key, table_key(F.col("_id")))
     rows = rows.withColumn("reasons", failed((F.col(key).isNull(), BAD_TYPE), (missing, MISSING_REQUIRED), (long, TOO_LONG)))
     rows = with_key_variants(rows, "_id")
     return rows.withColumn("reasons", F.when(F.col("variants") > 1, F.array_append("reasons", F.lit(REPEATED_KEY))).otherwise(F.col("reasons"))) \
@@ -67,7 +68,8 @@ def tables_from_documents(titles: DataFrame, persons: DataFrame, out: str) -> Ca
     bad = tconst.isNull() | nconst.isNull()
     pairs = pairs.select("credit_table", tconst.alias("tconst"), nconst.alias("nconst"), F.when(bad, F.col("_id").cast("string")).alias("raw_tconst"),
                          F.when(bad, F.col("person").cast("string")).alias("raw_nconst"))
-    mark_parents(pairs, catalog["title"], catalog["person"]).write.partitionBy("kept", "credit_table").parquet(f"{out}/credits/rows")
+    pairs = mark_parents(pairs, catalog["title"], catalog["person"], len(PEOPLE_FIELDS) * titles.count())
+    pairs.write.partitionBy("kept", "credit_table").parquet(f"{out}/credits/rows")
     verify(DOCUMENT_TABLES, {t: catalog[t] for t in DOCUMENT_TABLES})
     return catalog
 

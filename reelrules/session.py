@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew splitting,
 # and no web UI.
@@ -29,6 +29,10 @@ DEFAULT_CONF = {
 SHUFFLE_EXPANSION = 4
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
+# Rows that one task sorts or groups in memory: of a few numbers each, or of whole records with their text.
+NARROW_ROWS = 1_000_000
+WIDE_ROWS = 200_000
+
 
 def build_session(master: str | None = None, app_name: str = "reelrules",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -78,6 +82,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def spread(df: DataFrame, rows: int, *keys: str, each: int = NARROW_ROWS) -> DataFrame:
+    """``df`` dealt out by ``keys``, in tasks of about ``each`` of its ``rows``.
+
+    Adaptive execution joins shuffle partitions by their compressed size. Rows of ids shrink so much there that the
+    joined ones exceed a task's memory and are sorted on disk; a number of partitions that is given stays.
+    """
+    tasks = -(-rows // each)
+    if tasks <= df.sparkSession.sparkContext.defaultParallelism:  # joined ones are small enough
+        return df.repartition(*keys)
+    return df.repartition(tasks, *keys)
+
+
 def input_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path``, from the file system's content summary."""
     jvm = spark._jvm

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrules.operators import cleaning, genre_prediction, nesting
 from reelrules.plans import catalog_jobs, check_jobs, document_jobs, mining_jobs, rating_jobs
 from reelrules.plans.common import purged_tables, raw_catalog
+from reelrules.session import NARROW_ROWS
 from reelrules.sources.json_array import json_array_texts
 from reelrules.sources.raw import RAW_COLUMNS
 
@@ -81,3 +82,12 @@ def test_json_pieces_are_counted_without_their_text(spark, tmp_path):
     found = nodes(json_array_texts(spark, str(tmp_path / "array.json"))._jdf.queryExecution().optimizedPlan())
     carried = [node.output().mkString(" ") for node in found if node.nodeName() == "Window"]
     assert carried and not [columns for columns in carried if re.search(r"\bvalue#", columns)]
+
+
+def test_large_credits_are_not_joined_into_few_tasks(spark):
+    pairs = spark.createDataFrame([("directs", 1, 5, None, None), ("writes", 2, 5, None, None)],
+                                  "credit_table string, tconst int, nconst int, raw_tconst string, raw_nconst string")
+    titles, people = spark.createDataFrame([(1,)], "tconst int"), spark.createDataFrame([(5,)], "nconst int")
+    marked = cleaning.mark_parents(pairs, titles, people, rows=9 * NARROW_ROWS)
+    assert marked.rdd.getNumPartitions() == 9
+    assert sorted(map(tuple, marked.select("tconst", "missing", "kept").collect())) == [(1, [], True), (2, ["title"], False)]
