@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrules.session import spread
+
 # Child table -> document field. Genres are embedded by name, people by 64-bit id.
 PEOPLE_FIELDS = {"acts_in": "actors", "directs": "directors", "produces": "producers",
                  "writes": "writers"}
@@ -45,7 +47,8 @@ def title_documents(title: DataFrame, has_genre: DataFrame, credits: dict[str, D
         long = long.unionByName(credits[table].select(
             "tconst", F.lit(field).alias("kind"), F.lit(None).cast("string").alias("name"),
             F.col("nconst").cast("long").alias("person")))
-    children = long.groupBy("tconst").agg(
+    # Sets hardly shrink where a title's rows are scattered, so they are made once its rows are together.
+    children = spread(long, long.count(), "tconst").groupBy("tconst").agg(
         F.array_sort(F.collect_set(F.when(F.col("kind") == "genres", F.col("name")))).alias("genres"),
         *[F.array_sort(F.collect_set(F.when(F.col("kind") == f, F.col("person")))).alias(f)
           for f in PEOPLE_FIELDS.values()])

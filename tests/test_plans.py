@@ -91,3 +91,9 @@ def test_large_credits_are_not_joined_into_few_tasks(spark):
     marked = cleaning.mark_parents(pairs, titles, people, rows=9 * NARROW_ROWS)
     assert marked.rdd.getNumPartitions() == 9
     assert sorted(map(tuple, marked.select("tconst", "missing", "kept").collect())) == [(1, [], True), (2, ["title"], False)]
+
+
+def test_title_children_become_sets_once_they_are_together(spark, data_root):
+    cat = purged_tables(spark, f"{data_root}/sf0.001")
+    plan = _plan(nesting.title_documents(cat["title"], cat["has_genre"], {t: cat[t] for t in nesting.PEOPLE_FIELDS}))
+    assert "ObjectHashAggregate" not in plan[plan.rindex("Exchange hashpartitioning"):], plan
