@@ -11,7 +11,7 @@ from reelrules.operators.catalog import CREDIT_TABLES, Catalog
 from reelrules.operators.separation import degrees_from
 from reelrules.operators.vocabulary import number_items, sparse_flags
 from reelrules.plans.common import purged_tables
-from reelrules.session import new_run_dir
+from reelrules.session import new_run_dir, spread
 
 ROLE_COLUMNS = {"acts_in": "acted", "directs": "directed", "writes": "wrote", "produces": "produced"}
 
@@ -47,20 +47,21 @@ def person_careers(spark: SparkSession, source_dir: str) -> DataFrame:
 def closest_collaborators(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` people each person shares the most titles with, whatever their credits.
 
-    Each pair is counted once and mirrored afterwards. The work grows with the square of a
-    title's credits, not of a person's: a person on many titles only has many rows to count.
+    Every person is sent the people of each of their titles, as one list a title, and counts them there. The work
+    grows with the square of a title's credits, not of a person's: a person on many titles only has many rows to count.
     """
     path = f"{new_run_dir(spark, 'people-on-titles')}/data"
-    people_on_titles(purged_tables(spark, source_dir)).select("tconst", "nconst").write.parquet(path)
-    people = spark.read.parquet(path)
-    others = people.withColumnRenamed("nconst", "other")
-    pairs = (people.join(others, "tconst").where("nconst < other")
-             .groupBy("nconst", "other").agg(F.count(F.lit(1)).alias("shared_titles")))
-    sides = F.array(F.struct(F.col("nconst"), F.col("other").alias("collaborator")),
-                    F.struct(F.col("other").alias("nconst"), F.col("nconst").alias("collaborator")))
-    both = pairs.select(F.inline(sides), "shared_titles")
+    cat = purged_tables(spark, source_dir)
+    credits = reduce(lambda a, b: a.unionByName(b), [cat[t].select("tconst", "nconst") for t in CREDIT_TABLES])
+    spread(credits, credits.count(), "tconst").groupBy("tconst").agg(F.collect_set("nconst").alias("people")) \
+        .select("people").write.parquet(path)
+    titles = spark.read.parquet(path).where(F.size("people") > 1)
+    pairs = titles.agg(F.sum(F.size("people").cast("long") * F.size("people"))).first()[0] or 0
+    shared = spread(titles.select(F.explode("people").alias("nconst"), "people"), pairs, "nconst")
+    shared = (shared.select("nconst", F.explode("people").alias("collaborator")).where("nconst != collaborator")
+              .groupBy("nconst", "collaborator").agg(F.count(F.lit(1)).alias("shared_titles")))
     best = Window.partitionBy("nconst").orderBy(F.desc("shared_titles"), "collaborator")
-    return (both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return (shared.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("nconst", "rank", "collaborator", "shared_titles"))
 
 

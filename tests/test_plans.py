@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrules.operators import cleaning, genre_prediction, nesting
-from reelrules.plans import catalog_jobs, check_jobs, document_jobs, mining_jobs, rating_jobs
+from reelrules.plans import catalog_jobs, check_jobs, document_jobs, mining_jobs, people_jobs, rating_jobs
 from reelrules.plans.common import purged_tables, raw_catalog
 from reelrules.session import NARROW_ROWS
 from reelrules.sources.json_array import json_array_texts
@@ -97,3 +97,8 @@ def test_title_children_become_sets_once_they_are_together(spark, data_root):
     cat = purged_tables(spark, f"{data_root}/sf0.001")
     plan = _plan(nesting.title_documents(cat["title"], cat["has_genre"], {t: cat[t] for t in nesting.PEOPLE_FIELDS}))
     assert "ObjectHashAggregate" not in plan[plan.rindex("Exchange hashpartitioning"):], plan
+
+
+def test_collaborators_are_counted_behind_one_shuffle(spark, data_root):
+    plan = _plan(people_jobs.closest_collaborators(spark, f"{data_root}/sf0.001"))
+    assert plan.count("Exchange") == 1, plan
