@@ -9,7 +9,7 @@ from reelrules.operators import upsert
 from reelrules.operators.nesting import resolve_names
 from reelrules.plans.common import loaded_tables, purged_tables, state_dir, table
 from reelrules.plans.document_jobs import person_documents, title_documents
-from reelrules.session import new_run_dir
+from reelrules.session import WIDE_ROWS, new_run_dir, spread
 from reelrules.sources.tables import VersionedTable
 
 
@@ -68,7 +68,10 @@ def recently_rated_titles(spark: SparkSession, source_dir: str, days: int = 7) -
     day = F.to_date(F.to_utc_timestamp("updated_at", F.current_timezone()))
     last = updates.agg(F.max(day)).first()[0]
     recent = updates.where(day > F.date_sub(F.lit(last), days)).select(F.col("tconst").cast("long").alias("_id")).distinct()
-    docs = title_documents(spark, source_dir).join(recent, "_id", "left_semi")
+    docs = title_documents(spark, source_dir).select("_id", "primaryTitle", "startYear", "genres", "directors")
+    path = f"{new_run_dir(spark, 'recently-rated')}/data"
+    spread(docs, docs.count(), "_id", each=WIDE_ROWS).join(recent, "_id", "left_semi").write.parquet(path)
+    docs = spark.read.parquet(path)
     names = resolve_names(docs, "directors", person_documents(spark, source_dir)).withColumnRenamed("names", "director_names")
     ratings = rating_upsert(spark, source_dir).withColumn("_id", F.col("tconst").cast("long"))
     return docs.join(names, "_id", "left").join(ratings, "_id").select(

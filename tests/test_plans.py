@@ -102,3 +102,8 @@ def test_title_children_become_sets_once_they_are_together(spark, data_root):
 def test_collaborators_are_counted_behind_one_shuffle(spark, data_root):
     plan = _plan(people_jobs.closest_collaborators(spark, f"{data_root}/sf0.001"))
     assert plan.count("Exchange") == 1, plan
+
+
+def test_only_recently_rated_documents_are_joined(spark, data_root):
+    read = rating_jobs.recently_rated_titles(spark, f"{data_root}/sf0.001").inputFiles()
+    assert not [file for file in read if "/documents/titles/" in file]
