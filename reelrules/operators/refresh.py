@@ -70,8 +70,8 @@ class CatalogStore:
         verify(TABLES, tables)
         old = self.current()
         found = run_concurrently({t: lambda t=t: dict(
-            table_changes(old[t] if old else tables[t].limit(0), tables[t], TABLE_RULES[t]["key"]).groupBy("change").count().collect())
-            for t in TABLES})
+            table_changes(old[t], tables[t], TABLE_RULES[t]["key"]).groupBy("change").count().collect())
+            for t in TABLES}) if old else {t: {"inserted": rows} for t, rows in new.counts().items()}
         if old is None or any(set(x) - {"unchanged"} for x in found.values()):
             self._publish(max(states, default=0) + 1, folder)
         return literal_table(self.spark, [(t, *(found[t].get(c, 0) for c in CHANGES)) for t in TABLES],

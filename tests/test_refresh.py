@@ -26,6 +26,12 @@ def contents(catalog):
     return {t: {tuple(r[c] for c in TABLE_RULES[t]["key"]): tuple(r) for r in catalog[t].collect()} for t in TABLES}
 
 
+def test_first_load_is_counted_without_a_comparison(spark, extracts, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "table_changes", None)
+    counts = {r.table_name: tuple(r)[1:] for r in CatalogStore(spark, f"{tmp_path}/store").refresh(extracts[0]).collect()}
+    assert counts["genre"] == (28, 0, 0, 0) and counts["title"][0] > 0
+
+
 def test_refreshed_catalogue_equals_a_fresh_load(spark, extracts, tmp_path, monkeypatch):
     store = CatalogStore(spark, f"{tmp_path}/store")
     assert store.current() is None
