@@ -144,8 +144,8 @@ def load_raw_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     def build(folder: str) -> None:
         for name, fields in raw_documents.COLLECTIONS.items():
             found = raw_documents.check_documents(spark.read.text(f"{source_dir}/{name}.json"), fields)
-            # One pass parses and checks; both tables are then cut from its result.
-            found.write.parquet(f"{folder}/checked/{name}")
+            # One pass parses and checks; both tables are then cut from its result. Only broken documents stay as given.
+            found.withColumn("text", F.when(F.size("broken") > 0, F.col("text"))).write.parquet(f"{folder}/checked/{name}")
             found = spark.read.parquet(f"{folder}/checked/{name}")
             DocumentCollection(spark, f"{folder}/{name}").append(found.where(F.size("broken") == 0).select("document.*"))
             found.where(F.size("broken") > 0).select(F.lit(name).alias("collection"), "_id", "text", "broken") \

@@ -45,6 +45,8 @@ def test_valid_documents_are_stored_and_others_kept_as_given(spark, tmp_path):
     folder = found.inputFiles()[0].split("/quarantine")[0]
     assert [r.asDict() for r in spark.read.parquet(f"{folder}/titles").collect()] == [GOOD]
     assert {json.loads(r.text)["_id"] for r in spark.read.parquet(f"{folder}/quarantine").collect()} == {2}
+    # The text of valid documents is not written a second time.
+    assert spark.read.parquet(f"{folder}/checked/titles").where("text is not null").count() == 1
 
 
 def test_one_json_array_is_read_by_several_tasks(spark, tmp_path):
