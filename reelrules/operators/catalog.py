@@ -114,9 +114,18 @@ def verify(names: list[str], tables: dict[str, DataFrame]) -> None:
         raise ConstraintError(str([tuple(r) for r in broken]))
 
 
+def adult_titles(titles: DataFrame, path: str) -> DataFrame:
+    """Ids of the adult titles, stored under ``path``.
+
+    The size of stored ids is known before a join is planned: while they are few, their child rows are not shuffled.
+    """
+    titles.where("isAdult").select("tconst").write.parquet(path)
+    return titles.sparkSession.read.parquet(path)
+
+
 def purge_part(part: str, loaded: Catalog, out: str) -> None:
     """Write one part without adult titles and, following the foreign keys, without their child rows."""
-    adult = loaded["title"].where("isAdult").select("tconst")
+    adult = adult_titles(loaded["title"], f"{out}/adult")
     if part == "credits":
         credits = reduce(lambda a, b: a.unionByName(b),
                          [loaded[t].withColumn("credit_table", F.lit(t)) for t in CREDIT_TABLES])

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelrules.operators import cleaning, genre_prediction, nesting
+from reelrules.operators import catalog, cleaning, genre_prediction, nesting
 from reelrules.plans import catalog_jobs, check_jobs, document_jobs, mining_jobs, people_jobs, rating_jobs
 from reelrules.plans.common import purged_tables, raw_catalog
 from reelrules.session import NARROW_ROWS
@@ -54,6 +54,25 @@ def no_broadcast(spark):
     spark.conf.set(name, before)
 
 
+@pytest.fixture
+def small_broadcasts(spark):
+    """Joins are planned as if the tables of a test were large, and what takes less than 20 kB small."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "20000")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_rows_of_few_adult_titles_are_removed_without_a_shuffle(spark, tmp_path, small_broadcasts):
+    spark.range(50_000).selectExpr("cast(id as int) as tconst", "md5(cast(id as string)) as primaryTitle", "id = 7 as isAdult") \
+        .write.parquet(f"{tmp_path}/title")
+    adult = catalog.adult_titles(spark.read.parquet(f"{tmp_path}/title"), f"{tmp_path}/adult")
+    rest = spark.range(50_000).selectExpr("cast(id as int) as tconst").join(adult, "tconst", "left_anti")
+    assert "Exchange hashpartitioning" not in _plan(rest)
+    assert rest.count() == 49_999 and rest.where("tconst = 7").isEmpty()
+
+
 def test_raw_rows_are_shuffled_once(spark, no_broadcast):
     raw = {name: spark.createDataFrame([tuple("x" for _ in columns)], columns) for name, columns in RAW_COLUMNS.items()}
     for rows in (cleaning.title_rows(raw["title_basics"]), cleaning.person_rows(raw["name_basics"])):
