@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrules.session import shared_dir
+from reelrules.session import new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -60,13 +60,15 @@ def prune_once(baskets: DataFrame, basket: str, min_count: int, items: str = "it
     """One pass: drop items in fewer than ``min_count`` baskets, then small baskets.
 
     Items are not recounted afterwards, so a kept item may end up in fewer than
-    ``min_count`` of the kept baskets. The frequent items are checkpointed before the join:
-    adaptive execution can split an item that fills many baskets only if the other side isn't
-    an aggregate of the same stage.
+    ``min_count`` of the kept baskets. The frequent items are stored before the join. Their size
+    is known then: while they are few, the baskets are not shuffled by item. With many, adaptive
+    execution can split an item that fills many baskets, as the other side isn't an aggregate of
+    the same stage.
     """
-    shared_dir(baskets.sparkSession)  # sets the checkpoint folder
-    keep = frequent_items(baskets, basket, min_count, items).checkpoint()
-    return keep_items(baskets, basket, keep, items, min_size=min_size)
+    spark = baskets.sparkSession
+    path = new_run_dir(spark, "frequent-items")
+    frequent_items(baskets, basket, min_count, items).write.parquet(path)
+    return keep_items(baskets, basket, spark.read.parquet(path), items, min_size=min_size)
 
 
 def prune_to_fixpoint(baskets: DataFrame, basket: str, min_count: int, checkpoint_dir: str,

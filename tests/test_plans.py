@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelrules.operators import catalog, cleaning, genre_prediction, nesting
+from reelrules.operators import baskets, catalog, cleaning, genre_prediction, nesting
 from reelrules.plans import catalog_jobs, check_jobs, document_jobs, mining_jobs, people_jobs, rating_jobs
 from reelrules.plans.common import purged_tables, raw_catalog
 from reelrules.session import NARROW_ROWS
@@ -73,6 +73,13 @@ def test_rows_of_few_adult_titles_are_removed_without_a_shuffle(spark, tmp_path,
     assert rest.count() == 49_999 and rest.where("tconst = 7").isEmpty()
 
 
+def test_few_frequent_items_leave_the_baskets_in_place(spark, small_broadcasts):
+    rows = spark.range(50_000).selectExpr("id as basket", "array('a', 'b', md5(cast(id as string))) as items")
+    pruned = baskets.prune_once(rows, "basket", 2)
+    assert "Exchange hashpartitioning(item#" not in _plan(pruned)
+    assert pruned.count() == 50_000 and [r[0] for r in pruned.select("items").distinct().collect()] == [["a", "b"]]
+
+
 def test_raw_rows_are_shuffled_once(spark, no_broadcast):
     raw = {name: spark.createDataFrame([tuple("x" for _ in columns)], columns) for name, columns in RAW_COLUMNS.items()}
     for rows in (cleaning.title_rows(raw["title_basics"]), cleaning.person_rows(raw["name_basics"])):
