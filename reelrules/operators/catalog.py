@@ -21,6 +21,7 @@ from reelrules.operators.cleaning import (
 )
 from reelrules.operators.integrity import table_violations
 from reelrules.sources.raw import RawCatalog
+from reelrules.sources.tables import store_table
 
 T = TypeVar("T")
 
@@ -84,18 +85,18 @@ def build_part(part: str, raw: RawCatalog, parents: Catalog, out: str) -> None:
     spark = parents.spark
     if part == "credits":
         # Kept and rejected pairs come from one pass over both sources.
-        checked_credits(raw.title_crew, raw.title_principals, parents["title"], parents["person"]) \
-            .write.partitionBy("kept", "credit_table").parquet(f"{out}/rows")
+        store_table(checked_credits(raw.title_crew, raw.title_principals, parents["title"], parents["person"]),
+                    f"{out}/rows", "kept", "credit_table")
     else:
         parsed = {"people": lambda: person_rows(raw.name_basics), "titles": lambda: title_rows(raw.title_basics),
                   "ratings": lambda: rating_rows(raw.title_ratings, parents["title"])}[part]()
-        parsed.write.parquet(f"{out}/rows")
+        store_table(parsed, f"{out}/rows")
         kept = spark.read.parquet(f"{out}/rows").where(F.size("reasons") == 0)
         tables = {"people": lambda: {"person": kept.select(PERSON_COLUMNS)},
                   "titles": lambda: {"title": kept.select(TITLE_TABLE_COLUMNS), "genre": genre_table(spark),
                                      "has_genre": build_has_genre(kept)},
                   "ratings": lambda: {"rating": kept.select(RATING_COLUMNS)}}[part]()
-        run_concurrently({t: lambda t=t, df=df: df.write.parquet(f"{out}/{t}") for t, df in tables.items()})
+        run_concurrently({t: lambda t=t, df=df: store_table(df, f"{out}/{t}") for t, df in tables.items()})
     built = {t: read_part(spark, out, t) for t in PARTS[part]}
     if part in ("ratings", "credits"):
         built |= {"title": parents["title"]}
@@ -129,7 +130,7 @@ def purge_part(part: str, loaded: Catalog, out: str) -> None:
     if part == "credits":
         credits = reduce(lambda a, b: a.unionByName(b),
                          [loaded[t].withColumn("credit_table", F.lit(t)) for t in CREDIT_TABLES])
-        credits.join(adult, "tconst", "left_anti").write.partitionBy("credit_table").parquet(f"{out}/rows/kept=true")
+        store_table(credits.join(adult, "tconst", "left_anti"), f"{out}/rows/kept=true", "credit_table")
         return
     for table in PARTS[part]:
         rows = loaded[table]
@@ -137,7 +138,7 @@ def purge_part(part: str, loaded: Catalog, out: str) -> None:
             rows = rows.where("not isAdult")
         elif table != "genre":
             rows = rows.join(adult, "tconst", "left_anti")
-        rows.write.parquet(f"{out}/{table}")
+        store_table(rows, f"{out}/{table}")
 
 
 def build_tables(spark: SparkSession, raw: RawCatalog, out: str) -> Catalog:

@@ -21,7 +21,7 @@ from reelrules.operators import genre_prediction, mining, nesting
 from reelrules.plans import document_jobs
 from reelrules.plans.common import purged_tables, table
 from reelrules.session import new_run_dir
-from reelrules.sources.tables import literal_table
+from reelrules.sources.tables import literal_table, store_table
 
 log = logging.getLogger(__name__)
 
@@ -48,11 +48,11 @@ def mine(spark: SparkSession, baskets: DataFrame, name: str, support: float,
     the number of FP-growth item groups (default: the partitions of the baskets).
     """
     run = new_run_dir(spark, name)
-    baskets.write.parquet(f"{run}/baskets_in")
+    store_table(baskets, f"{run}/baskets_in")
     before = spark.read.parquet(f"{run}/baskets_in")
     stages = [("baskets_before_pruning", before.count())]
     if min_count is not None:
-        bk.prune_once(before, "basket", min_count, min_size=min_size_after).write.parquet(f"{run}/baskets")
+        store_table(bk.prune_once(before, "basket", min_count, min_size=min_size_after), f"{run}/baskets")
         kept = spark.read.parquet(f"{run}/baskets")
     else:
         kept = before

@@ -38,6 +38,11 @@ def built_once(spark: SparkSession, path: str, build: Callable[[str], object]) -
         return folder
 
 
+def store_table(df: DataFrame, path: str, *partitions: str) -> None:
+    """Write ``df`` as Parquet with Zstandard, for tables as large as their input: these files are smaller than by default."""
+    df.write.partitionBy(*partitions).parquet(path, compression="zstd")
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")

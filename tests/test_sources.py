@@ -111,3 +111,10 @@ def test_catalogue_loads_from_tab_separated_extracts(spark, tmp_path):
     assert cat.counts() == {"person": 1, "title": 2, "genre": 28, "rating": 1, "has_genre": 2,
                             "directs": 1, "writes": 0, "produces": 0, "acts_in": 1}
     assert cat["person"].first().primaryName == "" and cat["title"].where("tconst = 1").first().primaryTitle == '"A'
+
+
+def test_catalogue_files_are_small(spark, data_root):
+    from reelrules.plans.common import purged_tables
+    cat = purged_tables(spark, f"{data_root}/sf0.001")
+    files = [file for table in ("person", "title", "rating", "writes") for file in cat[table].inputFiles()]
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
